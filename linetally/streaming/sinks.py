@@ -1,0 +1,42 @@
+"""Idempotent sinks for streaming results and readers for what they hold.
+
+Running counts leave a stream in ``update`` mode: each micro-batch carries the
+keys whose counts changed, with their new values. ``update_log_writer`` stores
+each batch under ``<path>/batch_id=<n>``, overwriting that folder, so a batch
+that Spark replays after a failure (same id, same rows) replaces its own
+earlier attempt instead of adding to it. ``latest_rows`` reads the newest row
+per key, which is the running table as of the last completed batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_ID = "batch_id"
+
+
+def update_log_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each batch under its batch id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
+
+    return write
+
+
+def latest_rows(
+    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema: str
+) -> DataFrame:
+    """The newest ``values`` per ``keys`` over all stored batches.
+
+    ``schema`` names the stored columns (without the batch id). An empty log
+    gives no rows.
+    """
+    stored = spark.read.schema(f"{schema}, {BATCH_ID} bigint").parquet(path)
+    newest = stored.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v")
+    )
+    return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

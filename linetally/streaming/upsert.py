@@ -1,0 +1,107 @@
+"""Running URI totals that add each log line exactly once.
+
+Each micro-batch of log rows is applied in three steps:
+
+1. its physical lines are reduced to those not yet in the *ledger* of applied
+   line places ``(log_file, byte_offset)`` (an anti-join against the ledger
+   partitions written by earlier batches);
+2. the ledger gains those places under ``ledger/batch_id=<n>``;
+3. the hits of those lines are merged by key into the previous totals and
+   written as version ``totals/batch_id=<n>``.
+
+Every write of batch ``n`` overwrites folders named for ``n`` only, so when
+Spark replays a batch after a failure it redoes the same writes. A version is
+complete once its ``_SUCCESS`` marker exists; readers take the newest
+complete version, so a restart resumes after the last committed batch and a
+replay changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from linetally.functions.text import extract_uri
+from linetally.operators.aggregate import merge_counts
+from linetally.plans.tables import LOG_PLACE
+from linetally.streaming.jobs import DEFAULT_TRIGGER
+
+BATCH_ID = "batch_id"
+TOTALS_SCHEMA = f"key string, cnt bigint, {BATCH_ID} bigint"
+LEDGER_SCHEMA = f"log_file string, byte_offset bigint, {BATCH_ID} bigint"
+
+
+def _has_data(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.schema(f"{BATCH_ID} bigint").parquet(path).limit(1).count()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+    return True
+
+
+def latest_totals(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
+    """The newest committed totals ``(key, cnt)``, optionally older than batch ``before``."""
+    path = f"{state}/totals"
+    if not _has_data(spark, path):
+        return spark.createDataFrame([], "key string, cnt bigint")
+    versions = spark.read.schema(TOTALS_SCHEMA).parquet(path)
+    if before is not None:
+        versions = versions.where(F.col(BATCH_ID) < before)
+    newest = versions.agg(F.max(BATCH_ID)).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], "key string, cnt bigint")
+    return spark.read.parquet(f"{path}/{BATCH_ID}={newest}").select("key", "cnt")
+
+
+def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
+    """Apply one batch of log rows to the totals under ``state``."""
+    spark = batch.sparkSession
+    lines = (
+        batch.where(F.col("line").isNotNull())
+        .select(*LOG_PLACE, "line")
+        .dropDuplicates(list(LOG_PLACE))
+    )
+    ledger_path = f"{state}/ledger"
+    if _has_data(spark, ledger_path):
+        applied = (
+            spark.read.schema(LEDGER_SCHEMA)
+            .parquet(ledger_path)
+            .where(F.col(BATCH_ID) < batch_id)
+            .select(*LOG_PLACE)
+        )
+        lines = lines.join(applied, list(LOG_PLACE), "left_anti")
+    fresh = lines.persist()
+    try:
+        fresh.select(*LOG_PLACE).write.mode("overwrite").parquet(
+            f"{ledger_path}/{BATCH_ID}={batch_id}"
+        )
+        hits = (
+            fresh.select(extract_uri("line").alias("key"))
+            .where(F.col("key").isNotNull())
+            .groupBy("key")
+            .agg(F.count(F.lit(1)).alias("cnt"))
+        )
+        totals = merge_counts(latest_totals(spark, state, before=batch_id), hits)
+        totals.write.mode("overwrite").parquet(f"{state}/totals/{BATCH_ID}={batch_id}")
+    finally:
+        fresh.unpersist()
+
+
+def upsert_uri_totals(
+    logs: DataFrame, state: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Apply a stream of log rows batch by batch to running totals under ``state``.
+
+    Read the result with ``latest_totals(spark, state)``.
+    """
+    return (
+        logs.select(*LOG_PLACE, "line")
+        .writeStream.foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, state))
+        .option("checkpointLocation", checkpoint)
+        .queryName("upsert_uri_totals")
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
