@@ -25,9 +25,12 @@ def approx_distinct(c: ColumnOrName, lg_k: int = HLL_LG_K) -> Column:
     """Aggregate: estimated number of distinct non-null values (HyperLogLog).
 
     Built on ``hll_sketch_agg``, whose partial sketches merge on the map side,
-    so each group ships one fixed-size sketch per map task.
+    so each group ships one fixed-size sketch per map task. The sketch skips
+    empty strings, so every value gets the same one-character prefix first:
+    that keeps values distinct and lets the empty string count as a value.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(_col(c), lg_k)).cast("bigint")
+    tagged = F.concat(F.lit("v"), _col(c).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_k)).cast("bigint")
 
 
 def hash_sample(df: DataFrame, fraction: float, keys: Sequence[str], seed: int = 0) -> DataFrame:
