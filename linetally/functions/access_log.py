@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from linetally.functions.text import ColumnOrName, _col, trim_line
 
-# Shape of a trimmed well-formed line. \z anchors at the very end, so a line
-# terminator cannot slip past the check.
+# Shape of the start of a trimmed well-formed line, up to the slash before the
+# URI; whatever follows is the URI, so the check can stop there.
 ACCESS_LINE_PATTERN = (
-    r"(?s)^\[DEFINED\]\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}\]"
-    r"\[API_ACCESS:\]UserID:(-?[0-9]+)?,API_Access:/.*\z"
+    r"^\[DEFINED\]\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}\]"
+    r"\[API_ACCESS:\]UserID:(-?[0-9]+)?,API_Access:/"
 )
 # 1-based positions inside a trimmed well-formed line.
 _TIME_POS, _TIME_LEN = 11, 23

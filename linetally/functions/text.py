@@ -34,6 +34,12 @@ def trim_line(line: ColumnOrName) -> Column:
     return F.btrim(_col(line), F.lit(TRIM_CHARS))
 
 
+def uri_of_trimmed(t: ColumnOrName) -> Column:
+    """The URI cut from an already trimmed line (see ``extract_uri``)."""
+    c = _col(t)
+    return F.when(c != "", F.substr(c, F.instr(c, F.lit(URI_MARKER)) + F.lit(2)))
+
+
 def extract_uri(line: ColumnOrName) -> Column:
     """The URI of a log line: the trimmed line after its first ':/'.
 
@@ -42,8 +48,7 @@ def extract_uri(line: ColumnOrName) -> Column:
     URI runs to the end of the line, spaces included, and is never decoded or
     case-folded. Null lines and lines that are blank after trimming give null.
     """
-    t = trim_line(line)
-    return F.when(t != "", F.substr(t, F.instr(t, F.lit(URI_MARKER)) + F.lit(2)))
+    return uri_of_trimmed(trim_line(line))
 
 
 def has_first_field(line: ColumnOrName) -> Column:

@@ -16,12 +16,18 @@ def physical_lines(df: DataFrame, place: Sequence[str]) -> DataFrame:
     """Keep one row per physical line, identified by its ``place`` columns.
 
     Re-delivered copies of a row share their place (file and offset, document
-    and line number). ``dropDuplicates`` plans as a hash aggregate with a
-    partial step, so copies inside one map task collapse before the shuffle and
-    a heavily copied row cannot flood one reducer. Project the columns a job
-    needs before calling this, so the shuffle carries only those.
+    and line number) and are whole-row copies, so every column derived from
+    the row agrees between copies too. The rows are therefore de-duplicated
+    on all the (projected) columns: a keys-only hash aggregate with a partial
+    step, so copies inside one map task collapse before the shuffle and a
+    heavily copied row cannot flood one reducer. (Carrying the other columns
+    through ``first()`` instead would force a sort-based aggregate.) Project
+    the narrow columns a job needs, place included, before calling this.
     """
-    return df.dropDuplicates(list(place))
+    missing = [c for c in place if c not in df.columns]
+    if missing:
+        raise ValueError(f"place columns {missing} are not among {df.columns}")
+    return df.distinct()
 
 
 def filter_has_first_field(df: DataFrame, line: ColumnOrName = "line") -> DataFrame:

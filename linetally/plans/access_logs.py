@@ -18,10 +18,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.access_log import KIND_MALFORMED, parse_access_line, user_id_kind
-from linetally.functions.text import extract_first_field, extract_uri, trim_line
+from linetally.functions.text import extract_first_field, trim_line, uri_of_trimmed
 from linetally.operators.aggregate import count_by_key, distinct_keys, number_by_key, top_k
 from linetally.operators.lines import physical_lines, union_inputs
+from linetally.operators.parse import with_access_fields, with_uri, with_user_kind
 from linetally.operators.sessions import sessionize
 from linetally.operators.sketches import approx_distinct, hash_sample
 from linetally.plans.reporting import publish_report
@@ -38,10 +38,8 @@ LOG_FILE_DATE_PATTERN = r"^api-access\.([0-9]{4}-[0-9]{2}-[0-9]{2})\."
 
 def uri_lines(logs: DataFrame) -> DataFrame:
     """``(log_file, byte_offset, key)``: the URI of each physical line that has one."""
-    keyed = logs.select(*LOG_PLACE, extract_uri("line").alias("key")).where(
-        F.col("key").isNotNull()
-    )
-    return physical_lines(keyed, LOG_PLACE)
+    keyed = with_uri(logs.select(*LOG_PLACE, "line")).select(*LOG_PLACE, "key")
+    return physical_lines(keyed.where(F.col("key").isNotNull()), LOG_PLACE)
 
 
 def uri_hit_counts(logs: DataFrame) -> DataFrame:
@@ -52,11 +50,13 @@ def uri_hit_counts(logs: DataFrame) -> DataFrame:
 def strict_uri_lines(logs: DataFrame) -> DataFrame:
     """Like ``uri_lines``, but the job fails on the first line that is blank
     after trimming, naming its file and offset."""
-    t = trim_line("line")
-    checked = logs.where(F.col("line").isNotNull()).select(
+    trimmed = logs.where(F.col("line").isNotNull()).select(
+        *LOG_PLACE, trim_line("line").alias("_trimmed")
+    )
+    checked = trimmed.select(
         *LOG_PLACE,
         F.when(
-            t == "",
+            F.col("_trimmed") == "",
             F.raise_error(
                 F.concat(
                     F.lit("blank log line at "),
@@ -66,19 +66,20 @@ def strict_uri_lines(logs: DataFrame) -> DataFrame:
                 )
             ),
         )
-        .otherwise(extract_uri("line"))
+        .otherwise(uri_of_trimmed("_trimmed"))
         .alias("key"),
     )
     return physical_lines(checked, LOG_PLACE)
 
 
-def well_formed_lines(logs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """``(log_file, byte_offset, *extra, event_time, user_id, uri)`` of the
-    physical lines that match the access-log format."""
-    parsed = logs.select(*LOG_PLACE, *extra, parse_access_line("line").alias("p")).where(
-        F.col("p.well_formed")
-    )
-    flat = parsed.select(*LOG_PLACE, *extra, "p.event_time", "p.user_id", "p.uri")
+def well_formed_lines(
+    logs: DataFrame, fields: Sequence[str] = ("event_time", "user_id", "uri")
+) -> DataFrame:
+    """``(log_file, byte_offset, *fields)`` of the physical lines that match the
+    access-log format. Ask only for the fields a job uses: they travel through
+    the de-duplicating shuffle."""
+    parsed = with_access_fields(logs.select(*LOG_PLACE, "line"))
+    flat = parsed.where("well_formed").select(*LOG_PLACE, *fields)
     return physical_lines(flat, LOG_PLACE)
 
 
@@ -107,17 +108,18 @@ def trim_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The URI cut from each physical line (null for null or blank lines)."""
     logs = log_lines(spark, tables_dir)
-    return physical_lines(logs.select(*LOG_PLACE, extract_uri("line").alias("uri")), LOG_PLACE)
+    keyed = with_uri(logs.select(*LOG_PLACE, "line"), name="uri").select(*LOG_PLACE, "uri")
+    return physical_lines(keyed, LOG_PLACE)
 
 
 def late_log_lines(spark: SparkSession, tables_dir: str, max_delay_hours: int = 1) -> DataFrame:
     """Well-formed lines that landed more than ``max_delay_hours`` after their time."""
     logs = log_lines(spark, tables_dir)
-    parsed = logs.select(*LOG_PLACE, "ingested_at", parse_access_line("line").alias("p"))
+    parsed = with_access_fields(logs.select(*LOG_PLACE, "ingested_at", "line"))
     late = parsed.where(
-        F.col("p.well_formed")
-        & (F.col("ingested_at") > F.col("p.event_time") + F.expr(f"INTERVAL {max_delay_hours} HOURS"))
-    ).select(*LOG_PLACE, F.col("p.event_time").alias("event_time"), "ingested_at")
+        F.col("well_formed")
+        & (F.col("ingested_at") > F.col("event_time") + F.expr(f"INTERVAL {max_delay_hours} HOURS"))
+    ).select(*LOG_PLACE, "event_time", "ingested_at")
     return physical_lines(late, LOG_PLACE)
 
 
@@ -159,7 +161,7 @@ def uri_hit_report_strict(
 def distinct_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each URI once with the value 1 (copies need no removal for a distinct)."""
     logs = log_lines(spark, tables_dir)
-    keys = logs.select(extract_uri("line").alias("key")).where(F.col("key").isNotNull())
+    keys = with_uri(logs.select("line")).select("key").where(F.col("key").isNotNull())
     return distinct_keys(keys, "key")
 
 
@@ -207,7 +209,7 @@ def uri_hits_per_day(
 
     Dynamic partition overwrite replaces only the days present in the input.
     """
-    lines = well_formed_lines(log_lines(spark, tables_dir))
+    lines = well_formed_lines(log_lines(spark, tables_dir), ("event_time", "uri"))
     counts = lines.groupBy(F.to_date("event_time").alias("day"), F.col("uri").alias("key")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
@@ -245,7 +247,8 @@ def requests_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hits_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per user id string over well-formed lines ``(user_id, cnt)``."""
-    return count_by_key(well_formed_lines(log_lines(spark, tables_dir)), "user_id", "user_id")
+    lines = well_formed_lines(log_lines(spark, tables_dir), ("user_id",))
+    return count_by_key(lines, "user_id", "user_id")
 
 
 def distinct_users_per_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,7 +258,7 @@ def distinct_users_per_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
     avoids the row expansion of a distinct aggregate and spreads a hot URI
     over its users.
     """
-    lines = well_formed_lines(log_lines(spark, tables_dir))
+    lines = well_formed_lines(log_lines(spark, tables_dir), ("uri", "user_id"))
     pairs = lines.groupBy("uri", "user_id").agg(F.count(F.lit(1)).alias("n"))
     return pairs.groupBy(F.col("uri").alias("key")).agg(
         F.sum("n").alias("hits"), F.count(F.lit(1)).alias("users")
@@ -268,28 +271,20 @@ def approx_distinct_users_per_uri(spark: SparkSession, tables_dir: str) -> DataF
     Distinct counts ignore copies, so no de-duplication shuffle is needed.
     """
     logs = log_lines(spark, tables_dir)
-    parsed = logs.select(parse_access_line("line").alias("p")).where(F.col("p.well_formed"))
-    return parsed.groupBy(F.col("p.uri").alias("key")).agg(
-        approx_distinct(F.col("p.user_id")).alias("users")
-    )
+    parsed = with_access_fields(logs.select("line")).where("well_formed")
+    return parsed.groupBy(F.col("uri").alias("key")).agg(approx_distinct("user_id").alias("users"))
 
 
 def user_id_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per user-id kind; non-null lines of another shape are 'malformed'."""
     logs = log_lines(spark, tables_dir).where(F.col("line").isNotNull())
-    parsed = logs.select(*LOG_PLACE, parse_access_line("line").alias("p"))
-    kinds = parsed.select(
-        *LOG_PLACE,
-        F.when(F.col("p.well_formed"), user_id_kind(F.col("p.user_id")))
-        .otherwise(F.lit(KIND_MALFORMED))
-        .alias("kind"),
-    )
-    return count_by_key(physical_lines(kinds, LOG_PLACE), "kind", "kind")
+    kinds = with_user_kind(with_access_fields(logs.select(*LOG_PLACE, "line")))
+    return count_by_key(physical_lines(kinds.select(*LOG_PLACE, "kind"), LOG_PLACE), "kind", "kind")
 
 
 def requests_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per minute of request time ``(minute, cnt)``."""
-    lines = well_formed_lines(log_lines(spark, tables_dir))
+    lines = well_formed_lines(log_lines(spark, tables_dir), ("event_time",))
     return lines.groupBy(F.window("event_time", "1 minute").start.alias("minute")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
@@ -297,7 +292,9 @@ def requests_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions per non-empty user id, split by gaps over ``gap_minutes``."""
-    lines = well_formed_lines(log_lines(spark, tables_dir)).where(F.col("user_id") != "")
+    lines = well_formed_lines(log_lines(spark, tables_dir), ("user_id", "event_time")).where(
+        F.col("user_id") != ""
+    )
     return sessionize(lines, "user_id", "event_time", gap_minutes).select(
         "user_id", "session_start", "session_end", "hits"
     )
@@ -322,14 +319,9 @@ def log_line_quarantine(
     ``well_formed``; returns the quarantined ``(log_file, byte_offset, line)``.
     """
     logs = log_lines(spark, tables_dir)
+    parsed = with_access_fields(logs.select(*LOG_PLACE, "line", "ingested_at"))
     flagged = physical_lines(
-        logs.select(
-            *LOG_PLACE,
-            "line",
-            "ingested_at",
-            parse_access_line("line").well_formed.alias("well_formed"),
-        ),
-        LOG_PLACE,
+        parsed.select(*LOG_PLACE, "line", "ingested_at", "well_formed"), LOG_PLACE
     )
     path = output or f"{new_scratch(spark, 'log_line_quarantine')}/split"
     flagged.write.mode("overwrite").partitionBy("well_formed").parquet(path)

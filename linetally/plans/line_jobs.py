@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.text import extract_first_field, extract_uri, trim_line
+from linetally.functions.text import extract_first_field, trim_line, uri_of_trimmed
 from linetally.operators.aggregate import count_by_key, distinct_keys
 from linetally.operators.lines import tokenize
 from linetally.plans.reporting import publish_report
@@ -41,14 +41,14 @@ class UsageError(ValueError):
 
 def uri_hit_count(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``(key, cnt)``: hits per URI; ``strict`` fails the job on a blank line."""
-    present = lines.where(F.col("line").isNotNull())
+    present = lines.where(F.col("line").isNotNull()).select(trim_line("line").alias("_trimmed"))
     if strict:
         key = F.when(
-            trim_line("line") == "",
+            F.col("_trimmed") == "",
             F.raise_error(F.lit("blank line in strict mode")),
-        ).otherwise(extract_uri("line"))
+        ).otherwise(uri_of_trimmed("_trimmed"))
     else:
-        key = extract_uri("line")
+        key = uri_of_trimmed("_trimmed")
     keys = present.select(key.alias("key")).where(F.col("key").isNotNull())
     return count_by_key(keys, "key")
 

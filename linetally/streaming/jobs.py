@@ -24,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.functions.access_log import parse_access_line
 from linetally.functions.report_line import parse_report_line
-from linetally.functions.text import extract_uri
 from linetally.operators.lines import tokenize
+from linetally.operators.parse import with_access_fields, with_uri
 from linetally.plans.tables import LOG_PLACE, NOTE_PLACE, REPORT_PLACE
 from linetally.sources.file_table import file_lines
 from linetally.streaming.sinks import latest_rows, update_log_writer
@@ -79,7 +78,8 @@ def stream_uri_hit_count(
     lines = logs.select(*LOG_PLACE, "line").where(F.col("line").isNotNull())
     first_seen = lines.dropDuplicates(list(LOG_PLACE))
     counts = (
-        first_seen.select(extract_uri("line").alias("key"))
+        with_uri(first_seen.select("line"))
+        .select("key")
         .where(F.col("key").isNotNull())
         .groupBy("key")
         .agg(F.count(F.lit(1)).alias("cnt"))
@@ -193,14 +193,9 @@ def stream_uri_hits_per_minute(
     watermark are final and their state is dropped. Each batch stores the
     windows it changed; read the counts with ``minute_hits``.
     """
-    parsed = logs.select(
-        *LOG_PLACE, "ingested_at", parse_access_line("line").alias("p")
-    ).where(F.col("p.well_formed"))
-    timed = parsed.select(
-        *LOG_PLACE,
-        "ingested_at",
-        F.col("p.event_time").alias("event_time"),
-        F.col("p.uri").alias("key"),
+    parsed = with_access_fields(logs.select(*LOG_PLACE, "ingested_at", "line"))
+    timed = parsed.where("well_formed").select(
+        *LOG_PLACE, "ingested_at", "event_time", F.col("uri").alias("key")
     )
     deadline = F.col("event_time") + F.expr(f"INTERVAL {int(max_delay_minutes)} MINUTES")
     on_time = timed.where(F.col("ingested_at") <= deadline).withColumn(

@@ -10,10 +10,10 @@ Each micro-batch of log rows is applied in three steps:
    written as version ``totals/batch_id=<n>``.
 
 Every write of batch ``n`` overwrites folders named for ``n`` only, so when
-Spark replays a batch after a failure it redoes the same writes. A version is
-complete once its ``_SUCCESS`` marker exists; readers take the newest
-complete version, so a restart resumes after the last committed batch and a
-replay changes nothing.
+Spark replays a batch after a failure it redoes the same writes and replaces
+whatever the failed attempt left. Batch ``n`` reads only ledger parts and
+totals of earlier batches, which were complete before it started, so a
+restart resumes after the last committed batch and a replay changes nothing.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.functions.text import extract_uri
 from linetally.operators.aggregate import merge_counts
+from linetally.operators.lines import physical_lines
+from linetally.operators.parse import with_uri
 from linetally.plans.tables import LOG_PLACE
 from linetally.streaming.jobs import DEFAULT_TRIGGER
 
@@ -59,10 +60,8 @@ def latest_totals(spark: SparkSession, state: str, before: int | None = None) ->
 def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     """Apply one batch of log rows to the totals under ``state``."""
     spark = batch.sparkSession
-    lines = (
-        batch.where(F.col("line").isNotNull())
-        .select(*LOG_PLACE, "line")
-        .dropDuplicates(list(LOG_PLACE))
+    lines = physical_lines(
+        batch.where(F.col("line").isNotNull()).select(*LOG_PLACE, "line"), LOG_PLACE
     )
     ledger_path = f"{state}/ledger"
     if _has_data(spark, ledger_path):
@@ -79,7 +78,8 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
             f"{ledger_path}/{BATCH_ID}={batch_id}"
         )
         hits = (
-            fresh.select(extract_uri("line").alias("key"))
+            with_uri(fresh.select("line"))
+            .select("key")
             .where(F.col("key").isNotNull())
             .groupBy("key")
             .agg(F.count(F.lit(1)).alias("cnt"))
