@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from linetally.functions.text import extract_first_field, trim_line, uri_of_trimmed
 from linetally.operators.aggregate import count_by_key, distinct_keys, number_by_key, top_k
 from linetally.operators.lines import physical_lines, union_inputs
-from linetally.operators.parse import with_access_fields, with_uri, with_user_kind
+from linetally.operators.parse import (
+    uri_rows,
+    well_formed_fields,
+    with_access_fields,
+    with_uri,
+    with_user_kind,
+)
 from linetally.operators.sessions import sessionize
 from linetally.operators.sketches import approx_distinct, hash_sample
 from linetally.plans.reporting import publish_report
@@ -38,8 +44,8 @@ LOG_FILE_DATE_PATTERN = r"^api-access\.([0-9]{4}-[0-9]{2}-[0-9]{2})\."
 
 def uri_lines(logs: DataFrame) -> DataFrame:
     """``(log_file, byte_offset, key)``: the URI of each physical line that has one."""
-    keyed = with_uri(logs.select(*LOG_PLACE, "line")).select(*LOG_PLACE, "key")
-    return physical_lines(keyed.where(F.col("key").isNotNull()), LOG_PLACE)
+    keyed = uri_rows(logs.select(*LOG_PLACE, "line"), keep=LOG_PLACE)
+    return physical_lines(keyed, LOG_PLACE)
 
 
 def uri_hit_counts(logs: DataFrame) -> DataFrame:
@@ -78,8 +84,7 @@ def well_formed_lines(
     """``(log_file, byte_offset, *fields)`` of the physical lines that match the
     access-log format. Ask only for the fields a job uses: they travel through
     the de-duplicating shuffle."""
-    parsed = with_access_fields(logs.select(*LOG_PLACE, "line"))
-    flat = parsed.where("well_formed").select(*LOG_PLACE, *fields)
+    flat = well_formed_fields(logs.select(*LOG_PLACE, "line"), keep=LOG_PLACE, fields=fields)
     return physical_lines(flat, LOG_PLACE)
 
 
@@ -115,10 +120,13 @@ def extract_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_log_lines(spark: SparkSession, tables_dir: str, max_delay_hours: int = 1) -> DataFrame:
     """Well-formed lines that landed more than ``max_delay_hours`` after their time."""
     logs = log_lines(spark, tables_dir)
-    parsed = with_access_fields(logs.select(*LOG_PLACE, "ingested_at", "line"))
+    parsed = well_formed_fields(
+        logs.select(*LOG_PLACE, "ingested_at", "line"),
+        keep=(*LOG_PLACE, "ingested_at"),
+        fields=("event_time",),
+    )
     late = parsed.where(
-        F.col("well_formed")
-        & (F.col("ingested_at") > F.col("event_time") + F.expr(f"INTERVAL {max_delay_hours} HOURS"))
+        F.col("ingested_at") > F.col("event_time") + F.expr(f"INTERVAL {max_delay_hours} HOURS")
     ).select(*LOG_PLACE, "event_time", "ingested_at")
     return physical_lines(late, LOG_PLACE)
 
@@ -161,8 +169,7 @@ def uri_hit_report_strict(
 def distinct_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each URI once with the value 1 (copies need no removal for a distinct)."""
     logs = log_lines(spark, tables_dir)
-    keys = with_uri(logs.select("line")).select("key").where(F.col("key").isNotNull())
-    return distinct_keys(keys, "key")
+    return distinct_keys(uri_rows(logs.select("line")), "key")
 
 
 def sorted_uri_report(
@@ -271,7 +278,7 @@ def approx_distinct_users_per_uri(spark: SparkSession, tables_dir: str) -> DataF
     Distinct counts ignore copies, so no de-duplication shuffle is needed.
     """
     logs = log_lines(spark, tables_dir)
-    parsed = with_access_fields(logs.select("line")).where("well_formed")
+    parsed = well_formed_fields(logs.select("line"), fields=("uri", "user_id"))
     return parsed.groupBy(F.col("uri").alias("key")).agg(approx_distinct("user_id").alias("users"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators.aggregate import count_by_key
-from linetally.operators.parse import with_uri
+from linetally.operators.parse import uri_rows
 from linetally.plans.reporting import publish_report
 from linetally.plans.tables import landed_files
 from linetally.plans.workspace import new_scratch
@@ -66,7 +66,7 @@ def uri_hits_from_landed_files(
 ) -> DataFrame:
     """Hits per URI straight from the raw files, written as a sorted report."""
     files = landed_files(spark, tables_dir)
-    keys = with_uri(file_lines(files).select("line")).select("key").where(F.col("key").isNotNull())
+    keys = uri_rows(file_lines(files).select("line"))
     scratch = new_scratch(spark, "uri_hits_from_landed_files")
     stored = publish_report(
         count_by_key(keys, "key"), output or f"{scratch}/report", scratch, inputs=(files,)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from linetally.functions.text import extract_first_field, trim_line, uri_of_trimmed
 from linetally.operators.aggregate import count_by_key, distinct_keys
 from linetally.operators.lines import tokenize
+from linetally.operators.parse import uri_rows
 from linetally.plans.reporting import publish_report
 from linetally.plans.workspace import new_scratch
 from linetally.sources.guard import check_output_path
@@ -41,16 +42,14 @@ class UsageError(ValueError):
 
 def uri_hit_count(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``(key, cnt)``: hits per URI; ``strict`` fails the job on a blank line."""
+    if not strict:
+        return count_by_key(uri_rows(lines.select("line")), "key")
     present = lines.where(F.col("line").isNotNull()).select(trim_line("line").alias("_trimmed"))
-    if strict:
-        key = F.when(
-            F.col("_trimmed") == "",
-            F.raise_error(F.lit("blank line in strict mode")),
-        ).otherwise(uri_of_trimmed("_trimmed"))
-    else:
-        key = uri_of_trimmed("_trimmed")
-    keys = present.select(key.alias("key")).where(F.col("key").isNotNull())
-    return count_by_key(keys, "key")
+    key = F.when(
+        F.col("_trimmed") == "",
+        F.raise_error(F.lit("blank line in strict mode")),
+    ).otherwise(uri_of_trimmed("_trimmed"))
+    return count_by_key(present.select(key.alias("key")), "key")
 
 
 def first_field_count(lines: DataFrame) -> DataFrame:

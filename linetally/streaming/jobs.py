@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linetally.functions.report_line import parse_report_line
 from linetally.operators.lines import tokenize
-from linetally.operators.parse import with_access_fields, with_uri
+from linetally.operators.parse import uri_rows, well_formed_fields
 from linetally.plans.tables import LOG_PLACE, NOTE_PLACE, REPORT_PLACE
 from linetally.sources.file_table import file_lines
 from linetally.streaming.sinks import latest_rows, update_log_writer
@@ -78,9 +78,7 @@ def stream_uri_hit_count(
     lines = logs.select(*LOG_PLACE, "line").where(F.col("line").isNotNull())
     first_seen = lines.dropDuplicates(list(LOG_PLACE))
     counts = (
-        with_uri(first_seen.select("line"))
-        .select("key")
-        .where(F.col("key").isNotNull())
+        uri_rows(first_seen.select("line"))
         .groupBy("key")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
@@ -193,10 +191,12 @@ def stream_uri_hits_per_minute(
     watermark are final and their state is dropped. Each batch stores the
     windows it changed; read the counts with ``minute_hits``.
     """
-    parsed = with_access_fields(logs.select(*LOG_PLACE, "ingested_at", "line"))
-    timed = parsed.where("well_formed").select(
-        *LOG_PLACE, "ingested_at", "event_time", F.col("uri").alias("key")
+    parsed = well_formed_fields(
+        logs.select(*LOG_PLACE, "ingested_at", "line"),
+        keep=(*LOG_PLACE, "ingested_at"),
+        fields=("event_time", "uri"),
     )
+    timed = parsed.withColumnRenamed("uri", "key")
     deadline = F.col("event_time") + F.expr(f"INTERVAL {int(max_delay_minutes)} MINUTES")
     on_time = timed.where(F.col("ingested_at") <= deadline).withColumn(
         "_instant", utc_instant("event_time")

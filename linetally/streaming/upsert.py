@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linetally.operators.aggregate import merge_counts
 from linetally.operators.lines import physical_lines
-from linetally.operators.parse import with_uri
+from linetally.operators.parse import uri_rows
 from linetally.plans.tables import LOG_PLACE
 from linetally.streaming.jobs import DEFAULT_TRIGGER
 
@@ -78,9 +78,7 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
             f"{ledger_path}/{BATCH_ID}={batch_id}"
         )
         hits = (
-            with_uri(fresh.select("line"))
-            .select("key")
-            .where(F.col("key").isNotNull())
+            uri_rows(fresh.select("line"))
             .groupBy("key")
             .agg(F.count(F.lit(1)).alias("cnt"))
         )
