@@ -12,6 +12,7 @@ partial aggregation, so a hot URI or user costs one row per map task.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -36,6 +37,7 @@ from linetally.plans.workspace import materialize, new_scratch
 from linetally.sources.text_files import read_kv_text, write_kv_text, write_text_lines
 
 # Name of an access-log file: api-access.<yyyy-MM-dd>.node<N>.log
+LOG_FILE_PREFIX = "api-access."
 LOG_FILE_DATE_PATTERN = r"^api-access\.([0-9]{4}-[0-9]{2}-[0-9]{2})\."
 
 
@@ -94,9 +96,18 @@ def log_file_date(log_file: str = "log_file"):
 
 
 def files_dated(logs: DataFrame, first: str, last: str) -> DataFrame:
-    """Rows of the log files whose name date lies in ``[first, last]``."""
+    """Rows of the log files whose name date lies in ``[first, last]``.
+
+    Names sort by their date, so the selection is also a plain string range on
+    ``log_file``, which Spark pushes into the Parquet scan to skip row groups
+    and files; the date check on the parsed name keeps the selection exact.
+    """
+    after_last = (datetime.date.fromisoformat(last) + datetime.timedelta(days=1)).isoformat()
     d = log_file_date()
-    return logs.where((d != "") & (d >= first) & (d <= last))
+    in_range = (F.col("log_file") >= f"{LOG_FILE_PREFIX}{first}.") & (
+        F.col("log_file") < f"{LOG_FILE_PREFIX}{after_last}."
+    )
+    return logs.where(in_range & (d != "") & (d >= first) & (d <= last))
 
 
 # ---------------------------------------------------------------- row-level jobs

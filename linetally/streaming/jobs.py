@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linetally.functions.report_line import parse_report_line
 from linetally.operators.lines import tokenize
 from linetally.operators.parse import uri_rows, well_formed_fields
+from linetally.plans.access_logs import WELL_FORMED_LOG_LINES_SQL
 from linetally.plans.tables import LOG_PLACE, NOTE_PLACE, REPORT_PLACE
 from linetally.sources.file_table import file_lines
 from linetally.streaming.sinks import latest_rows, update_log_writer
@@ -315,3 +316,18 @@ def stream_landed_file_ingest(
         "landed_file_ingest",
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over ``api_log_lines`` that state what the streams above hold
+# once the whole table has arrived, whatever the batch boundaries.
+
+INGESTED_LOG_LINES_SQL = (
+    "SELECT DISTINCT log_file, byte_offset, line, ingested_at FROM api_log_lines"
+)
+ON_TIME_MINUTE_HITS_SQL = f"""
+SELECT date_trunc('minute', event_time) AS window_start, uri AS key, count(*)::BIGINT AS cnt
+FROM ({WELL_FORMED_LOG_LINES_SQL})
+WHERE ingested_at <= event_time + INTERVAL 60 MINUTE
+GROUP BY ALL
+"""
