@@ -1,6 +1,6 @@
 """Decoding of raw file bytes into text and lines.
 
-These mirror what a Hadoop/Spark text reader does to a file on disk, for files
+These mirror what Spark's text reader does to a file on disk, for files
 that arrive as binary values in a table (the shape of Spark's ``binaryFile``
 source): skip hidden files, gunzip ``.gz`` files, drop a leading byte-order
 mark, replace invalid UTF-8 and split at LF, CR or CRLF.

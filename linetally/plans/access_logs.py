@@ -19,10 +19,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.functions.access_log import event_time_from_text
 from linetally.functions.text import extract_first_field, trim_line, uri_of_trimmed
 from linetally.operators.aggregate import count_by_key, distinct_keys, number_by_key, top_k
 from linetally.operators.lines import physical_lines, union_inputs
 from linetally.operators.parse import (
+    select_where,
     uri_rows,
     well_formed_fields,
     with_access_fields,
@@ -325,6 +327,72 @@ def duplicate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by_key(places, "line", "line").where(F.col("cnt") >= 2)
 
 
+# ---------------------------------------------------------------- gateway health
+
+
+# A gateway timeout line, once trimmed: [ERROR][<time>][GATEWAY:]upstream timeout after <n> ms
+TIMEOUT_LINE_PATTERN = (
+    r"^\[ERROR\]\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}\]"
+    r"\[GATEWAY:\]upstream timeout after ([0-9]{1,18}) ms\z"
+)
+# A URI that carries the response status and duration: <uri> <status> <n>ms
+TIMED_URI_PATTERN = r"^(.*) ([0-9]{3}) ([0-9]{1,18})ms\z"
+
+
+def gateway_timeouts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upstream timeouts reported by the gateway, per hour of their own time:
+    ``(hour, timeouts, min_ms, max_ms, avg_ms)``.
+
+    The error lines carry no URI, so the URI reports leave them out; this
+    profile watches upstream health beside the traffic.
+    """
+    logs = log_lines(spark, tables_dir).select(*LOG_PLACE, trim_line("line").alias("_trimmed"))
+    timed = logs.withColumn(
+        "_time",
+        F.when(
+            F.col("_trimmed").rlike(TIMEOUT_LINE_PATTERN),
+            event_time_from_text(F.substr("_trimmed", F.lit(9), F.lit(23))),
+        ),
+    )
+    timeouts = select_where(
+        timed,
+        F.col("_time").isNotNull(),
+        [
+            *(F.col(c) for c in LOG_PLACE),
+            F.date_trunc("hour", "_time").alias("hour"),
+            F.regexp_extract("_trimmed", TIMEOUT_LINE_PATTERN, 1).cast("bigint").alias("ms"),
+        ],
+    )
+    return physical_lines(timeouts, LOG_PLACE).groupBy("hour").agg(
+        F.count(F.lit(1)).alias("timeouts"),
+        F.min("ms").alias("min_ms"),
+        F.max("ms").alias("max_ms"),
+        F.avg("ms").alias("avg_ms"),
+    )
+
+
+def uri_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response status and duration per URI, for well-formed lines whose URI
+    ends in ``' <status> <n>ms'``: ``(key, status, requests, min_ms, max_ms, avg_ms)``,
+    with the suffix split off the URI key."""
+    lines = well_formed_lines(log_lines(spark, tables_dir), ("uri",))
+    timed = select_where(
+        lines,
+        F.col("uri").rlike(TIMED_URI_PATTERN),
+        [
+            F.regexp_extract("uri", TIMED_URI_PATTERN, 1).alias("key"),
+            F.regexp_extract("uri", TIMED_URI_PATTERN, 2).alias("status"),
+            F.regexp_extract("uri", TIMED_URI_PATTERN, 3).cast("bigint").alias("ms"),
+        ],
+    )
+    return timed.groupBy("key", "status").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.min("ms").alias("min_ms"),
+        F.max("ms").alias("max_ms"),
+        F.avg("ms").alias("avg_ms"),
+    )
+
+
 # ---------------------------------------------------------------- validation
 
 
@@ -411,7 +479,7 @@ def write_text_lines_round_trip(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the table ``api_log_lines`` that state what the jobs
 # above return; the tests compare each job with its statement.
 
@@ -535,3 +603,27 @@ WRITTEN_LINES_SQL = f"""
 SELECT unnest(string_split_regex(regexp_replace(line, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n')) AS line
 FROM ({PHYSICAL_LOG_LINES_SQL}) WHERE line IS NOT NULL
 """
+TIMEOUT_LINE_SQL_PATTERN = (
+    r"'^\[ERROR\]\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}\]"
+    r"\[GATEWAY:\]upstream timeout after ([0-9]{1,18}) ms$'"
+)
+GATEWAY_TIMEOUTS_PER_HOUR_SQL = f"""
+SELECT date_trunc('hour', strptime(substr(t, 9, 23), '%Y-%m-%d %H:%M:%S,%g')) AS hour,
+       count(*)::BIGINT AS timeouts,
+       min(ms)::BIGINT AS min_ms, max(ms)::BIGINT AS max_ms, avg(ms)::DOUBLE AS avg_ms
+FROM (SELECT *, CAST(regexp_extract(t, {TIMEOUT_LINE_SQL_PATTERN}, 1) AS BIGINT) AS ms
+      FROM (SELECT {TRIMMED_SQL} AS t FROM ({PHYSICAL_LOG_LINES_SQL}) WHERE line IS NOT NULL)
+      WHERE regexp_matches(t, {TIMEOUT_LINE_SQL_PATTERN})
+        AND try_strptime(substr(t, 9, 23), '%Y-%m-%d %H:%M:%S,%g') IS NOT NULL)
+GROUP BY ALL
+"""
+URI_LATENCY_PROFILE_SQL = f"""
+SELECT regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$', 1) AS key,
+       regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$', 2) AS status,
+       count(*)::BIGINT AS requests,
+       min(ms)::BIGINT AS min_ms, max(ms)::BIGINT AS max_ms, avg(ms)::DOUBLE AS avg_ms
+FROM (SELECT uri, CAST(regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$', 3) AS BIGINT) AS ms
+      FROM ({WELL_FORMED_LOG_LINES_SQL})
+      WHERE regexp_matches(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$'))
+GROUP BY ALL
+"""

@@ -88,7 +88,7 @@ def uri_totals_all_days(
     return published.orderBy("key")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the tables ``report_lines`` and ``api_log_lines`` that
 # state what the jobs above return; the tests compare each job with them.
 

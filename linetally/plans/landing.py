@@ -74,7 +74,7 @@ def uri_hits_from_landed_files(
     return stored.orderBy("key")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statement over the table ``landed_files`` that states what the listing
 # returns; decoding jobs are checked against a Python reading in the tests.
 

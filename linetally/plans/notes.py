@@ -173,7 +173,7 @@ def approx_top_tokens(
     return found.select(F.col("item").alias("key"), "cnt")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the table ``note_lines`` that state what the jobs
 # above return; the tests compare each job with its statement.
 

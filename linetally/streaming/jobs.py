@@ -318,7 +318,7 @@ def stream_landed_file_ingest(
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over ``api_log_lines`` that state what the streams above hold
 # once the whole table has arrived, whatever the batch boundaries.
 

@@ -35,6 +35,8 @@ JOBS = [
     (A.write_overwrite, A.URI_HIT_COUNTS_SQL),
     (A.write_error_if_exists, A.FIRST_DAY_URI_HIT_COUNTS_SQL),
     (A.write_text_lines_round_trip, A.WRITTEN_LINES_SQL),
+    (A.gateway_timeouts_per_hour, A.GATEWAY_TIMEOUTS_PER_HOUR_SQL),
+    (A.uri_latency_profile, A.URI_LATENCY_PROFILE_SQL),
     (N.lines_with_first_field, N.LINES_WITH_FIRST_FIELD_SQL),
     (N.first_fields, N.FIRST_FIELDS_SQL),
     (N.tokenize_lines, N.TOKENIZED_LINES_SQL),
