@@ -62,7 +62,7 @@ def test_sessions_match_brute_force(spark):
 
 
 def test_number_by_key_is_dense_and_ordered(spark):
-    keys = [f"k{i:05d}" for i in range(5000)] + ["", "Z", "a", "é", " ", "😀"]
+    keys = [f"k{i:05d}" for i in range(5000)] + ["", "Z", "a", "\u00e9", "\u00a0", "\U0001f600"]
     random.Random(3).shuffle(keys)
     df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key string, v int").repartition(16)
     numbered = number_by_key(df, "key", "pos", f"{new_scratch(spark, 'number-test')}/ranged")
