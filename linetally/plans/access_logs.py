@@ -186,14 +186,23 @@ def distinct_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sorted_uri_report(
-    spark: SparkSession, tables_dir: str, output: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
-    """URI counts numbered by key byte order ``(pos, key, cnt)``; the report is
-    also written as one sorted file."""
+    """URI counts numbered by key byte order ``(pos, key, cnt)``.
+
+    The report is written too: as range-sorted part files (ordered by name),
+    or as one sorted file with ``single_file``, which puts every key through
+    one task and suits only reports of bounded size.
+    """
     logs = log_lines(spark, tables_dir)
     scratch = new_scratch(spark, "sorted_uri_report")
     stored = materialize(uri_hit_counts(logs), f"{scratch}/counts")
-    write_kv_text(stored, output or f"{scratch}/report", mode="overwrite", single_file=True)
+    write_kv_text(
+        stored, output or f"{scratch}/report", mode="overwrite", single_file=single_file
+    )
     return number_by_key(stored, "key", "pos", f"{scratch}/ranged").select("pos", "key", "cnt")
 
 

@@ -3,9 +3,10 @@
 Each micro-batch of log rows is applied in three steps:
 
 1. its physical lines are reduced to those not yet in the *ledger* of applied
-   line places ``(log_file, byte_offset)`` (an anti-join against the ledger
-   partitions written by earlier batches);
-2. the ledger gains those places under ``ledger/batch_id=<n>``;
+   line places ``(log_file, byte_offset)``: an anti-join against the ledger
+   parts of earlier batches, read only for the log-file dates present in the
+   batch (the ledger is partitioned by that date, so the read is pruned);
+2. the ledger gains those places under ``ledger/batch_id=<n>/log_date=<d>``;
 3. the hits of those lines are merged by key into the previous totals and
    written as version ``totals/batch_id=<n>``.
 
@@ -25,12 +26,21 @@ from pyspark.sql.streaming import StreamingQuery
 from linetally.operators.aggregate import merge_counts
 from linetally.operators.lines import physical_lines
 from linetally.operators.parse import uri_rows
+from linetally.plans.access_logs import log_file_date
 from linetally.plans.tables import LOG_PLACE
 from linetally.streaming.jobs import DEFAULT_TRIGGER
 
 BATCH_ID = "batch_id"
+LOG_DATE = "log_date"
+UNDATED = "undated"
 TOTALS_SCHEMA = f"key string, cnt bigint, {BATCH_ID} bigint"
-LEDGER_SCHEMA = f"log_file string, byte_offset bigint, {BATCH_ID} bigint"
+LEDGER_SCHEMA = f"log_file string, byte_offset bigint, {BATCH_ID} bigint, {LOG_DATE} string"
+
+
+def _ledger_date():
+    """The ledger partition of a line: its log file's date, or 'undated'."""
+    d = log_file_date()
+    return F.when(d != "", d).otherwise(F.lit(UNDATED))
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -61,20 +71,25 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     """Apply one batch of log rows to the totals under ``state``."""
     spark = batch.sparkSession
     lines = physical_lines(
-        batch.where(F.col("line").isNotNull()).select(*LOG_PLACE, "line"), LOG_PLACE
+        batch.where(F.col("line").isNotNull())
+        .select(*LOG_PLACE, "line")
+        .withColumn(LOG_DATE, _ledger_date()),
+        LOG_PLACE,
     )
     ledger_path = f"{state}/ledger"
     if _has_data(spark, ledger_path):
+        # One value per log-file date in the batch: a handful of strings.
+        dates = [r[0] for r in lines.select(LOG_DATE).distinct().collect()]
         applied = (
             spark.read.schema(LEDGER_SCHEMA)
             .parquet(ledger_path)
-            .where(F.col(BATCH_ID) < batch_id)
+            .where((F.col(BATCH_ID) < batch_id) & F.col(LOG_DATE).isin(dates))
             .select(*LOG_PLACE)
         )
         lines = lines.join(applied, list(LOG_PLACE), "left_anti")
     fresh = lines.persist()
     try:
-        fresh.select(*LOG_PLACE).write.mode("overwrite").parquet(
+        fresh.select(*LOG_PLACE, LOG_DATE).write.mode("overwrite").partitionBy(LOG_DATE).parquet(
             f"{ledger_path}/{BATCH_ID}={batch_id}"
         )
         hits = (
