@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.access_log import event_time_from_text
+from linetally.functions.time import floor_to_hour, floor_to_minute
 from linetally.functions.text import extract_first_field, trim_line, uri_of_trimmed
 from linetally.operators.aggregate import count_by_key, distinct_keys, number_by_key, top_k
 from linetally.operators.lines import physical_lines, union_inputs
@@ -314,7 +315,7 @@ def user_id_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def requests_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per minute of request time ``(minute, cnt)``."""
     lines = well_formed_lines(log_lines(spark, tables_dir), ("event_time",))
-    return lines.groupBy(F.window("event_time", "1 minute").start.alias("minute")).agg(
+    return lines.groupBy(floor_to_minute("event_time").alias("minute")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
 
@@ -368,7 +369,7 @@ def gateway_timeouts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame
         F.col("_time").isNotNull(),
         [
             *(F.col(c) for c in LOG_PLACE),
-            F.date_trunc("hour", "_time").alias("hour"),
+            floor_to_hour("_time").alias("hour"),
             F.regexp_extract("_trimmed", TIMEOUT_LINE_PATTERN, 1).cast("bigint").alias("ms"),
         ],
     )

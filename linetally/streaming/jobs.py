@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linetally.functions.report_line import parse_report_line
+from linetally.functions.time import floor_to_minute, utc_instant
 from linetally.operators.lines import tokenize
 from linetally.operators.parse import uri_rows, well_formed_fields
 from linetally.plans.access_logs import WELL_FORMED_LOG_LINES_SQL
@@ -155,25 +156,6 @@ def report_totals(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- event-time windows
 
 
-def utc_instant(ntz: str):
-    """The instant whose UTC wall-clock time is the given TIMESTAMP_NTZ.
-
-    Watermarks need a TIMESTAMP column; building it from the wall-clock
-    fields in UTC avoids the session time zone and its daylight-saving gaps.
-    Minute windows over it line up with minute windows over the NTZ column.
-    """
-    c = F.col(ntz)
-    return F.make_timestamp_ltz(
-        F.year(c),
-        F.month(c),
-        F.dayofmonth(c),
-        F.hour(c),
-        F.minute(c),
-        F.date_format(c, "ss.SSSSSS").cast("decimal(16,6)"),
-        F.lit("UTC"),
-    )
-
-
 def stream_uri_hits_per_minute(
     logs: DataFrame,
     output: str,
@@ -202,13 +184,14 @@ def stream_uri_hits_per_minute(
     on_time = timed.where(F.col("ingested_at") <= deadline).withColumn(
         "_instant", utc_instant("event_time")
     )
+    # Both groupings below are the same minute: the instant is the request time read as UTC.
     late = timed.where(F.col("ingested_at") > deadline)
     counts = (
         on_time.withWatermark("_instant", f"{int(max_delay_minutes) + 1} minutes")
         .dropDuplicates([*LOG_PLACE, "_instant"])
         .groupBy(
             F.window("_instant", "1 minute"),
-            F.date_trunc("minute", "event_time").alias("window_start"),
+            floor_to_minute("event_time").alias("window_start"),
             "key",
         )
         .agg(F.count(F.lit(1)).alias("cnt"))

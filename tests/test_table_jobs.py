@@ -110,3 +110,24 @@ def test_quarantine_and_clean_lines_partition_all_lines(spark, tables):
     ).fetchall()[0][0]
     physical = con.sql("SELECT count(DISTINCT (log_file, byte_offset)) FROM api_log_lines").fetchall()[0][0]
     assert quarantined + well_formed == physical
+
+
+TIME_JOBS = [
+    (A.requests_per_minute, A.REQUESTS_PER_MINUTE_SQL),
+    (A.gateway_timeouts_per_hour, A.GATEWAY_TIMEOUTS_PER_HOUR_SQL),
+    (A.late_log_lines, A.LATE_LOG_LINES_SQL),
+    (A.user_sessions, A.USER_SESSIONS_SQL),
+    (A.uri_hits_per_day, A.URI_HITS_PER_DAY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TIME_JOBS, ids=[j.__name__ for j, _ in TIME_JOBS])
+def test_time_jobs_ignore_the_session_time_zone(spark, data_root, job, sql):
+    # The tables span the 2026-03-08 daylight-saving change of this zone.
+    path = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(job(spark, path), duck_for(path), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
