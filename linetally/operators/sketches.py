@@ -88,21 +88,43 @@ def heavy_hitter_summary(df: DataFrame, item: str, error: float) -> DataFrame:
 
 
 def heavy_hitters(
-    df: DataFrame, item: str, support: float, error: float, scratch: str
+    df: DataFrame,
+    item: str,
+    support: float,
+    error: float,
+    scratch: str,
+    verify: bool = True,
 ) -> DataFrame:
-    """Items holding at least ``support`` of all occurrences, with estimated counts.
-
-    Items whose estimate reaches ``(support - error) * N`` are returned: every
-    item at or above ``support * N`` is among them, none below
-    ``(support - error) * N`` is, and each estimate is within ``error * N`` of
-    the true count. The merged summary (bounded by ``k`` rows per partition) is
-    written to ``scratch`` once; N is read back as one number and the
-    threshold applied to the stored summary.
+    """Items holding at least ``support`` of all occurrences, with their counts.
+
+    Pass 1 keeps a Misra-Gries summary per partition (see
+    ``heavy_hitter_summary``), writes the merged summary to ``scratch`` and
+    reads N back as one number. Estimates never exceed true counts and fall
+    short by at most ``error * N``, so every item at or above ``support * N``
+    has an estimate of at least ``(support - error) * N``, and at most
+    ``1 / (support - error)`` items can reach that: the candidate list has a
+    proven size bound.
+
+    With ``verify`` (the default), pass 2 broadcasts the candidates, counts
+    them exactly with a semi-join and returns those at or above
+    ``support * N`` with exact counts. Without it, the candidates are returned
+    with their estimates (each within ``error * N``; none below
+    ``(support - error) * N``).
     """
     if not 0.0 < error < support <= 1.0:
         raise ValueError("need 0 < error < support <= 1")
     heavy_hitter_summary(df, item, error).write.mode("errorifexists").parquet(scratch)
     merged = df.sparkSession.read.parquet(scratch)
     total = merged.where(F.col("item").isNull()).agg(F.sum("cnt")).first()[0] or 0
-    threshold = (support - error) * total
-    return merged.where(F.col("item").isNotNull() & (F.col("cnt") >= F.lit(threshold)))
+    candidates = merged.where(
+        F.col("item").isNotNull() & (F.col("cnt") >= F.lit((support - error) * total))
+    )
+    if not verify:
+        return candidates
+    exact = (
+        df.select(F.col(item).cast("string").alias("item"))
+        .join(F.broadcast(candidates.select("item")), "item", "left_semi")
+        .groupBy("item")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    return exact.where(F.col("cnt") >= F.lit(support * total))

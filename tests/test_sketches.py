@@ -61,13 +61,19 @@ def test_heavy_hitters_on_skewed_stream(spark):
     # Made-up token stream: one token holds a third of all occurrences, then a long tail.
     items = ["hot"] * 30000 + [f"w{i % 50}" for i in range(20000)] + [f"t{i}" for i in range(40000)]
     df = spark.createDataFrame([(x,) for x in items], "token string").repartition(8)
-    found = heavy_hitters(df, "token", support=0.01, error=0.002, scratch=new_scratch(spark, "hh-test"))
-    got = {r["item"]: r["cnt"] for r in found.collect()}
     exact = collections.Counter(items)
     n = len(items)
-    assert set(k for k, c in exact.items() if c >= 0.01 * n) <= set(got)
+    heavy = {k: c for k, c in exact.items() if c >= 0.01 * n}
+    estimated = heavy_hitters(
+        df, "token", support=0.01, error=0.002, scratch=new_scratch(spark, "hh"), verify=False
+    )
+    got = {r["item"]: r["cnt"] for r in estimated.collect()}
+    assert set(heavy) <= set(got)
     for k, est in got.items():
         assert exact[k] - 0.002 * n <= est <= exact[k]
+        assert exact[k] >= 0.008 * n
+    verified = heavy_hitters(df, "token", support=0.01, error=0.002, scratch=new_scratch(spark, "hh"))
+    assert {r["item"]: r["cnt"] for r in verified.collect()} == heavy
 
 
 def test_hash_sample_keeps_copies_together(spark):
