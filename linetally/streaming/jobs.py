@@ -12,10 +12,11 @@ folders are keyed by batch id and overwritten on replay. Either way a restart
 neither loses nor double-counts rows.
 
 Re-delivered rows (same place) are removed with streaming
-``dropDuplicates``, whose state holds one entry per place seen. For large
-streams use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), which keeps that state on
-local disk and checkpoints it incrementally.
+``dropDuplicates``. For log rows the state is bounded by a watermark on the
+ingestion time (see ``first_arrivals``); note and report lines carry no time,
+so their state holds one entry per place seen. For large state use the
+RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``),
+which keeps it on local disk and checkpoints it incrementally.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from linetally.sources.file_table import file_lines
 from linetally.streaming.sinks import latest_rows, update_log_writer
 
 DEFAULT_TRIGGER = {"availableNow": True}
+# How far behind the newest ingestion time a first arrival may come.
+DEFAULT_HORIZON = "24 hours"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -70,15 +73,39 @@ def read_table_stream(
 # ---------------------------------------------------------------- running counts
 
 
+def first_arrivals(logs: DataFrame, redelivery_horizon: str | None = DEFAULT_HORIZON) -> DataFrame:
+    """Log rows without re-deliveries: the first arrival of each place.
+
+    A re-delivered row is a whole-row copy, so it carries its original
+    ``ingested_at``. Read in ``ingested_at`` order, a first arrival is never
+    more than ``redelivery_horizon`` behind the newest ``ingested_at`` seen,
+    while a copy that comes later than that falls behind the watermark and is
+    dropped, so the de-duplication state only covers the horizon. With
+    ``redelivery_horizon=None`` every place seen stays in the state.
+    """
+    if redelivery_horizon is None:
+        return logs.dropDuplicates(list(LOG_PLACE))
+    return (
+        logs.withColumn("_arrival", utc_instant("ingested_at"))
+        .withWatermark("_arrival", redelivery_horizon)
+        .dropDuplicates([*LOG_PLACE, "_arrival"])
+        .drop("_arrival")
+    )
+
+
 def stream_uri_hit_count(
-    logs: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+    logs: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    redelivery_horizon: str | None = DEFAULT_HORIZON,
 ) -> StreamingQuery:
     """Keep hits per URI up to date; each batch stores the keys it changed.
 
     Read the running counts with ``uri_hit_totals``.
     """
-    lines = logs.select(*LOG_PLACE, "line").where(F.col("line").isNotNull())
-    first_seen = lines.dropDuplicates(list(LOG_PLACE))
+    lines = logs.select(*LOG_PLACE, "line", "ingested_at").where(F.col("line").isNotNull())
+    first_seen = first_arrivals(lines, redelivery_horizon)
     counts = (
         uri_rows(first_seen.select("line"))
         .groupBy("key")
@@ -163,6 +190,7 @@ def stream_uri_hits_per_minute(
     checkpoint: str,
     max_delay_minutes: int = 60,
     trigger: dict | None = None,
+    redelivery_horizon: str | None = DEFAULT_HORIZON,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Hits per (minute of request time, URI) over well-formed lines.
 
@@ -201,7 +229,7 @@ def stream_uri_hits_per_minute(
         counts, output, f"{checkpoint}/counts", trigger, "uri_hits_per_minute"
     )
     late_query = _start(
-        late.dropDuplicates(list(LOG_PLACE))
+        first_arrivals(late, redelivery_horizon)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", late_output),
@@ -227,14 +255,18 @@ def minute_hits(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_log_ingest(
-    logs: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+    logs: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    redelivery_horizon: str | None = DEFAULT_HORIZON,
 ) -> StreamingQuery:
     """Append each physical log line once (its first arrival) to ``target``.
 
     The file sink commits each batch atomically; readers of ``target`` see
     only committed batches.
     """
-    rows = logs.select(*LOG_PLACE, "line", "ingested_at").dropDuplicates(list(LOG_PLACE))
+    rows = first_arrivals(logs.select(*LOG_PLACE, "line", "ingested_at"), redelivery_horizon)
     return _start(
         rows.writeStream.format("parquet").outputMode("append").option("path", target),
         checkpoint,
