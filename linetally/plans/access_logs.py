@@ -337,6 +337,39 @@ def duplicate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by_key(places, "line", "line").where(F.col("cnt") >= 2)
 
 
+def _busiest(counts: DataFrame, key: str) -> DataFrame:
+    """Per day, the key with the most lines (ties: smallest key bytes) and its lines.
+
+    ``min`` over ``(-cnt, key)`` picks it in one aggregation, so no day is
+    ever sorted as a whole.
+    """
+    best = counts.groupBy("day").agg(
+        F.min(F.struct((-F.col("cnt")).alias("neg"), F.col(key).alias("k"))).alias("_best")
+    )
+    return best.select(
+        "day", F.col("_best.k").alias(f"top_{key}"), (-F.col("_best.neg")).alias(f"top_{key}_hits")
+    )
+
+
+def hot_key_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skew profile per request date of the well-formed lines:
+    ``(day, lines, top_uri, top_uri_hits, top_user_id, top_user_id_hits)``.
+
+    Shows how much of a day the busiest URI and user hold, to size skew
+    before choosing partitions. All steps are partially aggregated counts.
+    """
+    lines = well_formed_lines(log_lines(spark, tables_dir), ("event_time", "uri", "user_id"))
+    daily = lines.select(F.to_date("event_time").alias("day"), "uri", "user_id")
+    by_uri = daily.groupBy("day", "uri").agg(F.count(F.lit(1)).alias("cnt"))
+    by_user = daily.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("cnt"))
+    totals = by_uri.groupBy("day").agg(F.sum("cnt").alias("lines"))
+    return (
+        totals.join(_busiest(by_uri, "uri"), "day")
+        .join(_busiest(by_user, "user_id"), "day")
+        .select("day", "lines", "top_uri", "top_uri_hits", "top_user_id", "top_user_id_hits")
+    )
+
+
 # ---------------------------------------------------------------- gateway health
 
 
@@ -637,3 +670,17 @@ FROM (SELECT uri, CAST(regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18
       WHERE regexp_matches(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$'))
 GROUP BY ALL
 """
+HOT_KEY_SHARE_SQL = f"""
+WITH d AS (SELECT CAST(event_time AS DATE) AS day, uri, user_id FROM ({WELL_FORMED_LOG_LINES_SQL})),
+u AS (SELECT day, uri, count(*) AS cnt FROM d GROUP BY ALL),
+p AS (SELECT day, user_id, count(*) AS cnt FROM d GROUP BY ALL),
+tu AS (SELECT day, uri AS top_uri, cnt AS top_uri_hits,
+              row_number() OVER (PARTITION BY day ORDER BY cnt DESC, encode(uri)) AS r FROM u),
+tp AS (SELECT day, user_id AS top_user_id, cnt AS top_user_id_hits,
+              row_number() OVER (PARTITION BY day ORDER BY cnt DESC, encode(user_id)) AS r FROM p)
+SELECT t.day, t.lines, tu.top_uri, tu.top_uri_hits::BIGINT AS top_uri_hits,
+       tp.top_user_id, tp.top_user_id_hits::BIGINT AS top_user_id_hits
+FROM (SELECT day, count(*)::BIGINT AS lines FROM d GROUP BY day) t
+JOIN tu ON tu.day = t.day AND tu.r = 1
+JOIN tp ON tp.day = t.day AND tp.r = 1
+"""

@@ -37,6 +37,7 @@ JOBS = [
     (A.write_text_lines_round_trip, A.WRITTEN_LINES_SQL),
     (A.gateway_timeouts_per_hour, A.GATEWAY_TIMEOUTS_PER_HOUR_SQL),
     (A.uri_latency_profile, A.URI_LATENCY_PROFILE_SQL),
+    (A.hot_key_share, A.HOT_KEY_SHARE_SQL),
     (N.lines_with_first_field, N.LINES_WITH_FIRST_FIELD_SQL),
     (N.first_fields, N.FIRST_FIELDS_SQL),
     (N.tokenize_lines, N.TOKENIZED_LINES_SQL),
