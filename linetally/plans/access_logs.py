@@ -436,6 +436,43 @@ def uri_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Percentiles of the latency profile and the accuracy of their sketch: a
+# returned value's rank is within 1/accuracy of the asked rank.
+LATENCY_PERCENTILES = (0.5, 0.95, 0.99)
+PERCENTILE_ACCURACY = 10000
+
+
+def uri_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 duration per URI and status, for the same
+    lines as ``uri_latency_profile``: ``(key, status, requests, p50_ms, p95_ms, p99_ms)``.
+
+    ``percentile_approx`` keeps a bounded quantile summary per group, so a
+    URI with a huge share of the lines costs no more memory than any other.
+    """
+    lines = well_formed_lines(log_lines(spark, tables_dir), ("uri",))
+    timed = select_where(
+        lines,
+        F.col("uri").rlike(TIMED_URI_PATTERN),
+        [
+            F.regexp_extract("uri", TIMED_URI_PATTERN, 1).alias("key"),
+            F.regexp_extract("uri", TIMED_URI_PATTERN, 2).alias("status"),
+            F.regexp_extract("uri", TIMED_URI_PATTERN, 3).cast("bigint").alias("ms"),
+        ],
+    )
+    q = timed.groupBy("key", "status").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.percentile_approx("ms", list(LATENCY_PERCENTILES), PERCENTILE_ACCURACY).alias("_q"),
+    )
+    return q.select(
+        "key",
+        "status",
+        "requests",
+        F.col("_q")[0].alias("p50_ms"),
+        F.col("_q")[1].alias("p95_ms"),
+        F.col("_q")[2].alias("p99_ms"),
+    )
+
+
 # ---------------------------------------------------------------- validation
 
 

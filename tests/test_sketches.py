@@ -97,3 +97,27 @@ def test_approx_uri_report_scales_the_sample(spark, tables):
     assert all(c % 100 == 0 for c in got.values())
     total, est = sum(exact.values()), sum(got.values())
     assert 0.8 * total <= est <= 1.2 * total
+
+
+def test_latency_percentiles_are_observed_values_near_their_rank(spark, tables):
+    path, con = tables
+    durations = {}
+    for key, status, ms in con.sql(
+        f"""SELECT regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$', 1),
+                   regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$', 2),
+                   CAST(regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$', 3) AS BIGINT)
+            FROM ({A.WELL_FORMED_LOG_LINES_SQL})
+            WHERE regexp_matches(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$')"""
+    ).fetchall():
+        durations.setdefault((key, status), []).append(ms)
+    rows = A.uri_latency_percentiles(spark, path).collect()
+    assert {(r["key"], r["status"]) for r in rows} == set(durations)
+    for r in rows:
+        values = sorted(durations[(r["key"], r["status"])])
+        assert r["requests"] == len(values)
+        for p, got in zip(A.LATENCY_PERCENTILES, (r["p50_ms"], r["p95_ms"], r["p99_ms"])):
+            assert got in values
+            target = p * len(values)
+            ranks = [i for i, v in enumerate(values, 1) if v == got]
+            slack = len(values) / A.PERCENTILE_ACCURACY + 1
+            assert min(abs(rank - target) for rank in ranks) <= slack
