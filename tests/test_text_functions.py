@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +91,42 @@ def test_no_python_in_the_plan(spark):
     plan = df.select(extract_uri("line"), extract_first_field("line"), F.explode(tokens("line")))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEval" not in text
+
+
+# Characters that the line functions treat specially, plus ordinary ones.
+ALPHABET = [" ", "\t", "\n", "\r", "\f", "\x0b", "\x00", "\x1f", "\u00a0", ":", "/", "a", "B", "\u65e5", "\U0001f600", ","]
+CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
+
+
+def python_uri(line):
+    t = line.strip(CONTROL_AND_SPACE)
+    if t == "":
+        return None
+    i = t.find(":/")
+    return t[i + 2 :] if i >= 0 else t[1:]
+
+
+def python_first_field(line):
+    i = line.find(" ")
+    return line[:i] if i > 0 else None
+
+
+def python_tokens(line):
+    return re.findall(r"[^ \t\n\r\f]+", line)
+
+
+def test_functions_match_python_on_random_lines(spark):
+    rng = random.Random(2024)
+    lines = ["".join(rng.choice(ALPHABET) for _ in range(rng.randrange(0, 12))) for _ in range(3000)]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = df.select(
+        "i",
+        extract_uri("line").alias("uri"),
+        extract_first_field("line").alias("field"),
+        tokens("line").alias("toks"),
+    ).collect()
+    for row in got:
+        line = lines[row["i"]]
+        assert row["uri"] == python_uri(line), repr(line)
+        assert row["field"] == python_first_field(line), repr(line)
+        assert row["toks"] == python_tokens(line), repr(line)
