@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +28,27 @@ def update_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether any batch has been stored under ``path`` yet."""
+    try:
+        spark.read.schema(f"{BATCH_ID} bigint").parquet(path).limit(1).count()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+    return True
+
+
 def latest_rows(
     spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema: str
 ) -> DataFrame:
     """The newest ``values`` per ``keys`` over all stored batches.
 
-    ``schema`` names the stored columns (without the batch id). An empty log
-    gives no rows.
+    ``schema`` names the stored columns (without the batch id). A log that no
+    batch has written to yet gives no rows.
     """
+    if not has_batches(spark, path):
+        return spark.createDataFrame([], schema)
     stored = spark.read.schema(f"{schema}, {BATCH_ID} bigint").parquet(path)
     newest = stored.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v")

@@ -29,6 +29,7 @@ from linetally.operators.parse import uri_rows
 from linetally.plans.access_logs import log_file_date
 from linetally.plans.tables import LOG_PLACE
 from linetally.streaming.jobs import DEFAULT_TRIGGER
+from linetally.streaming.sinks import has_batches
 
 BATCH_ID = "batch_id"
 LOG_DATE = "log_date"
@@ -43,20 +44,10 @@ def _ledger_date():
     return F.when(d != "", d).otherwise(F.lit(UNDATED))
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(f"{BATCH_ID} bigint").parquet(path).limit(1).count()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
-    return True
-
-
 def latest_totals(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
     """The newest committed totals ``(key, cnt)``, optionally older than batch ``before``."""
     path = f"{state}/totals"
-    if not _has_data(spark, path):
+    if not has_batches(spark, path):
         return spark.createDataFrame([], "key string, cnt bigint")
     versions = spark.read.schema(TOTALS_SCHEMA).parquet(path)
     if before is not None:
@@ -77,7 +68,7 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
         LOG_PLACE,
     )
     ledger_path = f"{state}/ledger"
-    if _has_data(spark, ledger_path):
+    if has_batches(spark, ledger_path):
         # One value per log-file date in the batch: a handful of strings.
         dates = [r[0] for r in lines.select(LOG_DATE).distinct().collect()]
         applied = (

@@ -205,3 +205,8 @@ def test_landed_file_ingest_reads_each_file_once(spark, folder):
         ("dt=1/b.log.gz", "b\ufffd"),
     ]
     assert got.where(F.col("path").contains("_temporary")).count() == 0
+
+
+def test_readers_of_an_empty_stream_give_no_rows(spark, folder):
+    assert jobs.uri_hit_totals(spark, f"{folder}/never-written").count() == 0
+    assert upsert.latest_totals(spark, f"{folder}/no-state").count() == 0
