@@ -93,3 +93,44 @@ def test_uri_hits_from_landed_files(spark, landed):
     assert {r["key"]: r["cnt"] for r in got} == dict(want)
     keys = [r["key"].encode("utf-8") for r in got]
     assert keys == sorted(keys)
+
+
+def test_decoding_of_built_file_rows(spark):
+    import datetime
+
+    from linetally.sources.file_table import file_line_stats, file_lines, listed_files
+
+    t = datetime.datetime(2026, 3, 2, 1, 0, 0)
+    # Made-up files: gzip with a BOM and CRLF, an empty gzip, lone terminators,
+    # truncated UTF-8 sequences, and hidden names at several depths.
+    files = [
+        ("in/a.log.gz", gzip.compress(b"\xef\xbb\xbfx\r\ny\r\n")),
+        ("in/empty.gz", gzip.compress(b"")),
+        ("in/n.log", b"\n"),
+        ("in/crlf.log", b"\r\n\r\n"),
+        ("in/cr.log", b"a\rb"),
+        ("in/bad.log", b"\xe2\x82 \xf0\x9f\x98 ok\xff\n"),
+        ("in/.hidden/x.log", b"no\n"),
+        ("_tmp/x.log", b"no\n"),
+        ("in/sub/_part.log", b"no\n"),
+        ("in/zero.log", b""),
+    ]
+    df = spark.createDataFrame(
+        [(p, t, bytearray(c)) for p, c in files], "path string, modified_at timestamp_ntz, content binary"
+    )
+    want = {}
+    for path, content in files:
+        if HIDDEN.search(path):
+            continue
+        data = gzip.decompress(content) if path.endswith(".gz") else content
+        text = data.decode("utf-8", "replace").removeprefix("\ufeff")
+        want[path] = re.split(r"\r\n|\r|\n", re.sub(r"(\r\n|\r|\n)\Z", "", text)) if text else []
+    got = collections.defaultdict(list)
+    for r in file_lines(df, line_no="line_no").orderBy("path", "line_no").collect():
+        got[r["path"]].append(r["line"])
+    assert dict(got) == {p: lines for p, lines in want.items() if lines}
+    assert want["in/n.log"] == [""] and want["in/crlf.log"] == ["", ""]
+    stats = {r["path"]: (r["n_lines"], r["n_chars"]) for r in file_line_stats(df).collect()}
+    assert stats == {p: (len(v), sum(map(len, v))) for p, v in want.items()}
+    listed = {r["path"] for r in listed_files(df).collect()}
+    assert listed == {p for p, c in files if not HIDDEN.search(p) and c}
