@@ -384,7 +384,7 @@ TIMED_URI_PATTERN = r"^(.*) ([0-9]{3}) ([0-9]{1,18})ms\z"
 
 def gateway_timeouts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upstream timeouts reported by the gateway, per hour of their own time:
-    ``(hour, timeouts, min_ms, max_ms, avg_ms)``.
+    ``(hour, timeouts, min_ms, max_ms, avg_ms)``, the mean rounded to 3 decimals.
 
     The error lines carry no URI, so the URI reports leave them out; this
     profile watches upstream health beside the traffic.
@@ -410,14 +410,14 @@ def gateway_timeouts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("timeouts"),
         F.min("ms").alias("min_ms"),
         F.max("ms").alias("max_ms"),
-        F.avg("ms").alias("avg_ms"),
+        F.round(F.avg("ms"), 3).alias("avg_ms"),
     )
 
 
 def uri_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Response status and duration per URI, for well-formed lines whose URI
     ends in ``' <status> <n>ms'``: ``(key, status, requests, min_ms, max_ms, avg_ms)``,
-    with the suffix split off the URI key."""
+    with the suffix split off the URI key and the mean rounded to 3 decimals."""
     lines = well_formed_lines(log_lines(spark, tables_dir), ("uri",))
     timed = select_where(
         lines,
@@ -432,7 +432,7 @@ def uri_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.min("ms").alias("min_ms"),
         F.max("ms").alias("max_ms"),
-        F.avg("ms").alias("avg_ms"),
+        F.round(F.avg("ms"), 3).alias("avg_ms"),
     )
 
 
@@ -690,7 +690,7 @@ TIMEOUT_LINE_SQL_PATTERN = (
 GATEWAY_TIMEOUTS_PER_HOUR_SQL = f"""
 SELECT date_trunc('hour', strptime(substr(t, 9, 23), '%Y-%m-%d %H:%M:%S,%g')) AS hour,
        count(*)::BIGINT AS timeouts,
-       min(ms)::BIGINT AS min_ms, max(ms)::BIGINT AS max_ms, avg(ms)::DOUBLE AS avg_ms
+       min(ms)::BIGINT AS min_ms, max(ms)::BIGINT AS max_ms, round(avg(ms), 3)::DOUBLE AS avg_ms
 FROM (SELECT *, CAST(regexp_extract(t, {TIMEOUT_LINE_SQL_PATTERN}, 1) AS BIGINT) AS ms
       FROM (SELECT {TRIMMED_SQL} AS t FROM ({PHYSICAL_LOG_LINES_SQL}) WHERE line IS NOT NULL)
       WHERE regexp_matches(t, {TIMEOUT_LINE_SQL_PATTERN})
@@ -701,7 +701,7 @@ URI_LATENCY_PROFILE_SQL = f"""
 SELECT regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$', 1) AS key,
        regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$', 2) AS status,
        count(*)::BIGINT AS requests,
-       min(ms)::BIGINT AS min_ms, max(ms)::BIGINT AS max_ms, avg(ms)::DOUBLE AS avg_ms
+       min(ms)::BIGINT AS min_ms, max(ms)::BIGINT AS max_ms, round(avg(ms), 3)::DOUBLE AS avg_ms
 FROM (SELECT uri, CAST(regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$', 3) AS BIGINT) AS ms
       FROM ({WELL_FORMED_LOG_LINES_SQL})
       WHERE regexp_matches(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$'))
