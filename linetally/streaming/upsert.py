@@ -8,7 +8,10 @@ Each micro-batch of log rows is applied in three steps:
    batch (the ledger is partitioned by that date, so the read is pruned);
 2. the ledger gains those places under ``ledger/batch_id=<n>/log_date=<d>``;
 3. the hits of those lines are merged by key into the previous totals and
-   written as version ``totals/batch_id=<n>``.
+   written as version ``totals/batch_id=<n>``;
+4. a one-row commit record ``commits/batch_id=<n>`` is written last.
+
+Readers take the newest committed version and read only that one.
 
 Every write of batch ``n`` overwrites folders named for ``n`` only, so when
 Spark replays a batch after a failure it redoes the same writes and replaces
@@ -34,7 +37,6 @@ from linetally.streaming.sinks import has_batches
 BATCH_ID = "batch_id"
 LOG_DATE = "log_date"
 UNDATED = "undated"
-TOTALS_SCHEMA = f"key string, cnt bigint, {BATCH_ID} bigint"
 LEDGER_SCHEMA = f"log_file string, byte_offset bigint, {BATCH_ID} bigint, {LOG_DATE} string"
 
 
@@ -44,18 +46,26 @@ def _ledger_date():
     return F.when(d != "", d).otherwise(F.lit(UNDATED))
 
 
-def latest_totals(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
-    """The newest committed totals ``(key, cnt)``, optionally older than batch ``before``."""
-    path = f"{state}/totals"
+def _last_commit(spark: SparkSession, state: str, before: int | None) -> int | None:
+    """The newest batch id with a commit record, optionally older than ``before``."""
+    path = f"{state}/commits"
     if not has_batches(spark, path):
-        return spark.createDataFrame([], "key string, cnt bigint")
-    versions = spark.read.schema(TOTALS_SCHEMA).parquet(path)
+        return None
+    commits = spark.read.schema(f"committed boolean, {BATCH_ID} bigint").parquet(path)
     if before is not None:
-        versions = versions.where(F.col(BATCH_ID) < before)
-    newest = versions.agg(F.max(BATCH_ID)).first()[0]
+        commits = commits.where(F.col(BATCH_ID) < before)
+    return commits.agg(F.max(BATCH_ID)).first()[0]
+
+
+def latest_totals(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
+    """The totals ``(key, cnt)`` of the newest committed batch, optionally older
+    than batch ``before``. Only that one version is read."""
+    newest = _last_commit(spark, state, before)
     if newest is None:
         return spark.createDataFrame([], "key string, cnt bigint")
-    return spark.read.parquet(f"{path}/{BATCH_ID}={newest}").select("key", "cnt")
+    return spark.read.schema("key string, cnt bigint").parquet(
+        f"{state}/totals/{BATCH_ID}={newest}"
+    )
 
 
 def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
@@ -90,6 +100,10 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
         )
         totals = merge_counts(latest_totals(spark, state, before=batch_id), hits)
         totals.write.mode("overwrite").parquet(f"{state}/totals/{BATCH_ID}={batch_id}")
+        # The commit record comes last: readers only trust committed versions.
+        spark.createDataFrame([(True,)], "committed boolean").write.mode(
+            "overwrite"
+        ).parquet(f"{state}/commits/{BATCH_ID}={batch_id}")
     finally:
         fresh.unpersist()
 
