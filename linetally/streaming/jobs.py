@@ -32,7 +32,7 @@ from linetally.operators.parse import uri_rows, well_formed_fields
 from linetally.plans.access_logs import WELL_FORMED_LOG_LINES_SQL
 from linetally.plans.tables import LOG_PLACE, NOTE_PLACE, REPORT_PLACE
 from linetally.sources.file_table import file_lines
-from linetally.streaming.sinks import latest_rows, update_log_writer
+from linetally.streaming.sinks import UpdateLog
 
 DEFAULT_TRIGGER = {"availableNow": True}
 # How far behind the newest ingestion time a first arrival may come.
@@ -49,11 +49,23 @@ def _start(stream, checkpoint: str, trigger: dict | None, name: str) -> Streamin
     )
 
 
+def counts_log(output: str) -> UpdateLog:
+    """The update log of a running ``(key, cnt)`` table."""
+    return UpdateLog(output, ["key"], ["cnt"], "key string, cnt bigint")
+
+
+def minute_log(output: str) -> UpdateLog:
+    """The update log of running ``(window_start, key, cnt)`` window counts."""
+    return UpdateLog(
+        output, ["window_start", "key"], ["cnt"], "window_start timestamp_ntz, key string, cnt bigint"
+    )
+
+
 def _start_update_log(
-    counts: DataFrame, output: str, checkpoint: str, trigger: dict | None, name: str
+    counts: DataFrame, log: UpdateLog, checkpoint: str, trigger: dict | None, name: str
 ) -> StreamingQuery:
     return _start(
-        counts.writeStream.outputMode("update").foreachBatch(update_log_writer(output)),
+        counts.writeStream.outputMode("update").foreachBatch(log.write_batch),
         checkpoint,
         trigger,
         name,
@@ -111,12 +123,12 @@ def stream_uri_hit_count(
         .groupBy("key")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    return _start_update_log(counts, output, checkpoint, trigger, "uri_hit_count")
+    return _start_update_log(counts, counts_log(output), checkpoint, trigger, "uri_hit_count")
 
 
 def uri_hit_totals(spark: SparkSession, output: str) -> DataFrame:
     """The running URI counts as of the last completed batch: ``(key, cnt)``."""
-    return latest_rows(spark, output, ["key"], ["cnt"], "key string, cnt bigint")
+    return counts_log(output).read(spark)
 
 
 def stream_word_count(
@@ -130,12 +142,12 @@ def stream_word_count(
         .groupBy(F.col("token").alias("key"))
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    return _start_update_log(counts, output, checkpoint, trigger, "word_count")
+    return _start_update_log(counts, counts_log(output), checkpoint, trigger, "word_count")
 
 
 def word_totals(spark: SparkSession, output: str) -> DataFrame:
     """The running token counts as of the last completed batch: ``(key, cnt)``."""
-    return latest_rows(spark, output, ["key"], ["cnt"], "key string, cnt bigint")
+    return counts_log(output).read(spark)
 
 
 def stream_report_merge(
@@ -159,7 +171,7 @@ def stream_report_merge(
         .agg(F.sum("p.cnt").alias("cnt"))
     )
     totals_query = _start_update_log(
-        totals, output, f"{checkpoint}/totals", trigger, "report_merge"
+        totals, counts_log(output), f"{checkpoint}/totals", trigger, "report_merge"
     )
     rejected = (
         parsed.where(~F.col("p.valid"))
@@ -177,7 +189,7 @@ def stream_report_merge(
 
 def report_totals(spark: SparkSession, output: str) -> DataFrame:
     """The running report totals as of the last completed batch: ``(key, cnt)``."""
-    return latest_rows(spark, output, ["key"], ["cnt"], "key string, cnt bigint")
+    return counts_log(output).read(spark)
 
 
 # ---------------------------------------------------------------- event-time windows
@@ -226,7 +238,7 @@ def stream_uri_hits_per_minute(
         .select("window_start", "key", "cnt")
     )
     counts_query = _start_update_log(
-        counts, output, f"{checkpoint}/counts", trigger, "uri_hits_per_minute"
+        counts, minute_log(output), f"{checkpoint}/counts", trigger, "uri_hits_per_minute"
     )
     late_query = _start(
         first_arrivals(late, redelivery_horizon)
@@ -242,13 +254,7 @@ def stream_uri_hits_per_minute(
 
 def minute_hits(spark: SparkSession, output: str) -> DataFrame:
     """``(window_start, key, cnt)`` as of the last completed batch."""
-    return latest_rows(
-        spark,
-        output,
-        ["window_start", "key"],
-        ["cnt"],
-        "window_start timestamp_ntz, key string, cnt bigint",
-    )
+    return minute_log(output).read(spark)
 
 
 # ---------------------------------------------------------------- exactly-once ingestion

@@ -1,31 +1,29 @@
 """Idempotent sinks for streaming results and readers for what they hold.
 
 Running counts leave a stream in ``update`` mode: each micro-batch carries the
-keys whose counts changed, with their new values. ``update_log_writer`` stores
-each batch under ``<path>/batch_id=<n>``, overwriting that folder, so a batch
-that Spark replays after a failure (same id, same rows) replaces its own
-earlier attempt instead of adding to it. ``latest_rows`` reads the newest row
-per key, which is the running table as of the last completed batch.
+keys whose values changed. ``UpdateLog`` stores each batch under
+``<path>/updates/batch_id=<n>``, overwriting that folder, so a batch that
+Spark replays after a failure (same id, same rows) replaces its own earlier
+attempt instead of adding to it. Every ``snapshot_every`` batches it also
+stores the whole table as of that batch under ``<path>/snapshots/batch_id=<n>``
+and then a one-row marker under ``<path>/snapshot_marks/batch_id=<n>``.
+
+``UpdateLog.read`` returns the newest row per key: the newest marked snapshot
+plus the updates after it, so reading costs at most ``snapshot_every`` batches
+of updates however long the stream has run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_ID = "batch_id"
-
-
-def update_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that stores each batch under its batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
-
-    return write
+DEFAULT_SNAPSHOT_EVERY = 20
 
 
 def has_batches(spark: SparkSession, path: str) -> bool:
@@ -39,18 +37,66 @@ def has_batches(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def latest_rows(
-    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema: str
-) -> DataFrame:
-    """The newest ``values`` per ``keys`` over all stored batches.
+@dataclass(frozen=True)
+class UpdateLog:
+    """A keyed table kept as per-batch updates plus periodic snapshots.
 
-    ``schema`` names the stored columns (without the batch id). A log that no
-    batch has written to yet gives no rows.
+    ``schema`` names the stored columns: the ``keys`` and the ``values``.
     """
-    if not has_batches(spark, path):
-        return spark.createDataFrame([], schema)
-    stored = spark.read.schema(f"{schema}, {BATCH_ID} bigint").parquet(path)
-    newest = stored.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v")
-    )
-    return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+    path: str
+    keys: Sequence[str]
+    values: Sequence[str]
+    schema: str
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY
+
+    def _newest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        marks = f"{self.path}/snapshot_marks"
+        if not has_batches(spark, marks):
+            return None
+        ids = spark.read.schema(f"marked boolean, {BATCH_ID} bigint").parquet(marks)
+        if upto is not None:
+            ids = ids.where(F.col(BATCH_ID) <= upto)
+        return ids.agg(F.max(BATCH_ID)).first()[0]
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The newest ``values`` per key, as of batch ``upto`` (default: all)."""
+        return self._compose(spark, upto, self._newest_snapshot(spark, upto))
+
+    def _compose(self, spark: SparkSession, upto: int | None, snapshot: int | None) -> DataFrame:
+        parts = []
+        if snapshot is not None:
+            parts.append(
+                spark.read.schema(self.schema)
+                .parquet(f"{self.path}/snapshots/{BATCH_ID}={snapshot}")
+                .withColumn(BATCH_ID, F.lit(snapshot).cast("bigint"))
+            )
+        updates_path = f"{self.path}/updates"
+        if has_batches(spark, updates_path):
+            updates = spark.read.schema(f"{self.schema}, {BATCH_ID} bigint").parquet(updates_path)
+            if snapshot is not None:
+                updates = updates.where(F.col(BATCH_ID) > snapshot)
+            if upto is not None:
+                updates = updates.where(F.col(BATCH_ID) <= upto)
+            parts.append(updates)
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        newest = stored.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*self.values), F.col(BATCH_ID)).alias("_v")
+        )
+        return newest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """A ``foreachBatch`` function: store the batch, and a snapshot when due."""
+        batch.write.mode("overwrite").parquet(f"{self.path}/updates/{BATCH_ID}={batch_id}")
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            spark = batch.sparkSession
+            # Built from older snapshots only, so a replay never reads what it replaces.
+            earlier = self._newest_snapshot(spark, batch_id - 1)
+            self._compose(spark, batch_id, earlier).write.mode("overwrite").parquet(
+                f"{self.path}/snapshots/{BATCH_ID}={batch_id}"
+            )
+            spark.createDataFrame([(True,)], "marked boolean").write.mode("overwrite").parquet(
+                f"{self.path}/snapshot_marks/{BATCH_ID}={batch_id}"
+            )

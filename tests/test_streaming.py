@@ -210,3 +210,27 @@ def test_landed_file_ingest_reads_each_file_once(spark, folder):
 def test_readers_of_an_empty_stream_give_no_rows(spark, folder):
     assert jobs.uri_hit_totals(spark, f"{folder}/never-written").count() == 0
     assert upsert.latest_totals(spark, f"{folder}/no-state").count() == 0
+
+
+def test_update_log_snapshots_and_replays(spark, folder):
+    from linetally.streaming.sinks import UpdateLog
+
+    log = UpdateLog(f"{folder}/log", ["key"], ["cnt"], "key string, cnt bigint", snapshot_every=2)
+    # Made-up running counts: each batch carries the keys it changed.
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 5)],
+        [("b", 7), ("a", 3)],
+        [("d", 1)],
+    ]
+    expected = {}
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "key string, cnt bigint")
+        log.write_batch(df, batch_id)
+        if batch_id == 3:
+            log.write_batch(df, batch_id)  # a replayed batch that is due a snapshot
+        expected.update(dict(rows))
+        assert dict(map(tuple, log.read(spark).collect())) == expected
+    assert dict(map(tuple, log.read(spark, upto=1).collect())) == {"a": 2, "b": 1}
+    assert os.path.isdir(f"{folder}/log/snapshots/batch_id=3")
