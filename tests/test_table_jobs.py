@@ -132,3 +132,31 @@ def test_time_jobs_ignore_the_session_time_zone(spark, data_root, job, sql):
         assert_same_rows(job(spark, path), duck_for(path), sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_distinct_token_report_refuses_existing_output(spark, data_root, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    path = os.path.join(data_root, "sf0.001")
+    out = tmp_path / "report"
+    out.mkdir()
+    (out / "part-00000").write_bytes(b"old\t1\n")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        N.distinct_token_report(spark, path, output=str(out))
+    assert sorted(p.name for p in out.iterdir()) == ["part-00000"]
+    assert (out / "part-00000").read_bytes() == b"old\t1\n"
+
+
+def test_report_output_may_not_overlap_its_input(spark, data_root, tmp_path):
+    import shutil
+
+    from linetally.sources.guard import OverlappingOutputError
+
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    shutil.copy(os.path.join(data_root, "sf0.001", "api_log_lines.parquet"), tables)
+    with pytest.raises(OverlappingOutputError):
+        A.uri_hit_report(spark, str(tables), output=str(tables / "api_log_lines.parquet"))
+    with pytest.raises(OverlappingOutputError):
+        A.uri_hit_report(spark, str(tables), output=str(tmp_path))
+    assert sorted(p.name for p in tables.iterdir()) == ["api_log_lines.parquet"]
