@@ -67,6 +67,10 @@ def parse_access_line(line: ColumnOrName) -> Column:
     ``well_formed`` is false for null lines, for lines of another shape and
     for lines whose time is not a valid calendar time; the other fields are
     null unless the line is well-formed.
+
+    As one nested expression this evaluates the trim and the format check in
+    several branches; jobs over many lines use the staged transforms in
+    ``linetally.operators.parse``, which compute each piece once per row.
     """
     t = trim_line(_col(line))
     shaped = t.rlike(ACCESS_LINE_PATTERN)
