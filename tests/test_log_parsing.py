@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import random
+import re
 
 from linetally.functions import parse_access_line, parse_report_line, user_id_kind
 
@@ -83,3 +85,75 @@ def test_report_lines(spark):
     got = df.select("i", parse_report_line("line").alias("p")).orderBy("i").collect()
     for row, (_, valid, key, cnt) in zip(got, cases):
         assert (row["p"]["valid"], row["p"]["key"], row["p"]["cnt"]) == (valid, key, cnt)
+
+
+def python_access_fields(line):
+    """(well_formed, event_time, user_id, uri) by plain Python."""
+    if line is None:
+        return (False, None, None, None)
+    t = line.strip("".join(chr(c) for c in range(0x21)))
+    m = re.match(
+        r"\[DEFINED\]\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}),(\d{3})\]"
+        r"\[API_ACCESS:\]UserID:((?:-?[0-9]+)?),API_Access:/(.*)\Z",
+        t,
+        re.S | re.A,
+    )
+    if not m:
+        return (False, None, None, None)
+    try:
+        ts = datetime.datetime.strptime(m.group(1), "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return (False, None, None, None)
+    ts = ts.replace(microsecond=int(m.group(2)) * 1000)
+    return (True, ts, m.group(3), m.group(4))
+
+
+def test_access_parsing_matches_python_on_random_lines(spark):
+    rng = random.Random(7)
+    # Made-up line parts: valid and damaged dates, times, tags, ids and URIs.
+    dates = ["2026-03-02", "2026-02-29", "2024-02-29", "2026-13-01", "2026-04-31", "2026-3-02"]
+    times = ["00:00:00,000", "23:59:59,999", "24:00:00,000", "12:60:00,000", "12:00:60,000", "1:00:00,000"]
+    heads = ["[DEFINED]", "[defined]", "[ERROR]", "\t[DEFINED]", "\x00[DEFINED]"]
+    tags = ["[API_ACCESS:]", "[API_ACCESS]", "[GATEWAY:]"]
+    ids = ["", "7300000000000001", "-1", "-", "12a", "0042"]
+    uris = ["app/a", "", "app/x 200 12ms", "app/\u65e5\u00a0", "a:/b", "x\r"]
+    tails = ["", "  ", "\x1f", "\r"]
+    lines = [None]
+    for _ in range(1500):
+        lines.append(
+            f"{rng.choice(heads)}[{rng.choice(dates)} {rng.choice(times)}]{rng.choice(tags)}"
+            f"UserID:{rng.choice(ids)},API_Access:{rng.choice(['/', '', chr(92)])}"
+            f"{rng.choice(uris)}{rng.choice(tails)}"
+        )
+    rows = _parse(spark, lines)
+    for row in rows:
+        p = row["p"]
+        assert (p["well_formed"], p["event_time"], p["user_id"], p["uri"]) == python_access_fields(
+            lines[row["i"]]
+        ), repr(lines[row["i"]])
+
+
+def test_report_parsing_matches_python_on_random_lines(spark):
+    rng = random.Random(9)
+    # Made-up report lines with damaged counts and keys.
+    keys = ["app/a", "", "a\tb", " padded ", "APP/A", '"q"']
+    counts = ["12", "0", "-3", "+3", " 3", "3\r", "3a", "", "9223372036854775807",
+              "9223372036854775808", "00000000000000000001", "0000000000000000001"]
+    seps = ["\t", " ", "\t\t"]
+    lines = [None] + [f"{rng.choice(keys)}{rng.choice(seps)}{rng.choice(counts)}" for _ in range(1500)]
+
+    def python_report(line):
+        if line is None or "\t" not in line:
+            return (False, None, None)
+        key, _, value = line.rpartition("\t")
+        if not (1 <= len(value) <= 19 and all("0" <= ch <= "9" for ch in value)):
+            return (False, None, None)
+        if int(value) > 9223372036854775807:
+            return (False, None, None)
+        return (True, key, int(value))
+
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = df.select("i", parse_report_line("line").alias("p")).collect()
+    for row in got:
+        p = row["p"]
+        assert (p["valid"], p["key"], p["cnt"]) == python_report(lines[row["i"]]), repr(lines[row["i"]])
