@@ -7,6 +7,7 @@ import random
 import re
 
 from linetally.functions import parse_access_line, parse_report_line, user_id_kind
+from linetally.operators.parse import well_formed_fields, with_access_fields
 
 GOOD = "[DEFINED][2026-03-08 02:30:15,123][API_ACCESS:]UserID:{u},API_Access:/{uri}"
 
@@ -108,8 +109,8 @@ def python_access_fields(line):
     return (True, ts, m.group(3), m.group(4))
 
 
-def test_access_parsing_matches_python_on_random_lines(spark):
-    rng = random.Random(7)
+def random_access_lines(seed: int, n: int) -> list:
+    rng = random.Random(seed)
     # Made-up line parts: valid and damaged dates, times, tags, ids and URIs.
     dates = ["2026-03-02", "2026-02-29", "2024-02-29", "2026-13-01", "2026-04-31", "2026-3-02"]
     times = ["00:00:00,000", "23:59:59,999", "24:00:00,000", "12:60:00,000", "12:00:60,000", "1:00:00,000"]
@@ -119,20 +120,38 @@ def test_access_parsing_matches_python_on_random_lines(spark):
     uris = ["app/a", "", "app/x 200 12ms", "app/\u65e5\u00a0", "a:/b", "x\r"]
     tails = ["", "  ", "\x1f", "\r"]
     lines = [None]
-    for _ in range(1500):
+    for _ in range(n):
         lines.append(
             f"{rng.choice(heads)}[{rng.choice(dates)} {rng.choice(times)}]{rng.choice(tags)}"
             f"UserID:{rng.choice(ids)},API_Access:{rng.choice(['/', '', chr(92)])}"
             f"{rng.choice(uris)}{rng.choice(tails)}"
         )
-    rows = _parse(spark, lines)
-    for row in rows:
+    return lines
+
+
+def test_access_parsing_matches_python_on_random_lines(spark):
+    lines = random_access_lines(7, 1500)
+    for row in _parse(spark, lines):
         p = row["p"]
         assert (p["well_formed"], p["event_time"], p["user_id"], p["uri"]) == python_access_fields(
             lines[row["i"]]
         ), repr(lines[row["i"]])
 
 
+def test_staged_parsing_matches_python_on_random_lines(spark):
+    lines = random_access_lines(8, 1500)
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    for row in with_access_fields(df).collect():
+        got = (row["well_formed"], row["event_time"], row["user_id"], row["uri"])
+        assert got == python_access_fields(lines[row["i"]]), repr(lines[row["i"]])
+    kept = {r["i"]: r for r in well_formed_fields(df, keep=("i",)).collect()}
+    for i, line in enumerate(lines):
+        ok, ts, user, uri = python_access_fields(line)
+        assert (i in kept) == ok
+        if ok:
+            assert (kept[i]["event_time"], kept[i]["user_id"], kept[i]["uri"]) == (ts, user, uri)
+
+
 def test_report_parsing_matches_python_on_random_lines(spark):
     rng = random.Random(9)
     # Made-up report lines with damaged counts and keys.
