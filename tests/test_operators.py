@@ -97,3 +97,21 @@ def test_distinct_keys_and_token_counts(spark):
     assert dict(map(tuple, count_by_key(toks, "token").collect()))["a"] == 3
     with_pos = tokenize(df, "line", position="pos").where(F.col("token") == "A,").first()
     assert with_pos["pos"] == 3
+
+
+def test_token_keys_agree_and_partitioning_changes_nothing(spark, data_root):
+    import os
+
+    from linetally.plans import access_logs, line_jobs
+    from linetally.plans.tables import log_lines, note_lines
+
+    tables = os.path.join(data_root, "sf0.01")
+    notes = note_lines(spark, tables).select("line")
+    words = {r["key"] for r in line_jobs.word_count(notes).collect()}
+    distinct = {r["key"] for r in line_jobs.distinct_tokens(notes).collect()}
+    assert words == distinct
+    logs = log_lines(spark, tables)
+    baseline = sorted(map(tuple, access_logs.uri_hit_counts(logs).collect()))
+    for n in (1, 13):
+        again = sorted(map(tuple, access_logs.uri_hit_counts(logs.repartition(n)).collect()))
+        assert again == baseline
