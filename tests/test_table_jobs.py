@@ -160,3 +160,23 @@ def test_report_output_may_not_overlap_its_input(spark, data_root, tmp_path):
     with pytest.raises(OverlappingOutputError):
         A.uri_hit_report(spark, str(tables), output=str(tmp_path))
     assert sorted(p.name for p in tables.iterdir()) == ["api_log_lines.parquet"]
+
+
+def test_per_day_report_replaces_only_present_days(spark, data_root, tmp_path):
+    path = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "per-day")
+    # An earlier run left a day that the current input does not hold.
+    spark.createDataFrame(
+        [("2026-01-01", "old/uri", 5)], "day string, key string, cnt bigint"
+    ).selectExpr("CAST(day AS DATE) AS day", "key", "cnt").write.partitionBy("day").parquet(out)
+    first = sorted(map(tuple, A.uri_hits_per_day(spark, path, output=out).collect()))
+    again = sorted(map(tuple, A.uri_hits_per_day(spark, path, output=out).collect()))
+    assert first == again
+    old = [r for r in first if r[1] == "old/uri"]
+    assert len(old) == 1 and old[0][2] == 5
+    fresh = [r for r in first if r[1] != "old/uri"]
+    assert_same_rows(
+        spark.createDataFrame(fresh, "day date, key string, cnt bigint"),
+        duck_for(path),
+        A.URI_HITS_PER_DAY_SQL,
+    )
