@@ -35,6 +35,7 @@ def is_visible_path(path: ColumnOrName) -> Column:
 
 
 def is_gzip_path(path: ColumnOrName) -> Column:
+    """True for paths ending in '.gz', whose content is gzip-compressed."""
     return _col(path).endswith(GZIP_SUFFIX)
 
 

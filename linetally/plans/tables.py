@@ -27,24 +27,30 @@ REPORT_PLACE = ("report_file", "line_no")
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where the table ``name`` is stored under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The stored table ``name``; jobs select only the columns they need from it."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of access-log lines."""
     return read_table(spark, tables_dir, LOG_LINES)
 
 
 def note_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of free-text note lines."""
     return read_table(spark, tables_dir, NOTE_LINES)
 
 
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of lines of earlier count reports."""
     return read_table(spark, tables_dir, REPORT_LINES)
 
 
 def landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of raw files of the landing folder."""
     return read_table(spark, tables_dir, LANDED_FILES)
