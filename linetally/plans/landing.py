@@ -8,6 +8,8 @@ inside that row with no shuffle; only the final URI counts aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from linetally.plans.reporting import publish_report
 from linetally.plans.tables import landed_files
 from linetally.plans.workspace import new_scratch
 from linetally.sources.file_table import decoded_files, file_line_stats, file_lines, listed_files
+from linetally.sources.guard import check_output_path
+from linetally.sources import text_files
 from linetally.sources.text_files import land_lines, read_landed_lines
 
 
@@ -61,6 +65,23 @@ def ingest_logs(spark: SparkSession, tables_dir: str, dest: str | None = None) -
     return read_landed_lines(spark, target)
 
 
+def ingest_log_files(spark: SparkSession, paths: str | Sequence[str], dest: str) -> DataFrame:
+    """Land raw log files from ``paths`` into ``dest``, one folder per file name.
+
+    The files are read in parallel by Spark's text source (large uncompressed
+    files split across tasks; gzip decoded; hidden files skipped), each line
+    tagged with its file's name. Re-landing a file replaces its earlier copy.
+    ``dest`` may not overlap an input. Returns the store as ``(source_file, line)``.
+    """
+    inputs = [paths] if isinstance(paths, str) else list(paths)
+    check_output_path(dest, inputs)
+    lines = text_files.scan_text_lines(spark, inputs).select(
+        source_file_name().alias("source_file"), "line"
+    )
+    land_lines(lines, dest)
+    return read_landed_lines(spark, dest)
+
+
 def uri_hits_from_landed_files(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:

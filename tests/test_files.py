@@ -180,3 +180,17 @@ def test_land_lines_replaces_relanded_files(spark, folder):
     text_files.land_lines(again, dest)
     got = sorted(map(tuple, text_files.read_landed_lines(spark, dest).collect()))
     assert got == [("a.log", "3"), ("b.log", "2")]
+
+
+def test_ingest_log_files_lands_each_line_once(spark, folder):
+    from linetally.plans.landing import ingest_log_files
+
+    _write(f"{folder}/in/a.log", b"x\r\ny\n")
+    _write(f"{folder}/in/b.log.gz", gzip.compress(b"z\nz\n"))
+    _write(f"{folder}/in/_SUCCESS", b"")
+    dest = f"{folder}/landed"
+    ingest_log_files(spark, f"{folder}/in", dest)
+    got = sorted(map(tuple, ingest_log_files(spark, f"{folder}/in", dest).collect()))
+    assert got == [("a.log", "x"), ("a.log", "y"), ("b.log.gz", "z"), ("b.log.gz", "z")]
+    with pytest.raises(OverlappingOutputError):
+        ingest_log_files(spark, f"{folder}/in", f"{folder}/in/landed")
