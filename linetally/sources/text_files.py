@@ -108,7 +108,10 @@ def write_kv_text(
 def read_kv_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Read ``key<TAB>count`` report files back into ``(key, cnt)``.
 
-    Each line is split at its last TAB, so keys holding tabs survive.
+    Each line is split at its last TAB, so keys holding tabs survive. This is
+    the reader for reports this library wrote: a count that is not a number
+    fails the job. For reports of unknown quality, parse lines with
+    ``linetally.functions.parse_report_line``, which sets bad lines aside.
     """
     raw = spark.read.text(_as_list(path)).select(F.col("value").alias("line"))
     value = F.substring_index("line", KV_SEPARATOR, -1)
