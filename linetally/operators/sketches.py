@@ -42,8 +42,11 @@ def hash_sample(df: DataFrame, fraction: float, keys: Sequence[str], seed: int =
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
+    threshold = int(fraction * (1 << 63))
+    if threshold >= (1 << 63) - 1:
+        return df
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-    return df.where(h < F.lit(int(fraction * (1 << 63))))
+    return df.where(h < F.lit(threshold))
 
 
 def _misra_gries(k: int, column: str):

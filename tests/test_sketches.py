@@ -121,3 +121,11 @@ def test_latency_percentiles_are_observed_values_near_their_rank(spark, tables):
             ranks = [i for i, v in enumerate(values, 1) if v == got]
             slack = len(values) / A.PERCENTILE_ACCURACY + 1
             assert min(abs(rank - target) for rank in ranks) <= slack
+
+
+def test_hash_sample_fraction_bounds(spark):
+    df = spark.range(2000).selectExpr("CAST(id AS STRING) AS f", "id AS o")
+    assert hash_sample(df, 1.0, ["f", "o"]).count() == 2000
+    assert 0 < hash_sample(df, 1e-3, ["f", "o"]).count() < 20
+    with pytest.raises(ValueError):
+        hash_sample(df, 0.0, ["f", "o"])
