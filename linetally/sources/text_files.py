@@ -74,9 +74,17 @@ def write_text_lines(
     df.select(_col(line).alias("value")).write.mode(mode).text(path)
 
 
+def require_keys(counts: DataFrame, key: str = "key") -> DataFrame:
+    """Fail the job on a null key: a text report cannot tell it from ''."""
+    checked = F.when(
+        F.col(key).isNull(), F.raise_error(F.lit(f"null {key} cannot be written to a report"))
+    ).otherwise(F.col(key))
+    return counts.withColumn(key, checked)
+
+
 def kv_text(counts: DataFrame, key: str = "key", value: str = "cnt") -> DataFrame:
-    """Render count rows as raw ``key<TAB>count`` strings."""
-    return counts.select(
+    """Render count rows as raw ``key<TAB>count`` strings (null keys fail the job)."""
+    return require_keys(counts, key).select(
         F.concat(F.col(key), F.lit(KV_SEPARATOR), F.col(value).cast("string")).alias("value")
     )
 

@@ -194,3 +194,17 @@ def test_ingest_log_files_lands_each_line_once(spark, folder):
     assert got == [("a.log", "x"), ("a.log", "y"), ("b.log.gz", "z"), ("b.log.gz", "z")]
     with pytest.raises(OverlappingOutputError):
         ingest_log_files(spark, f"{folder}/in", f"{folder}/in/landed")
+
+
+def test_null_keys_fail_instead_of_vanishing(spark, folder):
+    from linetally.plans.reporting import publish_report
+    from linetally.plans.workspace import new_scratch
+
+    counts = spark.createDataFrame([(None, 3), ("a", 1)], "key string, cnt bigint")
+    with pytest.raises(Exception, match="null key"):
+        text_files.write_kv_text(counts, f"{folder}/direct")
+    out = f"{folder}/report"
+    _write(f"{out}/part-00000", b"old\t1\n")
+    with pytest.raises(Exception, match="null key"):
+        publish_report(counts, out, new_scratch(spark, "null-keys"))
+    assert open(f"{out}/part-00000", "rb").read() == b"old\t1\n"
