@@ -70,7 +70,11 @@ def list_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
 def write_text_lines(
     df: DataFrame, path: str, line: ColumnOrName = "line", mode: str = "errorifexists"
 ) -> None:
-    """Write one line per row (UTF-8 text, LF after each, nothing escaped)."""
+    """Write one line per row (UTF-8 text, LF after each, nothing escaped).
+
+    A null row is written as an empty line, and a line holding CR or LF reads
+    back as several lines; filter or check such rows first where that matters.
+    """
     df.select(_col(line).alias("value")).write.mode(mode).text(path)
 
 
