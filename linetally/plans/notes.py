@@ -165,8 +165,13 @@ def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_tokens(
     spark: SparkSession, tables_dir: str, support: float = 0.001, error: float = 0.00025
 ) -> DataFrame:
-    """Tokens holding at least ``support`` of all occurrences, with counts within
-    ``error`` times the total (a Misra-Gries summary per partition)."""
+    """Heavy-hitter tokens: those holding at least ``support`` of all occurrences.
+
+    A Misra-Gries summary per partition (``1/error`` counters, so at most that
+    many rows per partition are shuffled) proposes at most
+    ``1/(support - error)`` candidates; a second pass counts those exactly, so
+    the returned ``cnt`` values are exact occurrence counts.
+    """
     scratch = new_scratch(spark, "approx_top_tokens")
     toks = tokenize(_lines(spark, tables_dir), "line")
     found = heavy_hitters(toks, "token", support, error, f"{scratch}/summary")
