@@ -67,3 +67,19 @@ def test_word_counts_stay_in_the_jvm(spark, tables):
     plan = plan_of(N.word_counts(notes))
     assert "Python" not in plan and "SortAggregate" not in plan
     assert "partial_count" in plan
+
+
+def test_sessions_window_runs_on_bucket_aggregates(spark, tables):
+    plan = plan_of(A.user_sessions(spark, tables))
+    assert nodes(plan, "Window") >= 1
+    assert "partial_min" in plan and "partial_max" in plan
+    assert "Python" not in plan
+    # The window's input is the per-(user, bucket) aggregate, not the lines.
+    inputs = re.findall(r"^\(\d+\) Window\nInput \[\d+\]: \[(.*)\]$", plan, re.M)
+    assert inputs and all("_first" in cols and "event_time" not in cols for cols in inputs)
+
+
+def test_distinct_users_avoid_row_expansion(spark, tables):
+    plan = plan_of(A.distinct_users_per_uri(spark, tables))
+    assert nodes(plan, "Expand") == 0
+    assert "SortAggregate" not in plan
