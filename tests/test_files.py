@@ -208,3 +208,13 @@ def test_null_keys_fail_instead_of_vanishing(spark, folder):
     with pytest.raises(Exception, match="null key"):
         publish_report(counts, out, new_scratch(spark, "null-keys"))
     assert open(f"{out}/part-00000", "rb").read() == b"old\t1\n"
+
+
+def test_overlap_guard_on_cluster_paths():
+    check_output_path("hdfs://nn1/reports/out", ["hdfs://nn1/logs/2026"])
+    check_output_path("hdfs://nn2/logs/2026/out", ["hdfs://nn1/logs/2026"])
+    for bad in ("hdfs://nn1/logs/2026/out", "hdfs://nn1/logs", "hdfs://nn1/logs/2026/"):
+        with pytest.raises(OverlappingOutputError):
+            check_output_path(bad, ["hdfs://nn1/logs/2026"])
+    with pytest.raises(OverlappingOutputError):
+        check_output_path("s3a://bucket/data", ["s3a://bucket/data/part-0.parquet"])
