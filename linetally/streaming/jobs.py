@@ -203,7 +203,8 @@ def stream_uri_hits_per_minute(
     max_delay_minutes: int = 60,
     trigger: dict | None = None,
     redelivery_horizon: str | None = DEFAULT_HORIZON,
-) -> tuple[StreamingQuery, StreamingQuery]:
+    final_output: str | None = None,
+) -> tuple[StreamingQuery, ...]:
     """Hits per (minute of request time, URI) over well-formed lines.
 
     A line whose ``ingested_at`` is more than ``max_delay_minutes`` after its
@@ -213,6 +214,12 @@ def stream_uri_hits_per_minute(
     so every on-time line still finds its window open; windows behind the
     watermark are final and their state is dropped. Each batch stores the
     windows it changed; read the counts with ``minute_hits``.
+
+    With ``final_output``, a further query appends each window to that table
+    once, when the watermark has passed it and no on-time line can reach it
+    any more (append mode, committed by the file sink). Windows of the last
+    ``max_delay_minutes`` stay open until later lines move the watermark.
+    Returns the queries: counts, late lines and, if asked, final windows.
     """
     parsed = well_formed_fields(
         logs.select(*LOG_PLACE, "ingested_at", "line"),
@@ -240,6 +247,18 @@ def stream_uri_hits_per_minute(
     counts_query = _start_update_log(
         counts, minute_log(output), f"{checkpoint}/counts", trigger, "uri_hits_per_minute"
     )
+    final_queries = []
+    if final_output is not None:
+        final_queries.append(
+            _start(
+                counts.writeStream.format("parquet")
+                .outputMode("append")
+                .option("path", final_output),
+                f"{checkpoint}/final",
+                trigger,
+                "final_minute_windows",
+            )
+        )
     late_query = _start(
         first_arrivals(late, redelivery_horizon)
         .writeStream.format("parquet")
@@ -249,7 +268,7 @@ def stream_uri_hits_per_minute(
         trigger,
         "late_lines",
     )
-    return counts_query, late_query
+    return (counts_query, late_query, *final_queries)
 
 
 def minute_hits(spark: SparkSession, output: str) -> DataFrame:

@@ -120,7 +120,7 @@ def test_minute_windows_drop_late_lines(spark, folder):
         LOG_SCHEMA,
         folder,
         lambda s: jobs.stream_uri_hits_per_minute(
-            s, f"{folder}/out", f"{folder}/late", f"{folder}/ck"
+            s, f"{folder}/out", f"{folder}/late", f"{folder}/ck", final_output=f"{folder}/final"
         ),
     )
     got = sorted(map(tuple, jobs.minute_hits(spark, f"{folder}/out").collect()))
@@ -131,6 +131,9 @@ def test_minute_windows_drop_late_lines(spark, folder):
     ]
     late = spark.read.parquet(f"{folder}/late")
     assert [tuple(r) for r in late.select("log_file", "byte_offset").collect()] == [("f2", 90)]
+    # The watermark ends at T0+140-61 minutes: the first two windows are final.
+    final = spark.read.parquet(f"{folder}/final").select("window_start", "key", "cnt")
+    assert sorted(map(tuple, final.collect())) == got[:2]
 
 
 # Made-up note lines; the second arrival repeats line 1 of doc a.
