@@ -9,6 +9,7 @@ import re
 from linetally.functions import parse_access_line, parse_report_line, user_id_kind
 from linetally.operators.parse import well_formed_fields, with_access_fields
 
+# A made-up access-log line; user ids and URIs below are invented for the tests.
 GOOD = "[DEFINED][2026-03-08 02:30:15,123][API_ACCESS:]UserID:{u},API_Access:/{uri}"
 
 
@@ -37,6 +38,7 @@ def test_well_formed_fields(spark):
 
 
 def test_malformed_lines(spark):
+    # Made-up damaged lines.
     bad = [
         None,
         "",
@@ -64,6 +66,7 @@ def test_user_id_kinds(spark):
 
 
 def test_report_lines(spark):
+    # Made-up report lines, valid and damaged.
     cases = [
         ("app/a\t12", True, "app/a", 12),
         ("\t5", True, "", 5),

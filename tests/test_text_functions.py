@@ -16,7 +16,7 @@ from linetally.functions import (
     trim_line,
 )
 
-# (line, uri, first field or None, tokens)
+# Made-up lines with their expected (uri, first field or None, tokens).
 EDGE_CASES = [
     ("k v:/a/b", "a/b", "k", ["k", "v:/a/b"]),
     ("\t x:/a \t", "a", "\t", ["x:/a"]),
