@@ -180,3 +180,16 @@ def test_per_day_report_replaces_only_present_days(spark, data_root, tmp_path):
         duck_for(path),
         A.URI_HITS_PER_DAY_SQL,
     )
+
+
+def test_sorted_report_as_one_file(spark, data_root, tmp_path):
+    path = os.path.join(data_root, "sf0.001")
+    out = tmp_path / "sorted"
+    rows = A.sorted_uri_report(spark, path, output=str(out), single_file=True).collect()
+    parts = sorted(p for p in out.iterdir() if p.name.startswith("part-"))
+    assert len(parts) == 1
+    body = parts[0].read_bytes()
+    ordered = sorted(rows, key=lambda r: r["pos"])
+    assert body == b"".join(f"{r['key']}\t{r['cnt']}\n".encode() for r in ordered)
+    keys = [r["key"].encode() for r in ordered]
+    assert keys == sorted(keys) and [r["pos"] for r in ordered] == list(range(len(rows)))
