@@ -193,3 +193,15 @@ def test_sorted_report_as_one_file(spark, data_root, tmp_path):
     assert body == b"".join(f"{r['key']}\t{r['cnt']}\n".encode() for r in ordered)
     keys = [r["key"].encode() for r in ordered]
     assert keys == sorted(keys) and [r["pos"] for r in ordered] == list(range(len(rows)))
+
+
+def test_report_part_files_concatenate_in_key_order(spark, data_root, tmp_path):
+    path = os.path.join(data_root, "sf0.01")
+    out = tmp_path / "report"
+    rows = A.uri_hit_report(spark, path, output=str(out)).collect()
+    body = b"".join(p.read_bytes() for p in sorted(out.iterdir()) if p.name.startswith("part-"))
+    lines = body.split(b"\n")[:-1]
+    keys = [line.rsplit(b"\t", 1)[0] for line in lines]
+    assert keys == sorted(keys)
+    assert len(lines) == len(rows)
+    assert (out / "_SUCCESS").exists()
