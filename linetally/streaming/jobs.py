@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linetally.functions.report_line import parse_report_line
-from linetally.functions.time import floor_to_minute, utc_instant
+from linetally.functions.time import floor_to_hour, floor_to_minute, utc_instant
 from linetally.operators.lines import tokenize
 from linetally.operators.parse import uri_rows, well_formed_fields
 from linetally.plans.access_logs import WELL_FORMED_LOG_LINES_SQL
@@ -271,6 +271,21 @@ def stream_uri_hits_per_minute(
     return (counts_query, late_query, *final_queries)
 
 
+def late_line_counts(spark: SparkSession, late_output: str) -> DataFrame:
+    """Lines dropped as late, per hour of their request time: ``(hour, late_lines)``.
+
+    Reads the side table of ``stream_uri_hits_per_minute``; only committed
+    batches are visible, so the counts never include a half-written batch.
+    """
+    late = spark.read.schema(
+        "log_file string, byte_offset bigint, ingested_at timestamp_ntz, "
+        "event_time timestamp_ntz, key string"
+    ).parquet(late_output)
+    return late.groupBy(floor_to_hour("event_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("late_lines")
+    )
+
+
 def minute_hits(spark: SparkSession, output: str) -> DataFrame:
     """``(window_start, key, cnt)`` as of the last completed batch."""
     return minute_log(output).read(spark)

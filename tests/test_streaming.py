@@ -131,6 +131,8 @@ def test_minute_windows_drop_late_lines(spark, folder):
     ]
     late = spark.read.parquet(f"{folder}/late")
     assert [tuple(r) for r in late.select("log_file", "byte_offset").collect()] == [("f2", 90)]
+    hourly = [tuple(r) for r in jobs.late_line_counts(spark, f"{folder}/late").collect()]
+    assert hourly == [(T0, 1)]
     # The watermark ends at T0+140-61 minutes: the first two windows are final.
     final = spark.read.parquet(f"{folder}/final").select("window_start", "key", "cnt")
     assert sorted(map(tuple, final.collect())) == got[:2]
