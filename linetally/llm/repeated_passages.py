@@ -310,10 +310,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("mark").alias("marks"))
     )
+    # both uses below read this join's shuffled texts: a filter on one would shuffle them again
     marked = docs.join(marks, "doc_id", "left")
     places = (
-        marked.where("marks IS NOT NULL")
-        .mapInArrow(_suffixes, "doc_id long, place long, after binary, before binary")
+        marked.mapInArrow(_suffixes, "doc_id long, place long, after binary, before binary")
         .withColumn("lead", F.substring("after", 1, LEAD))
         .repartitionByRange("lead")
         .sortWithinPartitions("lead")
