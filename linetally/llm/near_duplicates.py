@@ -34,10 +34,10 @@ SHINGLE_WORDS = 5
 CHUNKS, CHUNK_SYMBOLS = 12, 5
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 #: signatures this far apart are not compared further: at a similarity of 0.75 a
-#: pair differs in 15 symbols on average and in more than 34 once in ten million
-MOST_DIFFERING = 34
+#: pair differs in 15 symbols on average and in more than 30 twice in a hundred thousand
+MOST_DIFFERING = 30
 #: members compared with one copy of a leader's text, and members of a block
-MEMBERS_PER_TASK = 1000
+MEMBERS_PER_TASK = 500
 
 _XOR = (mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 _TIMES = (mix(np.arange(101, SYMBOLS + 101, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -129,7 +129,7 @@ def _confirm(share: float):
 def confirm_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``(leader, id)`` whose full shingle sets are similar enough, as ``(a, b)``.
 
-    A leader's text is sent once for every thousand of its members, and sorted
+    A leader's text is sent once for every 500 of its members, and sorted
     before them, so a task holds one leader's set at a time.
     """
     parts = pairs.groupBy("leader").agg(
@@ -152,21 +152,82 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
     )
 
 
-def _compare_blocks(table: pa.Table) -> pa.Table:
-    """Pairs of one bucket's members, of different components, with near signatures."""
-    side = np.asarray(table["side"])
-    ids, component = np.asarray(table["id"]), np.asarray(table["component"])
-    symbols = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, SYMBOLS)
-    left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-    a, b = [], []
-    for i in left:
-        other = right[(component[right] != component[i]) & (ids[right] > ids[i])]
-        if len(other):
-            near = other[(symbols[other] != symbols[i]).sum(axis=1) <= MOST_DIFFERING]
-            a.append(np.full(len(near), ids[i]))
-            b.append(ids[near])
-    join = lambda parts: pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64), pa.int64())
-    return pa.table({"leader": join(a), "id": join(b)})
+def _symbols(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+
+
+def _pair_with_hub(table: pa.Table) -> pa.Table:
+    """Pairs of a bucket's most typical member with those of other components.
+
+    Of edited copies, the least edited one shares most symbols with all others.
+    """
+    ids, component, symbols = np.asarray(table["id"]), np.asarray(table["component"]), _symbols(table)
+    ranked = np.sort(symbols, axis=0)
+    # the value that half of the members have, if there is one, is also the median
+    typical = (symbols == ranked[len(ranked) // 2]).sum(axis=1)
+    hub = np.lexsort((ids, -typical))[0]
+    other = ids[component != component[hub]]
+    low, high = np.minimum(other, ids[hub]), np.maximum(other, ids[hub])
+    return pa.table({"leader": pa.array(low), "id": pa.array(high)})
+
+
+def _compare_blocks(share: float):
+    """Links between the members of two blocks of a bucket, on their full shingle sets.
+
+    Only members of different components with near signatures are compared, and a
+    pair that meets in several buckets in the first of them only. A member is linked
+    with each other component once, so links stay few however large the bucket is.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        side, slot = np.asarray(table["side"]), table["slot"][0].as_py()
+        ids, component, symbols = np.asarray(table["id"]), np.asarray(table["component"]), _symbols(table)
+        sets = [x for block in text_blocks(iter(table.combine_chunks().to_batches())) for x in shingle_sets(block)]
+        sizes = np.array([len(x) for x in sets])
+        left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in left:
+            # a block compared with itself holds each pair twice, two blocks hold it once
+            other = right[(component[right] != component[i]) & ((side[i] == 0) | (ids[right] > ids[i]))]
+            equal = symbols[other] == symbols[i]
+            near = equal.sum(axis=1) >= SYMBOLS - MOST_DIFFERING
+            other, chunks = other[near], equal[near].reshape(-1, CHUNKS, CHUNK_SYMBOLS)
+            alike = chunks.sum(axis=2)
+            first = (alike >= CHUNK_SYMBOLS - 1).argmax(axis=1)
+            rows = np.arange(len(other))
+            skipped = np.where(alike[rows, first] == CHUNK_SYMBOLS, 0, chunks[rows, first].argmin(axis=1))
+            other = other[first * CHUNK_SYMBOLS + skipped == slot]
+            if not len(other):
+                continue
+            shingles = np.concatenate([sets[j] for j in other])
+            at = np.minimum(np.searchsorted(sets[i], shingles), sizes[i] - 1)
+            common = np.add.reduceat(sets[i][at] == shingles, np.cumsum(sizes[other]) - sizes[other], dtype=np.int64)
+            linked = other[common >= share * (sizes[i] + sizes[other] - common)]
+            linked = linked[np.unique(component[linked], return_index=True)[1]]
+            a.append(np.full(len(linked), ids[i]))
+            b.append(ids[linked])
+        return pa.table({"a": pa.array(np.concatenate(a)), "b": pa.array(np.concatenate(b))})
+
+    return run
+
+
+def _divided_buckets(buckets: DataFrame, components: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Members, with signatures, of the buckets that still hold several components.
+
+    ``parts`` is the number of blocks that a bucket is cut into, ``own`` the member's.
+    """
+    placed = buckets.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    divided = (
+        placed.groupBy("key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+        .where("low < high AND n > 2")
+        .select("key", F.ceil(F.col("n") / F.lit(MEMBERS_PER_TASK)).cast("int").alias("parts"))
+    )
+    return (
+        placed.join(divided, "key")
+        .withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+        .join(leaders.select(F.col("doc_id").alias("id"), "signature"), "id")
+    )
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -199,44 +260,38 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     leaders = filled.join(
         classes.select(F.col("leader").alias("doc_id"), "set_a", "set_b"), ["doc_id", "set_a", "set_b"], "left_semi"
     )
-    keyed = leaders.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
+    keyed = leaders.select(F.posexplode("keys").alias("slot", "key"), F.col("doc_id").alias("id"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     buckets = materialize(keyed.join(shared.select("key", "leader"), "key"), f"{scratch}/buckets")
 
-    first = buckets.where("leader <> id").select("leader", "id").distinct()
-    links = materialize(confirm_links(first, docs, similarity), f"{scratch}/links-1")
+    tested = buckets.where("leader <> id").select("leader", "id").distinct()
+    links = materialize(confirm_links(tested, docs, similarity), f"{scratch}/links-1")
     components = connected_components(links)
 
-    # members of a bucket that its leader did not unite are compared with each other
-    placed = buckets.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = (
-        placed.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-        .where("low < high AND n > 2")
-        .select("key", F.ceil(F.col("n") / F.lit(MEMBERS_PER_TASK)).cast("int").alias("parts"))
+    # buckets that their first member did not unite are tried with their most typical one
+    hubs = materialize(
+        _divided_buckets(buckets, components, leaders)
+        .groupBy("key", "own")
+        .applyInArrow(_pair_with_hub, "leader long, id long")
+        .distinct()
+        .join(tested, ["leader", "id"], "left_anti"),
+        f"{scratch}/hubs",
     )
-    part = F.pmod(F.xxhash64("id"), "parts").cast("int")
-    blocks = (
-        placed.join(split, "key")
-        .withColumn("own", part)
+    more = materialize(confirm_links(hubs, docs, similarity), f"{scratch}/links-2")
+    links = links.union(more)
+    components = connected_components(links)
+
+    # members that are still apart are compared with each other, in blocks
+    own, other = F.col("own"), F.col("other")
+    more = materialize(
+        _divided_buckets(buckets, components, leaders)
+        .join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(
-            "key",
-            F.least("own", "other").alias("low"),
-            F.greatest("own", "other").alias("high"),
-            F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"),
-            "id",
-            "component",
-        )
-        .join(leaders.select(F.col("doc_id").alias("id"), "signature"), "id")
-    )
-    rest = (
-        blocks.groupBy("key", "low", "high")
-        .applyInArrow(_compare_blocks, "leader long, id long")
-        .distinct()
-        .join(first, ["leader", "id"], "left_anti")
+        .withColumn("side", F.when(own == other, 2).when(own < other, 0).otherwise(1))
+        .groupBy("key", F.least(own, other), F.greatest(own, other))
+        .applyInArrow(_compare_blocks(similarity), "a long, b long"),
+        f"{scratch}/links-3",
     )
-    more = materialize(confirm_links(rest, docs, similarity), f"{scratch}/links-2")
     if not more.isEmpty():
         components = connected_components(links.union(more))
 
