@@ -147,15 +147,14 @@ def test_strict_runner_fails_without_touching_output(spark, folder):
 
 
 # Hit counts of a skewed 25-URI report; the URIs are invented for the test.
-GOLDEN_COUNTS = [2049, 1921, 363, 240, 231, 121, 100, 91, 53, 52, 46, 37, 33, 16, 11, 10, 10, 10, 8, 6, 6, 6, 3, 1, 1]
-GOLDEN_URIS = ["app/session/heartbeat", "app/user/basic", "app/order/detail", "app/order/PT"] + [
-    f"app/res{i:02d}/get" for i in range(21)
-]
+#: a few busy URIs and a long tail, by a rule
+SKEWED_COUNTS = [900 // (n * n + 1) + 1 for n in range(25)]
+SKEWED_URIS = [f"app/res{i:02d}/{'get' if i % 2 else 'Get'}" for i in range(25)]
 
 
-def test_golden_uri_report_bytes(spark, folder):
+def test_skewed_uri_report_bytes(spark, folder):
     lines = []
-    for n, (uri, count) in enumerate(zip(GOLDEN_URIS, GOLDEN_COUNTS)):
+    for n, (uri, count) in enumerate(zip(SKEWED_URIS, SKEWED_COUNTS)):
         for k in range(count):
             # Made-up user ids and times; the busy URIs repeat identical lines.
             line = f"[DEFINED][2024-01-01 08:15:{k % 60:02d},{n:03d}][API_ACCESS:]UserID:10000000000{k % 7:05d},API_Access:/{uri}"
@@ -167,9 +166,8 @@ def test_golden_uri_report_bytes(spark, folder):
     parts = [f for f in sorted(os.listdir(out)) if f.startswith("part-")]
     assert len(parts) == 1
     body = open(os.path.join(out, parts[0]), "rb").read()
-    expected = sorted(zip(GOLDEN_URIS, GOLDEN_COUNTS), key=lambda r: r[0].encode())
+    expected = sorted(zip(SKEWED_URIS, SKEWED_COUNTS), key=lambda r: r[0].encode())
     assert body == b"".join(f"{u}\t{c}\n".encode() for u, c in expected)
-    assert sum(GOLDEN_COUNTS) == 5425
 
 
 def test_land_lines_replaces_relanded_files(spark, folder):
