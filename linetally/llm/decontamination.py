@@ -190,32 +190,40 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     return found
 
 
-def _cut(block: pa.RecordBatch) -> dict[str, pa.Array]:
-    """Texts without their hit words and all that stands between those."""
-    data, offsets = text_bytes(block["text"])
-    words = find_words(LOWER[data], offsets, ALPHANUMERIC)
-    texts = block["text"].to_pylist()
-    for i, hit in enumerate(block["hit_words"].to_pylist()):
-        if not hit:
-            continue
-        raw = texts[i].encode()
-        hit = np.array(hit)
-        runs = np.split(hit, np.flatnonzero(np.diff(hit) > 1) + 1)
-        kept, at = [], 0
-        for run in runs:
-            a, b = words.first[i] + run[0], words.first[i] + run[-1]
-            kept.append(raw[at : int(words.starts[a] - offsets[i])])
-            at = int(words.ends[b] - offsets[i])
-        texts[i] = b"".join([*kept, raw[at:]]).decode()
-    return {"text": pa.array(texts, pa.string())}
+def _without_hits(text: bytes, starts: np.ndarray, ends: np.ndarray, hit: np.ndarray) -> bytes:
+    """A text without its hit words and all that stands between those."""
+    places = np.flatnonzero(hit)
+    kept, at = [], 0
+    for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
+        kept.append(text[at : int(starts[run[0]])])
+        at = int(ends[run[-1]])
+    return b"".join([*kept, text[at:]])
 
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without benchmark passages, and without the documents made of little else.
 
     The columns are those of ``docs``. Documents with over 80 % of their words in
-    benchmark windows are removed; from others only the passages are cut.
+    benchmark windows are removed; from others only the passages are cut. Each part
+    of a large benchmark is removed from what the parts before it left.
     """
-    found = find_benchmark_words(docs, benchmark)
-    little = F.coalesce(100 * F.size("hit_words") > MAX_HIT_PERCENT * F.col("n_words"), F.lit(False))
-    return with_text_results(found.where(~little), "text string", _cut).select(*docs.columns)
+    left = docs
+    for automaton in automata(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(automaton)
+
+        def compute(block: pa.RecordBatch, shared=shared) -> dict[str, pa.Array]:
+            data, offsets = text_bytes(block["text"])
+            words = find_words(LOWER[data], offsets, ALPHANUMERIC)
+            texts, little = block["text"].to_pylist(), np.zeros(len(block), bool)
+            for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
+                hit, _ = shared.value.hits(words.hashes[a:b])
+                if hit.any():
+                    start = offsets[i]
+                    cut = _without_hits(texts[i].encode(), words.starts[a:b] - start, words.ends[a:b] - start, hit)
+                    texts[i] = cut.decode()
+                    little[i] = 100 * hit.sum() > MAX_HIT_PERCENT * len(hit)
+            return {"text": pa.array(texts, pa.string()), "_little": pa.array(little)}
+
+        found = with_text_results(left, "text string, _little boolean", compute)
+        left = found.where("NOT _little").select(*docs.columns)
+    return left

@@ -29,7 +29,7 @@ GROUP_PIECES = 50_000
 SEARCH_PASSES = 12
 END_OF_TEXT = 0
 #: distinct words whose tokens a task remembers
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 400_000
 
 _SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to tokenizers
 

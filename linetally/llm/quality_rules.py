@@ -122,7 +122,7 @@ def measure(block: pa.RecordBatch) -> dict[str, pa.Array]:
     cuts = np.flatnonzero(data == 0x0A)
     begins = np.union1d(cuts + 1, offsets[:-1][np.diff(offsets) > 0])
     begins = begins[begins < len(data)]
-    stops = np.append(begins[1:], len(data))
+    stops = np.append(begins, len(data))[1:]
     stops = stops - (data[stops - 1] == 0x0A)
     filled = np.searchsorted(words.starts, stops) > np.searchsorted(words.starts, begins)
     begins, stops = begins[filled], stops[filled]

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
