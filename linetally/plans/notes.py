@@ -78,7 +78,8 @@ def first_field_report(
     notes = note_lines(spark, tables_dir)
     scratch = new_scratch(spark, "first_field_report")
     stored = publish_report(
-        first_field_counts(_lines(spark, tables_dir)),
+        # copies are removed by place and field, so whole lines are not shuffled
+        count_by_key(first_fields(spark, tables_dir).withColumnRenamed("field", "key"), "key"),
         output or f"{scratch}/report",
         scratch,
         inputs=(notes,),
