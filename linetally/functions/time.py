@@ -29,18 +29,3 @@ def floor_to_hour(ts: ColumnOrName) -> Column:
     return F.make_timestamp_ntz(
         F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)
     )
-
-
-def utc_instant(ts: ColumnOrName) -> Column:
-    """The TIMESTAMP instant whose UTC wall-clock time is the given value,
-    to the whole second (watermarks need TIMESTAMP, not TIMESTAMP_NTZ)."""
-    c = _col(ts)
-    return F.make_timestamp_ltz(
-        F.year(c),
-        F.month(c),
-        F.dayofmonth(c),
-        F.hour(c),
-        F.minute(c),
-        F.second(c),
-        F.lit("UTC"),
-    )

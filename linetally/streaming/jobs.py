@@ -1,22 +1,17 @@
-"""Structured Streaming jobs: running URI and word counts, per-minute URI
-windows, exactly-once ingestion of log rows and landed files, first-seen
-tokens and running merges of count reports.
+"""Structured Streaming jobs over text lines, count reports and landed files.
 
 Every job takes a streaming DataFrame (any source: a folder of arriving
 Parquet files, Kafka, ...) with the columns of its table, plus the folders of
 its output and of its checkpoint, and returns the started query (or queries).
 Restarting a job with the same checkpoint folder resumes after the last
-completed micro-batch; the sinks are either Spark's file sink, which commits
-each batch atomically through its metadata log, or an update log whose
-folders are keyed by batch id and overwritten on replay. Either way a restart
-neither loses nor double-counts rows.
-
-Re-delivered rows (same place) are removed with streaming
-``dropDuplicates``. For log rows the state is bounded by a watermark on the
-ingestion time (see ``first_arrivals``); note and report lines carry no time,
-so their state holds one entry per place seen. For large state use the
-RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``),
-which keeps it on local disk and checkpoints it incrementally.
+completed micro-batch and neither loses nor double-counts rows. The streams of
+access-log lines are in ``linetally.streaming.log_streams``.
+
+Word counts and report merges remove re-delivered rows (same place) with
+streaming ``dropDuplicates``; these rows carry no time, so the state holds one
+entry per place seen. For large state use the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``), which keeps it on local
+disk and checkpoints it incrementally.
 """
 
 from __future__ import annotations
@@ -26,21 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linetally.functions.report_line import parse_report_line
-from linetally.functions.time import floor_to_hour, floor_to_minute, utc_instant
 from linetally.operators.lines import tokenize
-from linetally.operators.parse import uri_rows, well_formed_fields
-from linetally.plans.access_logs import WELL_FORMED_LOG_LINES_SQL
-from linetally.plans.tables import LOG_PLACE, NOTE_PLACE, REPORT_PLACE
+from linetally.plans.tables import NOTE_PLACE, REPORT_PLACE
 from linetally.sources.file_table import file_lines
+from linetally.sources.paths import qualified_path
+from linetally.streaming.commits import AppendedRows, apply_once
 from linetally.streaming.sinks import UpdateLog
 
 DEFAULT_TRIGGER = {"availableNow": True}
-# How far behind the newest ingestion time a first arrival may come.
-DEFAULT_HORIZON = "24 hours"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FIRST_SEEN_TOKENS = AppendedRows("tokens", "key string, cnt bigint")
 
 
-def _start(stream, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+def start_query(stream, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
     return (
         stream.option("checkpointLocation", checkpoint)
         .queryName(name)
@@ -54,17 +47,10 @@ def counts_log(output: str) -> UpdateLog:
     return UpdateLog(output, ["key"], ["cnt"], "key string, cnt bigint")
 
 
-def minute_log(output: str) -> UpdateLog:
-    """The update log of running ``(window_start, key, cnt)`` window counts."""
-    return UpdateLog(
-        output, ["window_start", "key"], ["cnt"], "window_start timestamp_ntz, key string, cnt bigint"
-    )
-
-
 def _start_update_log(
     counts: DataFrame, log: UpdateLog, checkpoint: str, trigger: dict | None, name: str
 ) -> StreamingQuery:
-    return _start(
+    return start_query(
         counts.writeStream.outputMode("update").foreachBatch(log.write_batch),
         checkpoint,
         trigger,
@@ -85,52 +71,6 @@ def read_table_stream(
 # ---------------------------------------------------------------- running counts
 
 
-def first_arrivals(logs: DataFrame, redelivery_horizon: str | None = DEFAULT_HORIZON) -> DataFrame:
-    """Log rows without re-deliveries: the first arrival of each place.
-
-    A re-delivered row is a whole-row copy, so it carries its original
-    ``ingested_at``. Read in ``ingested_at`` order, a first arrival is never
-    more than ``redelivery_horizon`` behind the newest ``ingested_at`` seen,
-    while a copy that comes later than that falls behind the watermark and is
-    dropped, so the de-duplication state only covers the horizon. With
-    ``redelivery_horizon=None`` every place seen stays in the state.
-    """
-    if redelivery_horizon is None:
-        return logs.dropDuplicates(list(LOG_PLACE))
-    return (
-        logs.withColumn("_arrival", utc_instant("ingested_at"))
-        .withWatermark("_arrival", redelivery_horizon)
-        .dropDuplicates([*LOG_PLACE, "_arrival"])
-        .drop("_arrival")
-    )
-
-
-def stream_uri_hit_count(
-    logs: DataFrame,
-    output: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    redelivery_horizon: str | None = DEFAULT_HORIZON,
-) -> StreamingQuery:
-    """Keep hits per URI up to date; each batch stores the keys it changed.
-
-    Read the running counts with ``uri_hit_totals``.
-    """
-    lines = logs.select(*LOG_PLACE, "line", "ingested_at").where(F.col("line").isNotNull())
-    first_seen = first_arrivals(lines, redelivery_horizon)
-    counts = (
-        uri_rows(first_seen.select("line"))
-        .groupBy("key")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    return _start_update_log(counts, counts_log(output), checkpoint, trigger, "uri_hit_count")
-
-
-def uri_hit_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The running URI counts as of the last completed batch: ``(key, cnt)``."""
-    return counts_log(output).read(spark)
-
-
 def stream_word_count(
     notes: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -178,7 +118,7 @@ def stream_report_merge(
         .select(*REPORT_PLACE, "line")
         .dropDuplicates(list(REPORT_PLACE))
     )
-    quarantine_query = _start(
+    quarantine_query = start_query(
         rejected.writeStream.format("parquet").outputMode("append").option("path", quarantine),
         f"{checkpoint}/quarantine",
         trigger,
@@ -192,197 +132,74 @@ def report_totals(spark: SparkSession, output: str) -> DataFrame:
     return counts_log(output).read(spark)
 
 
-# ---------------------------------------------------------------- event-time windows
-
-
-def stream_uri_hits_per_minute(
-    logs: DataFrame,
-    output: str,
-    late_output: str,
-    checkpoint: str,
-    max_delay_minutes: int = 60,
-    trigger: dict | None = None,
-    redelivery_horizon: str | None = DEFAULT_HORIZON,
-    final_output: str | None = None,
-) -> tuple[StreamingQuery, ...]:
-    """Hits per (minute of request time, URI) over well-formed lines.
-
-    A line whose ``ingested_at`` is more than ``max_delay_minutes`` after its
-    request time is late: it is left out of the counts and appended to the
-    ``late_output`` side table instead. The watermark trails the newest
-    request time by the same delay plus one minute of slack for clock skew,
-    so every on-time line still finds its window open; windows behind the
-    watermark are final and their state is dropped. Each batch stores the
-    windows it changed; read the counts with ``minute_hits``.
-
-    With ``final_output``, a further query appends each window to that table
-    once, when the watermark has passed it and no on-time line can reach it
-    any more (append mode, committed by the file sink). Windows of the last
-    ``max_delay_minutes`` stay open until later lines move the watermark.
-    Returns the queries: counts, late lines and, if asked, final windows.
-    """
-    parsed = well_formed_fields(
-        logs.select(*LOG_PLACE, "ingested_at", "line"),
-        keep=(*LOG_PLACE, "ingested_at"),
-        fields=("event_time", "uri"),
-    )
-    timed = parsed.withColumnRenamed("uri", "key")
-    deadline = F.col("event_time") + F.expr(f"INTERVAL {int(max_delay_minutes)} MINUTES")
-    on_time = timed.where(F.col("ingested_at") <= deadline).withColumn(
-        "_instant", utc_instant("event_time")
-    )
-    # Both groupings below are the same minute: the instant is the request time read as UTC.
-    late = timed.where(F.col("ingested_at") > deadline)
-    counts = (
-        on_time.withWatermark("_instant", f"{int(max_delay_minutes) + 1} minutes")
-        .dropDuplicates([*LOG_PLACE, "_instant"])
-        .groupBy(
-            F.window("_instant", "1 minute"),
-            floor_to_minute("event_time").alias("window_start"),
-            "key",
-        )
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .select("window_start", "key", "cnt")
-    )
-    counts_query = _start_update_log(
-        counts, minute_log(output), f"{checkpoint}/counts", trigger, "uri_hits_per_minute"
-    )
-    final_queries = []
-    if final_output is not None:
-        final_queries.append(
-            _start(
-                counts.writeStream.format("parquet")
-                .outputMode("append")
-                .option("path", final_output),
-                f"{checkpoint}/final",
-                trigger,
-                "final_minute_windows",
-            )
-        )
-    late_query = _start(
-        first_arrivals(late, redelivery_horizon)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", late_output),
-        f"{checkpoint}/late",
-        trigger,
-        "late_lines",
-    )
-    return (counts_query, late_query, *final_queries)
-
-
-def late_line_counts(spark: SparkSession, late_output: str) -> DataFrame:
-    """Lines dropped as late, per hour of their request time: ``(hour, late_lines)``.
-
-    Reads the side table of ``stream_uri_hits_per_minute``; only committed
-    batches are visible, so the counts never include a half-written batch.
-    """
-    late = spark.read.schema(
-        "log_file string, byte_offset bigint, ingested_at timestamp_ntz, "
-        "event_time timestamp_ntz, key string"
-    ).parquet(late_output)
-    return late.groupBy(floor_to_hour("event_time").alias("hour")).agg(
-        F.count(F.lit(1)).alias("late_lines")
-    )
-
-
-def minute_hits(spark: SparkSession, output: str) -> DataFrame:
-    """``(window_start, key, cnt)`` as of the last completed batch."""
-    return minute_log(output).read(spark)
+# ---------------------------------------------------------------- exactly-once ingestion
 
 
-# ---------------------------------------------------------------- exactly-once ingestion
+def _store_new_tokens(notes: DataFrame, state: str, seq: int) -> None:
+    """Add the tokens of a batch that no earlier batch holds."""
+    # Distinct first: a frequent token leaves each task once.
+    tokens = tokenize(notes, "line").select(F.col("token").alias("key")).distinct()
+    known = FIRST_SEEN_TOKENS.before(notes.sparkSession, state, seq)
+    new = tokens.join(known, "key", "left_anti")
+    FIRST_SEEN_TOKENS.add(new.withColumn("cnt", F.lit(1).cast("bigint")), state, seq)
 
 
-def stream_log_ingest(
-    logs: DataFrame,
-    target: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    redelivery_horizon: str | None = DEFAULT_HORIZON,
+def stream_distinct_tokens(
+    notes: DataFrame, state: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append each physical log line once (its first arrival) to ``target``.
+    """Store each token once, in the batch where it first occurs.
 
-    The file sink commits each batch atomically; readers of ``target`` see
-    only committed batches.
+    Read them with ``first_seen_tokens``.
     """
-    rows = first_arrivals(logs.select(*LOG_PLACE, "line", "ingested_at"), redelivery_horizon)
-    return _start(
-        rows.writeStream.format("parquet").outputMode("append").option("path", target),
-        checkpoint,
-        trigger,
-        "log_ingest",
+    lines = notes.select("line").where(F.col("line").isNotNull())
+    writer = lines.writeStream.foreachBatch(
+        lambda batch, batch_id: apply_once(
+            batch, batch_id, state, lambda rows, seq: _store_new_tokens(rows, state, seq)
+        )
     )
+    return start_query(writer, checkpoint, trigger, "distinct_tokens")
 
 
-def stream_distinct_tokens(
-    notes: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Append each token once, in the batch where it first occurs: ``(key, cnt=1)``."""
-    toks = tokenize(notes.where(F.col("line").isNotNull()), "line")
-    first = toks.dropDuplicates(["token"]).select(
-        F.col("token").alias("key"), F.lit(1).cast("bigint").alias("cnt")
-    )
-    return _start(
-        first.writeStream.format("parquet").outputMode("append").option("path", target),
-        checkpoint,
-        trigger,
-        "distinct_tokens",
-    )
+def first_seen_tokens(spark: SparkSession, state: str) -> DataFrame:
+    """The tokens of all committed batches: ``(key, cnt=1)``."""
+    return FIRST_SEEN_TOKENS.read(spark, state)
 
 
-def stream_landed_file_ingest(
-    spark: SparkSession,
-    landing: str,
-    target: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Append the lines of each file that appears under ``landing``, once per file.
+def read_landing_stream(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream the files that appear under ``landing``: ``(path, modified_at, content)``.
 
     Spark's file source remembers processed files in the checkpoint, reads
     new files oldest first and skips hidden ('.'), underscore ('_') and
-    in-progress (``_temporary``) files. Paths are stored relative to
-    ``landing``. Each file is decoded like a text reader does (gzip, BOM,
-    invalid UTF-8, LF/CR/CRLF line ends).
+    in-progress (``_temporary``) files. Paths are relative to ``landing``.
     """
-    root = landing.rstrip("/") + "/"
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+    root = qualified_path(spark, landing).rstrip("/") + "/"
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option(
         "recursiveFileLookup", "true"
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing)
-    # The source gives qualified paths; keep what follows the landing folder.
-    after_root = F.instr(F.col("path"), F.lit(root)) + F.lit(len(root))
-    relative = files.select(
-        F.substr(F.col("path"), after_root).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
+    outside = F.raise_error(F.concat(F.lit(f"not under {root}: "), "path"))
+    relative = F.when(
+        F.startswith("path", F.lit(root)), F.substr("path", F.lit(len(root) + 1))
+    ).otherwise(outside)
+    return reader.load(landing).select(
+        relative.alias("path"), F.col("modificationTime").alias("modified_at"), "content"
     )
-    lines = file_lines(relative)
-    return _start(
-        lines.writeStream.format("parquet").outputMode("append").option("path", target),
+
+
+def stream_landed_file_ingest(
+    files: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append the lines of each arriving file ``(path, content)`` to ``target``.
+
+    Each file is decoded like a text reader does (gzip, BOM, invalid UTF-8,
+    LF/CR/CRLF line ends).
+    """
+    return start_query(
+        file_lines(files).writeStream.format("parquet").outputMode("append").option("path", target),
         checkpoint,
         trigger,
         "landed_file_ingest",
     )
-
-
-
-# ---------------------------------------------------------------- DuckDB statements
-# DuckDB statements over ``api_log_lines`` that state what the streams above hold
-# once the whole table has arrived, whatever the batch boundaries.
-
-INGESTED_LOG_LINES_SQL = (
-    "SELECT DISTINCT log_file, byte_offset, line, ingested_at FROM api_log_lines"
-)
-ON_TIME_MINUTE_HITS_SQL = f"""
-SELECT date_trunc('minute', event_time) AS window_start, uri AS key, count(*)::BIGINT AS cnt
-FROM ({WELL_FORMED_LOG_LINES_SQL})
-WHERE ingested_at <= event_time + INTERVAL 60 MINUTE
-GROUP BY ALL
-"""

@@ -11,7 +11,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from linetally.streaming import jobs, upsert
+from linetally.streaming import jobs, log_streams
 
 LOG_SCHEMA = "log_file string, byte_offset bigint, line string, ingested_at timestamp_ntz"
 NOTE_SCHEMA = "doc_name string, line_no bigint, line string"
@@ -71,73 +71,117 @@ def test_uri_hit_count_survives_restarts_and_redelivery(spark, folder):
         ARRIVALS,
         LOG_SCHEMA,
         folder,
-        lambda s: [jobs.stream_uri_hit_count(s, f"{folder}/out", f"{folder}/ck")],
+        lambda s: [log_streams.stream_uri_hit_count(s, f"{folder}/out", f"{folder}/ck")],
     )
-    got = sorted(map(tuple, jobs.uri_hit_totals(spark, f"{folder}/out").collect()))
+    got = sorted(map(tuple, log_streams.uri_hit_totals(spark, f"{folder}/out").collect()))
     assert got == sorted([("app/a", 3), ("app/b", 1), ("app/c", 1), ("ERROR] no uri here", 1)])
 
 
-def test_upsert_totals_apply_each_line_once(spark, folder):
-    _run_phases(
-        spark,
-        ARRIVALS,
-        LOG_SCHEMA,
-        folder,
-        lambda s: [upsert.upsert_uri_totals(s, f"{folder}/state", f"{folder}/ck")],
-    )
-    got = sorted(map(tuple, upsert.latest_totals(spark, f"{folder}/state").collect()))
-    assert got == sorted([("app/a", 3), ("app/b", 1), ("app/c", 1), ("ERROR] no uri here", 1)])
+def test_new_checkpoint_goes_on_from_old_totals(spark, folder):
+    first, later = ARRIVALS[0], [*ARRIVALS[0], ("f3", 0, _line(9, "4", "app/a"), T0)]
+    for n, rows in enumerate([first, later]):
+        spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{folder}/in-{n}")
+        logs = jobs.read_table_stream(spark, f"{folder}/in-{n}", LOG_SCHEMA)
+        log_streams.stream_uri_hit_count(
+            logs, f"{folder}/state", f"{folder}/ck-{n}"
+        ).awaitTermination()
+    got = [tuple(r) for r in log_streams.uri_hit_totals(spark, f"{folder}/state").collect()]
+    assert got == [("app/a", 3)]
 
 
-def test_replaying_a_batch_changes_nothing(spark, folder):
-    rows = spark.createDataFrame(ARRIVALS[0], LOG_SCHEMA)
+def test_replayed_batch_changes_nothing(spark, folder):
     state = f"{folder}/state"
-    upsert.apply_batch(rows, 0, state)
-    upsert.apply_batch(rows, 0, state)
-    upsert.apply_batch(spark.createDataFrame(ARRIVALS[2], LOG_SCHEMA), 1, state)
-    upsert.apply_batch(spark.createDataFrame(ARRIVALS[2], LOG_SCHEMA), 1, state)
-    got = sorted(map(tuple, upsert.latest_totals(spark, state).collect()))
+    for batch_id, rows in enumerate([ARRIVALS[0], ARRIVALS[2]]):
+        batch = spark.createDataFrame(rows, LOG_SCHEMA)
+        for _ in range(2):
+            log_streams.apply_lines(batch, batch_id, state, log_streams.store_uri_hits)
+    got = sorted(map(tuple, log_streams.uri_hit_totals(spark, state).collect()))
     assert got == [("app/a", 3), ("app/b", 1), ("app/c", 1)]
 
 
+def test_batch_that_failed_before_its_commit_is_done_again(spark, folder):
+    state = f"{folder}/state"
+    batch = spark.createDataFrame(ARRIVALS[0], LOG_SCHEMA)
+
+    def store_and_fail(lines, state, seq):
+        log_streams.store_uri_hits(lines, state, seq)
+        raise RuntimeError("lost")
+
+    with pytest.raises(RuntimeError, match="lost"):
+        log_streams.apply_lines(batch, 0, state, store_and_fail)
+    assert log_streams.uri_hit_totals(spark, state).count() == 0
+    log_streams.apply_lines(batch, 0, state, log_streams.store_uri_hits)
+    assert [tuple(r) for r in log_streams.uri_hit_totals(spark, state).collect()] == [("app/a", 2)]
+
+
 def test_log_ingest_keeps_first_arrival_once(spark, folder):
     _run_phases(
         spark,
         ARRIVALS,
         LOG_SCHEMA,
         folder,
-        lambda s: [jobs.stream_log_ingest(s, f"{folder}/target", f"{folder}/ck")],
+        lambda s: [log_streams.stream_log_ingest(s, f"{folder}/state", f"{folder}/ck")],
     )
-    got = spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/target")
+    got = log_streams.ingested_lines(spark, f"{folder}/state")
     assert got.count() == 8
     assert got.select("log_file", "byte_offset").distinct().count() == 8
 
 
-def test_minute_windows_drop_late_lines(spark, folder):
+def test_delayed_files_and_wrong_clocks_lose_no_line(spark, folder):
+    # A line dated ten hours ahead comes first, and a file of the day before comes last.
+    day = datetime.timedelta(days=1)
+    arrivals = [
+        [("f1", 0, _line(600, "1", "app/ahead"), T0)],
+        [("f1", 90, _line(1, "1", "app/a"), T0 + datetime.timedelta(minutes=2))],
+        [("f0", 0, _line(-1500, "1", "app/old"), T0 - datetime.timedelta(minutes=1499))],
+    ]
+    for n, rows in enumerate(arrivals):
+        batch = spark.createDataFrame(rows, LOG_SCHEMA)
+        log_streams.apply_lines(batch, n, f"{folder}/m", log_streams.store_minute_hits)
+        log_streams.apply_lines(batch, n, f"{folder}/l", log_streams.store_lines)
+    hits = log_streams.minute_hits(spark, f"{folder}/m").collect()
+    assert {r["key"]: r["cnt"] for r in hits} == {"app/ahead": 1, "app/a": 1, "app/old": 1}
+    assert min(r["window_start"] for r in hits) == T0 - day - datetime.timedelta(hours=1)
+    assert log_streams.ingested_lines(spark, f"{folder}/l").count() == 3
+
+
+def test_minute_windows_leave_out_late_lines(spark, folder):
     _run_phases(
         spark,
         ARRIVALS,
         LOG_SCHEMA,
         folder,
-        lambda s: jobs.stream_uri_hits_per_minute(
-            s, f"{folder}/out", f"{folder}/late", f"{folder}/ck", final_output=f"{folder}/final"
-        ),
+        lambda s: [log_streams.stream_uri_hits_per_minute(s, f"{folder}/state", f"{folder}/ck")],
     )
-    got = sorted(map(tuple, jobs.minute_hits(spark, f"{folder}/out").collect()))
+    got = sorted(map(tuple, log_streams.minute_hits(spark, f"{folder}/state").collect()))
     assert got == [
         (T0, "app/a", 2),
         (T0 + datetime.timedelta(minutes=70), "app/b", 1),
         (T0 + datetime.timedelta(minutes=140), "app/c", 1),
     ]
-    late = spark.read.parquet(f"{folder}/late")
+    late = log_streams.late_lines(spark, f"{folder}/state")
     assert [tuple(r) for r in late.select("log_file", "byte_offset").collect()] == [("f2", 90)]
-    hourly = [tuple(r) for r in jobs.late_line_counts(spark, f"{folder}/late").collect()]
-    assert hourly == [(T0, 1)]
-    # The watermark ends at T0+140-61 minutes: the first two windows are final.
-    final = spark.read.parquet(f"{folder}/final").select("window_start", "key", "cnt")
+    hourly = log_streams.late_line_counts(spark, f"{folder}/state").collect()
+    hour = datetime.timedelta(hours=1)
+    assert sorted(map(tuple, hourly)) == [(T0, 0), (T0 + hour, 0), (T0 + 2 * hour, 1)]
+    # The newest arrival is at minute 140: windows that ended by minute 80 are final.
+    final = log_streams.final_minute_hits(spark, f"{folder}/state")
     assert sorted(map(tuple, final.collect())) == got[:2]
 
 
+def test_sums_and_later_additions_are_read_together(spark, folder):
+    from linetally.streaming.commits import SUMS_EVERY, apply_once
+
+    batch = spark.createDataFrame([("a", 1)], "key string, cnt bigint")
+    for n in range(SUMS_EVERY + 2):
+        apply_once(
+            batch, n, folder, lambda rows, seq: log_streams.URI_HITS.add(rows, folder, seq)
+        )
+    got = log_streams.uri_hit_totals(spark, folder).collect()
+    assert [tuple(r) for r in got] == [("a", SUMS_EVERY + 2)]
+    assert os.path.isdir(f"{folder}/uri_hits_sums/seq={SUMS_EVERY - 1}")
+
+
 # Made-up note lines; the second arrival repeats line 1 of doc a.
 NOTES = [
     [("a", 1, "x y x"), ("a", 2, None), ("b", 1, "Y\x0bz  x")],
@@ -158,7 +202,7 @@ def test_word_count_and_first_seen_tokens(spark, folder):
     )
     words = sorted(map(tuple, jobs.word_totals(spark, f"{folder}/wc").collect()))
     assert words == [("Y\x0bz", 1), ("new", 1), ("x", 4), ("y", 1)]
-    first = spark.read.parquet(f"{folder}/dt").select("key", "cnt")
+    first = jobs.first_seen_tokens(spark, f"{folder}/dt")
     assert sorted(map(tuple, first.collect())) == [("Y\x0bz", 1), ("new", 1), ("x", 1), ("y", 1)]
 
 
@@ -196,7 +240,8 @@ def test_landed_file_ingest_reads_each_file_once(spark, folder):
         fh.write(b"partial\n")
 
     def run():
-        jobs.stream_landed_file_ingest(spark, root, f"{folder}/t", f"{folder}/ck").awaitTermination()
+        files = jobs.read_landing_stream(spark, f"{folder}//landing")
+        jobs.stream_landed_file_ingest(files, f"{folder}/t", f"{folder}/ck").awaitTermination()
 
     run()
     with open(f"{root}/dt=1/b.log.gz", "wb") as fh:
@@ -213,8 +258,8 @@ def test_landed_file_ingest_reads_each_file_once(spark, folder):
 
 
 def test_readers_of_an_empty_stream_give_no_rows(spark, folder):
-    assert jobs.uri_hit_totals(spark, f"{folder}/never-written").count() == 0
-    assert upsert.latest_totals(spark, f"{folder}/no-state").count() == 0
+    assert log_streams.uri_hit_totals(spark, f"{folder}/never-written").count() == 0
+    assert jobs.word_totals(spark, f"{folder}/never-written").count() == 0
 
 
 def test_update_log_snapshots_and_replays(spark, folder):
