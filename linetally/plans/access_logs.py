@@ -37,6 +37,7 @@ from linetally.operators.sketches import approx_distinct, hash_sample
 from linetally.plans.reporting import publish_report
 from linetally.plans.tables import LOG_PLACE, log_lines
 from linetally.plans.workspace import materialize, new_scratch
+from linetally.sources.guard import check_output_for
 from linetally.sources.text_files import read_kv_text, write_kv_text, write_text_lines
 
 # Name of an access-log file: api-access.<yyyy-MM-dd>.node<N>.log
@@ -200,9 +201,12 @@ def sorted_uri_report(
     """
     logs = log_lines(spark, tables_dir)
     scratch = new_scratch(spark, "sorted_uri_report")
-    stored = materialize(uri_hit_counts(logs), f"{scratch}/counts")
-    write_kv_text(
-        stored, output or f"{scratch}/report", mode="overwrite", single_file=single_file
+    stored = publish_report(
+        uri_hit_counts(logs),
+        output or f"{scratch}/report",
+        scratch,
+        inputs=(logs,),
+        single_file=single_file,
     )
     return number_by_key(stored, "key", "pos", f"{scratch}/ranged").select("pos", "key", "cnt")
 
@@ -237,24 +241,25 @@ def uri_hits_per_day(
 ) -> DataFrame:
     """Hits per (request date, URI) of well-formed lines, stored one folder per day.
 
-    Dynamic partition overwrite replaces only the days present in the input.
+    Dynamic partition overwrite replaces only the days present in the input;
+    the result holds those days alone.
     """
-    lines = well_formed_lines(log_lines(spark, tables_dir), ("event_time", "uri"))
+    logs = log_lines(spark, tables_dir)
+    scratch = new_scratch(spark, "uri_hits_per_day")
+    path = output or f"{scratch}/report"
+    check_output_for(path, logs)
+    lines = well_formed_lines(logs, ("event_time", "uri"))
     counts = lines.groupBy(F.to_date("event_time").alias("day"), F.col("uri").alias("key")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
-    path = output or f"{new_scratch(spark, 'uri_hits_per_day')}/report"
+    stored = materialize(counts, f"{scratch}/counts")
     (
-        counts.write.mode("overwrite")
+        stored.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)
     )
-    return (
-        spark.read.schema("key string, cnt bigint, day date")
-        .parquet(path)
-        .select("day", "key", "cnt")
-    )
+    return stored
 
 
 # ---------------------------------------------------------------- traffic profiles
@@ -490,6 +495,7 @@ def log_line_quarantine(
         parsed.select(*LOG_PLACE, "line", "ingested_at", "well_formed"), LOG_PLACE
     )
     path = output or f"{new_scratch(spark, 'log_line_quarantine')}/split"
+    check_output_for(path, logs)
     flagged.write.mode("overwrite").partitionBy("well_formed").parquet(path)
     stored = spark.read.schema(
         "log_file string, byte_offset bigint, line string, ingested_at timestamp_ntz, "

@@ -13,6 +13,7 @@ from linetally.plans.access_logs import URI_HIT_COUNTS_SQL, uri_hit_counts
 from linetally.plans.reporting import publish_report
 from linetally.plans.tables import REPORT_PLACE, log_lines, report_lines
 from linetally.plans.workspace import new_scratch
+from linetally.sources.guard import check_output_for
 from linetally.sources.text_files import read_kv_text, write_kv_text
 
 _FLAGGED_SCHEMA = (
@@ -47,19 +48,28 @@ def report_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_count_reports(
-    spark: SparkSession, tables_dir: str, output: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Total per key over all report files; malformed lines go to a quarantine.
 
     One pass writes the parsed lines split by validity (a table partitioned by
     ``valid``); the totals are summed from the valid part and published as a
-    sorted report, and ``<scratch>/lines/valid=false`` is the quarantine.
+    sorted report. The other lines, with file and line number, replace the
+    Parquet table at ``quarantine``.
     """
     reports = report_lines(spark, tables_dir)
+    if quarantine is not None:
+        check_output_for(quarantine, reports)
     scratch = new_scratch(spark, "merge_count_reports")
     split_path = f"{scratch}/lines"
     parsed_report_lines(reports).write.partitionBy("valid").parquet(split_path)
     stored = spark.read.schema(_FLAGGED_SCHEMA).parquet(split_path)
+    if quarantine is not None:
+        rejected = stored.where(~F.col("valid")).select(*REPORT_PLACE, "line")
+        rejected.write.mode("overwrite").parquet(quarantine)
     totals = merge_counts(stored.where("valid").select("key", "cnt"))
     published = publish_report(totals, output or f"{scratch}/report", scratch, inputs=(reports,))
     return published.orderBy("key")

@@ -18,10 +18,17 @@ from linetally.operators.parse import uri_rows
 from linetally.plans.reporting import publish_report
 from linetally.plans.tables import landed_files
 from linetally.plans.workspace import new_scratch
-from linetally.sources.file_table import decoded_files, file_line_stats, file_lines, listed_files
-from linetally.sources.guard import check_output_path
+from linetally.sources.file_table import (
+    decoded_files,
+    file_line_stats,
+    file_lines,
+    files_without_lines,
+    listed_files,
+)
+from linetally.sources.guard import check_output_for, check_output_path
+from linetally.sources.paths import empty_input_files
 from linetally.sources import text_files
-from linetally.sources.text_files import land_lines, read_landed_lines
+from linetally.sources.text_files import clear_landed_files, land_lines, read_landed_lines
 
 
 def scan_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,17 +57,21 @@ def source_file_name(path: str = "path"):
     return F.element_at(F.split(F.col(path), "/"), -1)
 
 
+def _names_without_lines(files: DataFrame) -> DataFrame:
+    return files_without_lines(files).select(source_file_name().alias("source_file"))
+
+
 def ingest_logs(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Land the lines of every visible file into ``dest``, one folder per file name.
 
-    The landing runs twice: the second run replaces each file's folder, so
-    the store holds every line exactly once. Returns the store as
-    ``(source_file, line)``.
+    Landing a file again replaces its earlier copy, also when the file has no
+    lines any more. Returns the store as ``(source_file, line)``.
     """
     files = landed_files(spark, tables_dir)
     lines = file_lines(files).select(source_file_name().alias("source_file"), "line")
     target = dest or f"{new_scratch(spark, 'ingest_logs')}/landed"
-    land_lines(lines, target)
+    check_output_for(target, files)
+    clear_landed_files(_names_without_lines(files), target)
     land_lines(lines, target)
     return read_landed_lines(spark, target)
 
@@ -75,8 +86,13 @@ def ingest_log_files(spark: SparkSession, paths: str | Sequence[str], dest: str)
     """
     inputs = [paths] if isinstance(paths, str) else list(paths)
     check_output_path(dest, inputs)
-    lines = text_files.scan_text_lines(spark, inputs).select(
-        source_file_name().alias("source_file"), "line"
+    scanned = text_files.scan_text_lines(spark, inputs)
+    check_output_for(dest, scanned)
+    lines = scanned.select(source_file_name().alias("source_file"), "line")
+    empty = spark.createDataFrame([(path,) for path in empty_input_files(scanned)], "path string")
+    short = text_files.list_short_files(spark, inputs)
+    clear_landed_files(
+        _names_without_lines(short).union(empty.select(source_file_name())), dest
     )
     land_lines(lines, dest)
     return read_landed_lines(spark, dest)

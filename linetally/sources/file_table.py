@@ -40,11 +40,11 @@ def visible_files(files: DataFrame, path: str = "path") -> DataFrame:
 def uncompressed(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
     """Replace the content of ``.gz`` files by its decompressed bytes.
 
-    Only the compressed rows pass through Python; the others stay in the JVM.
+    Python gets the bytes of compressed files only, and null for the others.
     """
-    gz = files.where(is_gzip_path(path)).withColumn(content, gunzip(F.col(content)))
-    plain = files.where(~is_gzip_path(path))
-    return plain.unionByName(gz)
+    packed = F.when(is_gzip_path(path), F.col(content))
+    unpacked = F.when(is_gzip_path(path), gunzip(packed)).otherwise(F.col(content))
+    return files.withColumn(content, unpacked)
 
 
 def decoded_files(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
@@ -89,6 +89,18 @@ def file_line_stats(files: DataFrame, path: str = "path", content: str = "conten
     )
 
 
+def files_without_lines(
+    files: DataFrame, path: str = "path", content: str = "content"
+) -> DataFrame:
+    """The paths of visible files that hold no line.
+
+    A plain file of more than three bytes, the length of a BOM, holds a line, so
+    only shorter and compressed files are decoded.
+    """
+    may_be_empty = is_gzip_path(path) | (F.length(content) <= 3)
+    return file_line_stats(files.where(may_be_empty), path, content).where("n_lines = 0").select(path)
+
+
 def listed_files(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
     """Visible, non-empty files with their stored size: ``(path, length, modified_at)``."""
     return (

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.text import ColumnOrName, _col
+from linetally.sources.paths import path_exists
 
 KV_SEPARATOR = "\t"
 
@@ -23,6 +24,12 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def _file_path():
+    """The path of the file being read, as the file system spells it."""
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded)
+
+
 def scan_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per line: ``(path, line)``.
 
@@ -31,7 +38,7 @@ def scan_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     column is used, so partition-style folders (``k=v``) add no columns.
     """
     return spark.read.text(_as_list(paths)).select(
-        F.col("_metadata.file_path").alias("path"),
+        _file_path().alias("path"),
         F.make_valid_utf8("value").alias("line"),
     )
 
@@ -47,7 +54,7 @@ def scan_whole_files(spark: SparkSession, path: str | Sequence[str]) -> DataFram
     Each file must fit in one row; use ``scan_text_lines`` for large logs.
     """
     return spark.read.text(_as_list(path), wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"),
+        _file_path().alias("path"),
         F.make_valid_utf8("value").alias("content"),
     )
 
@@ -67,6 +74,15 @@ def list_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     )
 
 
+def list_short_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Files of at most 128 KB with their bytes: ``(path, content)``.
+
+    A gzip file without content is not longer, whatever its header holds.
+    """
+    files = spark.read.format("binaryFile").load(_as_list(path))
+    return files.where(F.col("length") <= 128 * 1024).select("path", "content")
+
+
 def write_text_lines(
     df: DataFrame, path: str, line: ColumnOrName = "line", mode: str = "errorifexists"
 ) -> None:
@@ -121,14 +137,16 @@ def read_kv_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Read ``key<TAB>count`` report files back into ``(key, cnt)``.
 
     Each line is split at its last TAB, so keys holding tabs survive. This is
-    the reader for reports this library wrote: a count that is not a number
-    fails the job. For reports of unknown quality, parse lines with
+    the reader for reports this library wrote: a line without a TAB
+    or with a count that is not a number fails the job. For reports of unknown quality, parse lines with
     ``linetally.functions.parse_report_line``, which sets bad lines aside.
     """
     raw = spark.read.text(_as_list(path)).select(F.col("value").alias("line"))
     value = F.substring_index("line", KV_SEPARATOR, -1)
-    return raw.where(F.instr("line", KV_SEPARATOR) > 0).select(
-        F.substr("line", F.lit(1), F.length("line") - F.length(value) - F.lit(1)).alias("key"),
+    key = F.substr("line", F.lit(1), F.length("line") - F.length(value) - F.lit(1))
+    no_tab = F.raise_error(F.concat(F.lit("report line without a TAB: "), "line"))
+    return raw.select(
+        F.when(F.instr("line", KV_SEPARATOR) > 0, key).otherwise(no_tab).alias("key"),
         value.cast("bigint").alias("cnt"),
     )
 
@@ -152,6 +170,24 @@ def land_lines(lines: DataFrame, dest: str, source_file: str = "source_file") ->
     )
 
 
+def clear_landed_files(names: DataFrame, dest: str, source_file: str = "source_file") -> None:
+    """Replace the landed copies of the named files, which now hold no line, by nothing.
+
+    ``land_lines`` gets no rows of such files, so it leaves their folders alone.
+    Only files with an earlier copy under ``dest`` are touched, one at a time.
+    Call it before ``land_lines``: a file of the same name may hold lines.
+    """
+    spark = names.sparkSession
+    if not path_exists(spark, dest):
+        return
+    landed = read_landed_lines(spark, dest, source_file).select(source_file).distinct()
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    nothing = spark.createDataFrame([], "value string")
+    for row in names.join(landed, source_file, "left_semi").distinct().toLocalIterator():
+        folder = f"{source_file}={escape.escapePathName(row[0])}"
+        nothing.write.mode("overwrite").text(f"{dest}/{folder}")
+
+
 def read_landed_lines(spark: SparkSession, dest: str, source_file: str = "source_file") -> DataFrame:
     """Read a landed store back as ``(source_file, line)``; file names stay strings."""
     return (

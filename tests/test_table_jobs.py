@@ -172,11 +172,10 @@ def test_per_day_report_replaces_only_present_days(spark, data_root, tmp_path):
     first = sorted(map(tuple, A.uri_hits_per_day(spark, path, output=out).collect()))
     again = sorted(map(tuple, A.uri_hits_per_day(spark, path, output=out).collect()))
     assert first == again
-    old = [r for r in first if r[1] == "old/uri"]
-    assert len(old) == 1 and old[0][2] == 5
-    fresh = [r for r in first if r[1] != "old/uri"]
+    old = spark.read.parquet(out).where("key = 'old/uri'").collect()
+    assert [r["cnt"] for r in old] == [5]
     assert_same_rows(
-        spark.createDataFrame(fresh, "day date, key string, cnt bigint"),
+        spark.createDataFrame(first, "day date, key string, cnt bigint"),
         duck_for(path),
         A.URI_HITS_PER_DAY_SQL,
     )
