@@ -378,13 +378,14 @@ def hot_key_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gateway health
 
 
+# Durations beyond 64 bits are counted as lines but left out of minimum, maximum and mean.
 # A gateway timeout line, once trimmed: [ERROR][<time>][GATEWAY:]upstream timeout after <n> ms
 TIMEOUT_LINE_PATTERN = (
     r"^\[ERROR\]\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}\]"
-    r"\[GATEWAY:\]upstream timeout after ([0-9]{1,18}) ms\z"
+    r"\[GATEWAY:\]upstream timeout after ([0-9]+) ms\z"
 )
 # A URI that carries the response status and duration: <uri> <status> <n>ms
-TIMED_URI_PATTERN = r"^(.*) ([0-9]{3}) ([0-9]{1,18})ms\z"
+TIMED_URI_PATTERN = r"^(.*) ([0-9]{3}) ([0-9]+)ms\z"
 
 
 def gateway_timeouts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,7 +409,7 @@ def gateway_timeouts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame
         [
             *(F.col(c) for c in LOG_PLACE),
             floor_to_hour("_time").alias("hour"),
-            F.regexp_extract("_trimmed", TIMEOUT_LINE_PATTERN, 1).cast("bigint").alias("ms"),
+            F.regexp_extract("_trimmed", TIMEOUT_LINE_PATTERN, 1).try_cast("bigint").alias("ms"),
         ],
     )
     return physical_lines(timeouts, LOG_PLACE).groupBy("hour").agg(
@@ -430,7 +431,7 @@ def uri_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         [
             F.regexp_extract("uri", TIMED_URI_PATTERN, 1).alias("key"),
             F.regexp_extract("uri", TIMED_URI_PATTERN, 2).alias("status"),
-            F.regexp_extract("uri", TIMED_URI_PATTERN, 3).cast("bigint").alias("ms"),
+            F.regexp_extract("uri", TIMED_URI_PATTERN, 3).try_cast("bigint").alias("ms"),
         ],
     )
     return timed.groupBy("key", "status").agg(
@@ -461,7 +462,7 @@ def uri_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         [
             F.regexp_extract("uri", TIMED_URI_PATTERN, 1).alias("key"),
             F.regexp_extract("uri", TIMED_URI_PATTERN, 2).alias("status"),
-            F.regexp_extract("uri", TIMED_URI_PATTERN, 3).cast("bigint").alias("ms"),
+            F.regexp_extract("uri", TIMED_URI_PATTERN, 3).try_cast("bigint").alias("ms"),
         ],
     )
     q = timed.groupBy("key", "status").agg(
@@ -691,26 +692,26 @@ FROM ({PHYSICAL_LOG_LINES_SQL}) WHERE line IS NOT NULL
 """
 TIMEOUT_LINE_SQL_PATTERN = (
     r"'^\[ERROR\]\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}\]"
-    r"\[GATEWAY:\]upstream timeout after ([0-9]{1,18}) ms$'"
+    r"\[GATEWAY:\]upstream timeout after ([0-9]+) ms$'"
 )
 GATEWAY_TIMEOUTS_PER_HOUR_SQL = f"""
 SELECT date_trunc('hour', strptime(substr(t, 9, 23), '%Y-%m-%d %H:%M:%S,%g')) AS hour,
        count(*)::BIGINT AS timeouts,
        min(ms)::BIGINT AS min_ms, max(ms)::BIGINT AS max_ms, round(avg(ms), 3)::DOUBLE AS avg_ms
-FROM (SELECT *, CAST(regexp_extract(t, {TIMEOUT_LINE_SQL_PATTERN}, 1) AS BIGINT) AS ms
+FROM (SELECT *, TRY_CAST(regexp_extract(t, {TIMEOUT_LINE_SQL_PATTERN}, 1) AS BIGINT) AS ms
       FROM (SELECT {TRIMMED_SQL} AS t FROM ({PHYSICAL_LOG_LINES_SQL}) WHERE line IS NOT NULL)
       WHERE regexp_matches(t, {TIMEOUT_LINE_SQL_PATTERN})
         AND try_strptime(substr(t, 9, 23), '%Y-%m-%d %H:%M:%S,%g') IS NOT NULL)
 GROUP BY ALL
 """
 URI_LATENCY_PROFILE_SQL = f"""
-SELECT regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$', 1) AS key,
-       regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$', 2) AS status,
+SELECT regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]+)ms$', 1) AS key,
+       regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]+)ms$', 2) AS status,
        count(*)::BIGINT AS requests,
        min(ms)::BIGINT AS min_ms, max(ms)::BIGINT AS max_ms, round(avg(ms), 3)::DOUBLE AS avg_ms
-FROM (SELECT uri, CAST(regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$', 3) AS BIGINT) AS ms
+FROM (SELECT uri, TRY_CAST(regexp_extract(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]+)ms$', 3) AS BIGINT) AS ms
       FROM ({WELL_FORMED_LOG_LINES_SQL})
-      WHERE regexp_matches(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]{{1,18}})ms$'))
+      WHERE regexp_matches(uri, '^((?s:.*)) ([0-9]{{3}}) ([0-9]+)ms$'))
 GROUP BY ALL
 """
 HOT_KEY_SHARE_SQL = f"""
