@@ -9,7 +9,7 @@ map task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.text import extract_first_field, has_first_field, tokens
@@ -18,7 +18,7 @@ from linetally.operators.lines import physical_lines, tokenize
 from linetally.operators.sketches import approx_distinct, heavy_hitters
 from linetally.plans.reporting import publish_report
 from linetally.plans.tables import NOTE_PLACE, note_lines
-from linetally.plans.workspace import new_scratch
+from linetally.plans.workspace import materialize, new_scratch
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,6 +157,29 @@ def word_count_per_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toks.groupBy("doc_name", "token").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def doc_key_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` tokens that best set each document apart: ``(doc_name, rank, token, cnt, score)``.
+
+    A token's score is its occurrences in the document times ``ln(N / d)``, where ``d``
+    of all ``N`` documents hold it. Scores equal to 9 decimals rank by token bytes.
+    Occurrences are counted per document first, so a frequent token costs one row per
+    document in the join, which adaptive execution splits if it is skewed.
+    """
+    scratch = new_scratch(spark, "doc_key_terms")
+    counts = materialize(word_count_per_doc(spark, tables_dir), f"{scratch}/counts")
+    n_docs = counts.select("doc_name").distinct().count()
+    spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("d"))
+    scored = counts.join(spread, "token").withColumn(
+        "score", F.col("cnt") * F.log(F.lit(float(n_docs)) / F.col("d"))
+    )
+    best_first = Window.partitionBy("doc_name").orderBy(F.round("score", 9).desc(), "token")
+    return (
+        scored.withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= k)
+        .select("doc_name", "rank", "token", "cnt", "score")
+    )
+
+
 def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row ``n_tokens``: a HyperLogLog estimate of the number of distinct tokens."""
     notes = note_lines(spark, tables_dir).where(F.col("line").isNotNull())
@@ -218,3 +241,17 @@ FROM ({TOKEN_OCCURRENCES_SQL}) GROUP BY token
 WORD_COUNT_PER_DOC_SQL = (
     f"SELECT doc_name, token, count(*)::BIGINT AS cnt FROM ({TOKEN_OCCURRENCES_SQL}) GROUP BY ALL"
 )
+DOC_KEY_TERMS_SQL = f"""
+WITH counts AS ({WORD_COUNT_PER_DOC_SQL}),
+spread AS (SELECT token, count(*) AS d FROM counts GROUP BY token),
+scored AS (
+    SELECT doc_name, token, cnt,
+           cnt * ln((SELECT count(DISTINCT doc_name) FROM counts)::DOUBLE / d) AS score
+    FROM counts JOIN spread USING (token)
+)
+SELECT doc_name, rank::INTEGER AS rank, token, cnt, score FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY doc_name ORDER BY round(score, 9) DESC, encode(token)
+    ) AS rank FROM scored
+) WHERE rank <= 10
+"""

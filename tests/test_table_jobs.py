@@ -9,7 +9,9 @@ import pytest
 from linetally.plans import access_logs as A
 from linetally.plans import count_reports as C
 from linetally.plans import landing as L
+from linetally.plans import log_table as T
 from linetally.plans import notes as N
+from linetally.plans import user_traffic as U
 from tests.conftest import assert_same_rows, duck_for
 
 JOBS = [
@@ -38,6 +40,10 @@ JOBS = [
     (A.gateway_timeouts_per_hour, A.GATEWAY_TIMEOUTS_PER_HOUR_SQL),
     (A.uri_latency_profile, A.URI_LATENCY_PROFILE_SQL),
     (A.hot_key_share, A.HOT_KEY_SHARE_SQL),
+    (T.access_log_table, T.ACCESS_LOG_TABLE_SQL),
+    (T.log_coverage_gaps, T.LOG_COVERAGE_GAPS_SQL),
+    (U.uri_call_flow, U.URI_CALL_FLOW_SQL),
+    (U.user_peak_rates, U.USER_PEAK_RATES_SQL),
     (N.lines_with_first_field, N.LINES_WITH_FIRST_FIELD_SQL),
     (N.first_fields, N.FIRST_FIELDS_SQL),
     (N.tokenize_lines, N.TOKENIZED_LINES_SQL),
@@ -46,6 +52,7 @@ JOBS = [
     (N.word_count_report, N.WORD_COUNTS_SQL),
     (N.token_vocabulary, N.TOKEN_VOCABULARY_SQL),
     (N.word_count_per_doc, N.WORD_COUNT_PER_DOC_SQL),
+    (N.doc_key_terms, N.DOC_KEY_TERMS_SQL),
     (C.read_count_reports, C.VALID_REPORT_LINES_SQL),
     (C.report_line_quarantine, C.INVALID_REPORT_LINES_SQL),
     (C.merge_count_reports, C.MERGED_REPORT_COUNTS_SQL),
