@@ -18,7 +18,6 @@ from linetally.operators.sessions import sessionize
 from linetally.operators.sketches import (
     approx_distinct,
     hash_sample,
-    heavy_hitter_summary,
     heavy_hitters,
 )
 
@@ -28,7 +27,6 @@ __all__ = [
     "distinct_keys",
     "filter_has_first_field",
     "hash_sample",
-    "heavy_hitter_summary",
     "heavy_hitters",
     "merge_counts",
     "number_by_key",

@@ -1,32 +1,38 @@
 """Approximate operators: distinct-count sketches, heavy hitters and sampling.
 
 Each one bounds what crosses the shuffle independently of the data size:
-HyperLogLog sketches are fixed-size per group, the heavy-hitter summary is at
-most ``k`` counters per partition, and hash sampling keeps a fixed fraction.
+HyperLogLog sketches are fixed-size per group, a frequent-items sketch holds a
+fixed number of counters per task, and hash sampling keeps a fixed fraction.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import ColumnOrName, _col
+from linetally.plans.workspace import materialize
 
 # log2 of the number of HyperLogLog buckets: 2^14 buckets give a relative
 # standard error near 0.8%, and small sets are kept as exact coupon lists.
 HLL_LG_K = 14
+# A frequent-items sketch that tracks m items is off by at most this factor / m of all items.
+SKETCH_ERROR_FACTOR = 3.5
+# tasks that merge the sketches of all others before the last merge
+SKETCH_GROUPS = 64
 
 
 def approx_distinct(c: ColumnOrName, lg_k: int = HLL_LG_K) -> Column:
     """Aggregate: estimated number of distinct non-null values (HyperLogLog).
 
     Built on ``hll_sketch_agg``, whose partial sketches merge on the map side,
-    so each group ships one fixed-size sketch per map task. The sketch skips
-    empty strings, so every value gets the same one-character prefix first:
+    so each group ships one fixed-size sketch per map task. A task that meets more
+    than ``spark.sql.objectHashAggregate.sortBased.fallbackThreshold`` groups (128 by
+    default) sorts its rows instead; raise it where executors can hold more sketches.
+    The sketch skips empty strings, so every value gets the same one-character prefix first:
     that keeps values distinct and lets the empty string count as a value.
     """
     tagged = F.concat(F.lit("v"), _col(c).cast("string"))
@@ -49,47 +55,6 @@ def hash_sample(df: DataFrame, fraction: float, keys: Sequence[str], seed: int =
     return df.where(h < F.lit(threshold))
 
 
-def _misra_gries(k: int, column: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            total += len(values)
-            counters = counters.add(values.value_counts(), fill_value=0)
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count from every counter and
-                # drop those that reach zero: each such step removes at least
-                # (k+1) times the amount by which any one count is lowered.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"item": counters.index.astype(object), "cnt": counters.astype("int64")})
-        out = pd.concat(
-            [out, pd.DataFrame({"item": [None], "cnt": [total]})], ignore_index=True
-        )
-        yield out
-
-    return summarize
-
-
-def heavy_hitter_summary(df: DataFrame, item: str, error: float) -> DataFrame:
-    """Merged Misra-Gries summary ``(item, cnt)`` of a column, plus one row
-    with a null item whose cnt is N, the number of non-null items.
-
-    Each partition keeps ``k = ceil(1/error) - 1`` counters, which undercount
-    an item by at most ``n_partition / (k + 1)``; summing the summaries per
-    item bounds the total undercount by ``error * N``. Only ``k + 1`` rows per
-    partition cross the shuffle, whatever the data size or skew.
-    """
-    if not 0.0 < error < 1.0:
-        raise ValueError("error must lie in (0, 1)")
-    k = max(1, math.ceil(1.0 / error) - 1)
-    summaries = df.select(F.col(item).cast("string").alias("item")).mapInPandas(
-        _misra_gries(k, "item"), "item string, cnt bigint"
-    )
-    return summaries.groupBy("item").agg(F.sum("cnt").alias("cnt"))
-
-
 def heavy_hitters(
     df: DataFrame,
     item: str,
@@ -100,34 +65,44 @@ def heavy_hitters(
 ) -> DataFrame:
     """Items holding at least ``support`` of all occurrences, with their counts.
 
-    Pass 1 keeps a Misra-Gries summary per partition (see
-    ``heavy_hitter_summary``), writes the merged summary to ``scratch`` and
-    reads N back as one number. Estimates never exceed true counts and fall
-    short by at most ``error * N``, so every item at or above ``support * N``
-    has an estimate of at least ``(support - error) * N``, and at most
-    ``1 / (support - error)`` items can reach that: the candidate list has a
-    proven size bound.
+    Pass 1 keeps a frequent-items sketch per task and writes the candidates to
+    ``scratch``. The sketches meet in ``SKETCH_GROUPS`` tasks before the last one
+    merges them, so no task receives one from every other. With ``N`` non-null items,
+    a sketched count lies between the true one and ``error * N`` above it. So every
+    item sought is a candidate, and there are at most ``1 / (support - error)``.
 
     With ``verify`` (the default), pass 2 broadcasts the candidates, counts
-    them exactly with a semi-join and returns those at or above
-    ``support * N`` with exact counts. Without it, the candidates are returned
-    with their estimates (each within ``error * N``; none below
-    ``(support - error) * N``).
+    them exactly and returns those at or above ``support * N`` with exact counts.
+    Without it, the candidates are returned with counts that never exceed the true
+    ones and fall short by at most ``error * N``.
     """
     if not 0.0 < error < support <= 1.0:
         raise ValueError("need 0 < error < support <= 1")
-    heavy_hitter_summary(df, item, error).write.mode("errorifexists").parquet(scratch)
-    merged = df.sparkSession.read.parquet(scratch)
-    total = merged.where(F.col("item").isNull()).agg(F.sum("cnt")).first()[0] or 0
-    candidates = merged.where(
-        F.col("item").isNotNull() & (F.col("cnt") >= F.lit((support - error) * total))
+    sketch_error = min(error, support / 3)
+    tracked = math.ceil(SKETCH_ERROR_FACTOR / sketch_error)
+    most = math.ceil(1 / (support - sketch_error))
+    items = df.select(F.col(item).cast("string").alias("item")).where(F.col("item").isNotNull())
+    merged = (
+        items.groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("_group"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
+            F.count(F.lit(1)).alias("n"),
+        )
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
+        .where(F.col("n") > 0)
+    )
+    candidates = materialize(
+        merged.select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
+        .where(F.col("count") >= F.col("n") * support)
+        .select("item", (F.col("count") - F.floor(F.col("n") * error)).alias("cnt"), "n"),
+        scratch,
     )
     if not verify:
-        return candidates
-    exact = (
-        df.select(F.col(item).cast("string").alias("item"))
-        .join(F.broadcast(candidates.select("item")), "item", "left_semi")
-        .groupBy("item")
+        return candidates.select("item", "cnt")
+    return (
+        items.join(F.broadcast(candidates.select("item", "n")), "item")
+        .groupBy("item", "n")
         .agg(F.count(F.lit(1)).alias("cnt"))
+        .where(F.col("cnt") >= F.col("n") * support)
+        .select("item", "cnt")
     )
-    return exact.where(F.col("cnt") >= F.lit(support * total))

@@ -41,13 +41,17 @@ class UsageError(ValueError):
 
 
 def uri_hit_count(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """``(key, cnt)``: hits per URI; ``strict`` fails the job on a blank line."""
+    """``(key, cnt)``: hits per URI; ``strict`` fails the job on a blank line and
+    names its file if ``lines`` have a ``path``."""
     if not strict:
         return count_by_key(uri_rows(lines.select("line")), "key")
-    present = lines.where(F.col("line").isNotNull()).select(trim_line("line").alias("_trimmed"))
+    path = F.col("path") if "path" in lines.columns else F.lit(None).cast("string")
+    present = lines.where(F.col("line").isNotNull()).select(
+        path.alias("_path"), trim_line("line").alias("_trimmed")
+    )
     key = F.when(
         F.col("_trimmed") == "",
-        F.raise_error(F.lit("blank line in strict mode")),
+        F.raise_error(F.concat_ws(" of ", F.lit("blank line in strict mode"), "_path")),
     ).otherwise(uri_of_trimmed("_trimmed"))
     return count_by_key(present.select(key.alias("key")), "key")
 

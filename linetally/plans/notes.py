@@ -191,10 +191,8 @@ def approx_top_tokens(
 ) -> DataFrame:
     """Heavy-hitter tokens: those holding at least ``support`` of all occurrences.
 
-    A Misra-Gries summary per partition (``1/error`` counters, so at most that
-    many rows per partition are shuffled) proposes at most
-    ``1/(support - error)`` candidates; a second pass counts those exactly, so
-    the returned ``cnt`` values are exact occurrence counts.
+    A frequent-items sketch proposes at most ``1/(support - error)`` candidates; a
+    second pass counts those exactly, so the returned ``cnt`` values are exact.
     """
     scratch = new_scratch(spark, "approx_top_tokens")
     toks = tokenize(_lines(spark, tables_dir), "line")

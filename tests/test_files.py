@@ -139,7 +139,7 @@ def test_strict_runner_fails_without_touching_output(spark, folder):
     p = _write(f"{folder}/in/a.log", b"x:/a\n   \n")
     out = f"{folder}/out"
     _write(f"{out}/part-00000", b"old\t1\n")
-    with pytest.raises(Exception, match="blank line"):
+    with pytest.raises(Exception, match=r"blank line in strict mode of .*a\.log"):
         line_jobs.run_uri_hit_count(spark, [p], out, strict=True)
     assert open(f"{out}/part-00000", "rb").read() == b"old\t1\n"
     line_jobs.run_uri_hit_count(spark, [p], out)

@@ -83,3 +83,9 @@ def test_distinct_users_avoid_row_expansion(spark, tables):
     plan = plan_of(A.distinct_users_per_uri(spark, tables))
     assert nodes(plan, "Expand") == 0
     assert "SortAggregate" not in plan
+
+
+def test_top_tokens_stay_in_the_jvm(spark, tables):
+    plan = plan_of(N.approx_top_tokens(spark, tables))
+    assert "Python" not in plan and "Pandas" not in plan
+    assert "BroadcastHashJoin" in plan
