@@ -253,7 +253,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     stored table with short rows, since it is counted first. No piece may be longer than ``capacity``.
     """
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    number = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
+    # all columns, so that pieces whose documents share an id or have none spread too
+    number = F.pmod(F.xxhash64(*pieces.columns), F.lit(groups))
     fields = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
     return (
         pieces.withColumn("group", number)
