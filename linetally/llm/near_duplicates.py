@@ -301,6 +301,6 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     return sketches.drop("signature", "keys").join(named, ["set_a", "set_b", "n_shingles"], "left").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
         F.coalesce(F.coalesce("component", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
     )
