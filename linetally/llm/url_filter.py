@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.plans.workspace import materialize, new_scratch
@@ -89,6 +89,28 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     )
 
 
+def suffix_statistics(judged: DataFrame) -> DataFrame:
+    """How far each suffix of ``judged(host, rule, rule_verdict)`` is blocked, and its size.
+
+    All URLs count, those without a rule as half blocked. There is a row for each
+    ``suffix`` and ``rule`` (empty for none), in which that rule's own URLs count as
+    undecided too: their label is what the trees learn from the row. The size is an
+    order of magnitude, since an exact number would name the suffix.
+    """
+    rule = F.coalesce("rule", F.lit("")).alias("rule")
+    vote = F.when(F.col("rule_verdict") == "block", 0.5).when(F.col("rule") != "", -0.5).otherwise(0.0)
+    groups = judged.select(F.substring_index("host", ".", -2).alias("suffix"), rule, "rule_verdict")
+    counted = groups.groupBy("suffix", "rule", "rule_verdict").agg(F.count("*").alias("n"))
+    suffix = Window.partitionBy("suffix")
+    urls, votes = F.sum("n").over(suffix), F.sum(vote * F.col("n")).over(suffix)
+    return counted.select(
+        "suffix",
+        "rule",
+        (0.5 + (votes - vote * F.col("n")) / (urls + 2)).alias("suffix_block_share"),
+        F.floor(F.log10(urls)).cast("double").alias("suffix_urls"),
+    )
+
+
 def judge_urls(urls: DataFrame, rules: dict[str, str]) -> DataFrame:
     """``(page_id, host, path, rule, verdict, block_score)`` for each row of ``urls(page_id, url)``.
 
@@ -102,21 +124,11 @@ def judge_urls(urls: DataFrame, rules: dict[str, str]) -> DataFrame:
     judged = match_rules(url_parts(urls.select("page_id", "url")), rules)
     ruled = judged.where("rule IS NOT NULL").withColumn("label", (F.col("rule_verdict") == "block").cast("double"))
     scratch = new_scratch(spark, "url-filter")
-    suffixes = materialize(
-        ruled.groupBy(F.substring_index("host", ".", -2).alias("suffix")).agg(
-            ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_block_share"),
-            F.log2(F.count("*") + F.lit(1)).alias("suffix_urls"),
-        ),
-        f"{scratch}/suffixes",
-    )
+    suffixes = materialize(suffix_statistics(judged), f"{scratch}/suffixes")
 
     def featured(rows: DataFrame) -> DataFrame:
-        texted = rows.withColumn("url_text", F.coalesce("url", F.lit("")))
-        return (
-            lexical_features(texted)
-            .join(suffixes, "suffix", "left")
-            .fillna({"suffix_block_share": 0.5, "suffix_urls": 0.0})
-        )
+        texted = rows.withColumns({"url_text": F.coalesce("url", F.lit("")), "rule": F.coalesce("rule", F.lit(""))})
+        return lexical_features(texted).join(suffixes, ["suffix", "rule"])
 
     sample = materialize(
         featured(ruled.orderBy(F.xxhash64("url", "page_id"), "page_id").limit(TRAINING_URLS)).select("label", *FEATURES),
@@ -133,7 +145,7 @@ def judge_urls(urls: DataFrame, rules: dict[str, str]) -> DataFrame:
     else:
         scored = others.withColumn("block_score", F.lit(0.0))
     by_trees = scored.select(
-        "page_id", "host", "path", "rule", F.when(F.col("block_score") >= 0.5, "block").otherwise("allow").alias("verdict"), "block_score"
+        "page_id", "host", "path", F.lit(None).cast("string").alias("rule"), F.when(F.col("block_score") >= 0.5, "block").otherwise("allow").alias("verdict"), "block_score"
     )
     by_rules = judged.where("rule IS NOT NULL").select(
         "page_id", "host", "path", "rule", F.col("rule_verdict").alias("verdict"), F.lit(None).cast("double").alias("block_score")
