@@ -204,26 +204,25 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without benchmark passages, and without the documents made of little else.
 
     The columns are those of ``docs``. Documents with over 80 % of their words in
-    benchmark windows are removed; from others only the passages are cut. Each part
-    of a large benchmark is removed from what the parts before it left.
+    benchmark windows are removed; from others only the passages are cut. The windows
+    of all parts of a large benchmark are found in the original text before any is cut.
     """
-    left = docs
-    for automaton in automata(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-
-        def compute(block: pa.RecordBatch, shared=shared) -> dict[str, pa.Array]:
-            data, offsets = text_bytes(block["text"])
-            words = find_words(LOWER[data], offsets, ALPHANUMERIC)
-            texts, little = block["text"].to_pylist(), np.zeros(len(block), bool)
-            for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
-                hit, _ = shared.value.hits(words.hashes[a:b])
-                if hit.any():
-                    start = offsets[i]
-                    cut = _without_hits(texts[i].encode(), words.starts[a:b] - start, words.ends[a:b] - start, hit)
-                    texts[i] = cut.decode()
-                    little[i] = 100 * hit.sum() > MAX_HIT_PERCENT * len(hit)
-            return {"text": pa.array(texts, pa.string()), "_little": pa.array(little)}
-
-        found = with_text_results(left, "text string, _little boolean", compute)
-        left = found.where("NOT _little").select(*docs.columns)
-    return left
+    parts = [docs.sparkSession.sparkContext.broadcast(automaton) for automaton in automata(benchmark)]
+
+    def compute(block: pa.RecordBatch) -> dict[str, pa.Array]:
+        data, offsets = text_bytes(block["text"])
+        words = find_words(LOWER[data], offsets, ALPHANUMERIC)
+        texts, little = block["text"].to_pylist(), np.zeros(len(block), bool)
+        for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
+            hit = np.zeros(b - a, bool)
+            for part in parts:
+                hit |= part.value.hits(words.hashes[a:b])[0]
+            if hit.any():
+                start = offsets[i]
+                cut = _without_hits(texts[i].encode(), words.starts[a:b] - start, words.ends[a:b] - start, hit)
+                texts[i] = cut.decode()
+                little[i] = 100 * hit.sum() > MAX_HIT_PERCENT * len(hit)
+        return {"text": pa.array(texts, pa.string()), "_little": pa.array(little)}
+
+    found = with_text_results(docs, "text string, _little boolean", compute)
+    return found.where("NOT _little").select(*docs.columns)
