@@ -31,8 +31,10 @@ MAX_REPEATED_WINDOW_PERCENT = 50
 WINDOW = 3
 #: passages of fewer words are idioms, not repetition
 MIN_PASSAGE_WORDS = 10
-MAX_COVERED_PERCENT = 45
-MAX_PASSAGE_WORDS = 300
+#: both copies count, so a tenth of the text adds nothing; web corpora are commonly cut there
+MAX_COVERED_PERCENT = 20
+#: a long paragraph; refrains, quotations and set phrases are shorter
+MAX_PASSAGE_WORDS = 100
 #: markup and table signs; running text has hardly any
 MAX_SYMBOLS_PERCENT = 20
 
@@ -157,7 +159,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: under 50 words, or more than half of the words in repeated
     windows of three. Beyond that a text is rejected when repeated passages of ten
-    or more words cover over 45 % of its words, or when one is longer than 300
+    or more words cover over 20 % of its words, or when one is longer than 100
     words, or when there are over 20 signs of ``#*$%&|<>`` for 100 words. A null text has no words and fails. Columns of ``docs`` that are named
     like a result are replaced; all rows stay.
     """
