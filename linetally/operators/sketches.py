@@ -88,8 +88,8 @@ def heavy_hitters(
             F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
             F.count(F.lit(1)).alias("n"),
         )
+        .groupBy(F.lit(0).alias("_all"))  # no row at all without items, which can't be combined
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
-        .where(F.col("n") > 0)
     )
     candidates = materialize(
         merged.select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))

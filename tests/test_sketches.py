@@ -76,6 +76,12 @@ def test_heavy_hitters_on_skewed_stream(spark):
     assert {r["item"]: r["cnt"] for r in verified.collect()} == heavy
 
 
+def test_heavy_hitters_of_no_items(spark):
+    none = spark.createDataFrame([(None,)], "token string")
+    for table in (none, none.limit(0)):
+        assert heavy_hitters(table, "token", 0.01, 0.002, new_scratch(spark, "hh")).isEmpty()
+
+
 def test_hash_sample_keeps_copies_together(spark):
     rows = [(f"f{i % 3}", i) for i in range(20000)]
     df = spark.createDataFrame(rows + rows[:5000], "log_file string, byte_offset bigint")
