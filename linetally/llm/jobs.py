@@ -1,7 +1,8 @@
 """The text-preparation operations as jobs over a folder of Parquet tables.
 
 Each job takes the session and the folder that holds ``documents``, ``pages``,
-``benchmark`` and ``labels``, and returns one row per document, page or piece.
+``benchmark``, ``labels`` and ``embeddings``, and returns one row per document, page or
+piece, or for each pair that its description names.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.decontamination import find_benchmark_words
+from linetally.llm.exact_duplicates import exact_duplicates
 from linetally.llm.language_id import identify_language, train_language_models
+from linetally.llm.lexical_search import ranked_search
 from linetally.llm.line_dedup import drop_shared_lines
 from linetally.llm.near_duplicates import near_duplicates
 from linetally.llm.packing import cut_pieces, pack_pieces
@@ -21,6 +24,7 @@ from linetally.llm.repeated_passages import remove_repeated_passages
 from linetally.llm.toxicity import score_toxicity, train_toxicity
 from linetally.llm.url_filter import judge_urls
 from linetally.llm.warc import capture_index, write_archives
+from linetally.llm.whitening import whiten
 from linetally.plans.workspace import materialize, new_scratch
 
 TOKENIZER = "word_bpe_49k.json"
@@ -118,3 +122,27 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     return judge_quality(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along each of the 32 strongest components, in units of its deviation."""
+    vectors = whiten(_table(spark, tables_dir, "embeddings"))
+    return vectors.select("*", F.posexplode("whitened").alias("place", "along")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("along").alias("whitened"),
+        F.col("explained")[F.col("place")].alias("explained"),
+        "identity_error",
+    )
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of equal text, white space aside, and which one of them stays."""
+    return exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
