@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators.aggregate import count_by_key
-from linetally.operators.parse import uri_rows
+from linetally.operators.parse import select_where, uri_rows
 from linetally.plans.reporting import publish_report
 from linetally.plans.tables import landed_files
 from linetally.plans.workspace import new_scratch
@@ -26,7 +26,6 @@ from linetally.sources.file_table import (
     listed_files,
 )
 from linetally.sources.guard import check_output_for, check_output_path
-from linetally.sources.paths import empty_input_files
 from linetally.sources import text_files
 from linetally.sources.text_files import clear_landed_files, land_lines, read_landed_lines
 
@@ -44,7 +43,7 @@ def list_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_whole_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(path, content)``: the full decoded text of each visible, non-empty file."""
     texts = decoded_files(landed_files(spark, tables_dir))
-    return texts.where(F.col("text") != "").select("path", F.col("text").alias("content"))
+    return select_where(texts, F.col("text") != "", [F.col("path"), F.col("text").alias("content")])
 
 
 def file_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,11 +88,9 @@ def ingest_log_files(spark: SparkSession, paths: str | Sequence[str], dest: str)
     scanned = text_files.scan_text_lines(spark, inputs)
     check_output_for(dest, scanned)
     lines = scanned.select(source_file_name().alias("source_file"), "line")
-    empty = spark.createDataFrame([(path,) for path in empty_input_files(scanned)], "path string")
     short = text_files.list_short_files(spark, inputs)
-    clear_landed_files(
-        _names_without_lines(short).union(empty.select(source_file_name())), dest
-    )
+    empty = text_files.list_empty_files(spark, inputs)
+    clear_landed_files(_names_without_lines(short).union(empty.select(source_file_name())), dest)
     land_lines(lines, dest)
     return read_landed_lines(spark, dest)
 

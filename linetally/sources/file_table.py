@@ -65,11 +65,12 @@ def file_lines(
     texts = decoded_files(files, path, content).select(
         path, split_lines(strip_bom("text")).alias("_lines")
     )
+    # The outer form: for the inner one Spark adds a filter on the array's size and
+    # pushes it below the decoding, which would then run twice.
     if line_no is None:
-        return texts.select(path, F.explode("_lines").alias("line"))
-    return texts.select(path, F.posexplode("_lines").alias("_pos", "line")).select(
-        path, (F.col("_pos") + 1).alias(line_no), "line"
-    )
+        return texts.select(path, F.explode_outer("_lines").alias("line")).where("line IS NOT NULL")
+    lines = texts.select(path, F.posexplode_outer("_lines").alias("_pos", "line"))
+    return lines.where("line IS NOT NULL").select(path, (F.col("_pos") + 1).alias(line_no), "line")
 
 
 def file_line_stats(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:

@@ -32,8 +32,8 @@ def _full(path: str) -> tuple[str, str, str]:
     spark = SparkSession.getActiveSession()
     default = "file:///"
     if spark is not None:
-        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
-        default = hadoop.get("fs.defaultFS") or default
+        settings = spark.sparkContext._jsc.hadoopConfiguration()
+        default = settings.get("fs.defaultFS") or default
     default_scheme, default_host, _ = _PARTS.fullmatch(default).groups()
     scheme = scheme or default_scheme
     if scheme == "file":

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,12 +15,18 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    given = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(given)
+    try:
+        spark.read.schema("value string").text(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+    return True
 
 
-def _file_indexes(df: DataFrame) -> Iterator:
-    """Spark's own listing of each set of files that ``df`` reads."""
+def input_roots(df: DataFrame) -> list[str]:
+    """The files and folders that ``df`` was told to read, patterns expanded."""
+    roots = []
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     for i in range(leaves.size()):
         leaf = leaves.apply(i)
@@ -29,28 +34,6 @@ def _file_indexes(df: DataFrame) -> Iterator:
             continue
         relation = leaf.relation()
         if relation.getClass().getSimpleName() == "HadoopFsRelation":
-            yield relation.location()
-
-
-def input_roots(df: DataFrame) -> list[str]:
-    """The files and folders that ``df`` was told to read, patterns expanded."""
-    roots = []
-    for index in _file_indexes(df):
-        paths = index.rootPaths()
-        roots.extend(paths.apply(k).toString() for k in range(paths.size()))
+            paths = relation.location().rootPaths()
+            roots.extend(paths.apply(k).toString() for k in range(paths.size()))
     return roots
-
-
-def empty_input_files(df: DataFrame) -> list[str]:
-    """The paths of the zero-length files among the inputs of ``df``.
-
-    Spark lists such files but gives no rows for them, not even for whole files.
-    """
-    empty = []
-    for index in _file_indexes(df):
-        files = index.allFiles().iterator()
-        while files.hasNext():
-            status = files.next()
-            if status.getLen() == 0:
-                empty.append(status.getPath().toString())
-    return empty

@@ -83,6 +83,20 @@ def list_short_files(spark: SparkSession, path: str | Sequence[str]) -> DataFram
     return files.where(F.col("length") <= 128 * 1024).select("path", "content")
 
 
+def list_empty_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """The visible files without a single byte: ``(path)``.
+
+    Spark lists such files but reads no row from them, so they are the listed files
+    that the binaryFile source has no row for.
+    """
+    files = spark.read.format("binaryFile").load(_as_list(path))
+    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "name string")
+    names = listed.select(F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B"))).alias("path"))
+    location = F.regexp_replace("path", "^[a-zA-Z]+:/+", "/")  # written file:/ here and file:/// there
+    filled = files.select(location.alias("location"))
+    return names.withColumn("location", location).join(filled, "location", "left_anti").select("path")
+
+
 def write_text_lines(
     df: DataFrame, path: str, line: ColumnOrName = "line", mode: str = "errorifexists"
 ) -> None:
@@ -158,11 +172,16 @@ def land_lines(lines: DataFrame, dest: str, source_file: str = "source_file") ->
     landed, so re-landing a file replaces its earlier copy and leaves other
     files alone. Rows are not shuffled: each task writes its own part file
     into every folder it has lines for, so one very large source file is
-    still written by many tasks. The destination must be a folder of its own: loose files
-    beside partition folders are not read back.
+    still written by many tasks. A folder's part files, in the order of their names,
+    hold the lines in the order of the rows. The destination must be a folder of its
+    own: loose files beside partition folders are not read back.
     """
+    # Spark sorts each task's rows by folder anyway; the row number keeps the lines of one in order
+    named = F.coalesce(source_file, F.lit("")).alias(source_file)
     (
-        lines.select(source_file, F.col("line").alias("value"))
+        lines.select(named, F.col("line").alias("value"), F.monotonically_increasing_id().alias("_row"))
+        .sortWithinPartitions(source_file, "_row")
+        .drop("_row")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(source_file)
@@ -170,6 +189,18 @@ def land_lines(lines: DataFrame, dest: str, source_file: str = "source_file") ->
     )
 
 
+def landed_folders(spark: SparkSession, dest: str, source_file: str = "source_file") -> DataFrame:
+    """``(source_file, folder)`` of every file name with lines under ``dest``.
+
+    Only the store's folders are listed; no stored line is read.
+    """
+    stored = spark.read.format("binaryFile").schema(
+        f"path string, modificationTime timestamp, length long, content binary, {source_file} string"
+    )
+    folder = F.regexp_replace("path", "/[^/]*$", "")
+    return stored.load(dest).select(source_file, folder.alias("folder")).distinct()
+
+
 def clear_landed_files(names: DataFrame, dest: str, source_file: str = "source_file") -> None:
     """Replace the landed copies of the named files, which now hold no line, by nothing.
 
@@ -180,12 +211,10 @@ def clear_landed_files(names: DataFrame, dest: str, source_file: str = "source_f
     spark = names.sparkSession
     if not path_exists(spark, dest):
         return
-    landed = read_landed_lines(spark, dest, source_file).select(source_file).distinct()
-    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
     nothing = spark.createDataFrame([], "value string")
-    for row in names.join(landed, source_file, "left_semi").distinct().toLocalIterator():
-        folder = f"{source_file}={escape.escapePathName(row[0])}"
-        nothing.write.mode("overwrite").text(f"{dest}/{folder}")
+    emptied = landed_folders(spark, dest, source_file).join(names, source_file, "left_semi")
+    for row in emptied.toLocalIterator():
+        nothing.write.mode("overwrite").text(row["folder"])
 
 
 def read_landed_lines(spark: SparkSession, dest: str, source_file: str = "source_file") -> DataFrame:

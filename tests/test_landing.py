@@ -5,12 +5,14 @@ from __future__ import annotations
 import collections
 import gzip
 import os
+import pathlib
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from linetally.plans import landing as L
+from linetally.sources.text_files import land_lines, landed_folders
 
 HIDDEN = re.compile(r"(^|/)[_.]")
 
@@ -134,3 +136,40 @@ def test_decoding_of_built_file_rows(spark):
     assert stats == {p: (len(v), sum(map(len, v))) for p, v in want.items()}
     listed = {r["path"] for r in listed_files(df).collect()}
     assert listed == {p for p, c in files if not HIDDEN.search(p) and c}
+
+
+def test_files_are_decoded_once(spark, landed):
+    path, _ = landed
+    for job in (L.scan_text_lines, L.read_whole_files):
+        plan = job(spark, path)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
+def test_landed_lines_keep_their_order(spark, tmp_path):
+    """A file that many tasks read lands in their order, beside files that share a task."""
+    sources = {"big.log": 40_000, "b.log": 300, "a.log": 500, "name = of 1%2B+é.log": 3}
+    for name, n in sources.items():
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_text("".join(f"{name} line {k}\n" for k in range(n)), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        stored = L.ingest_log_files(spark, str(tmp_path / "in"), str(tmp_path / "store"))
+        assert {(r[0], r[1]) for r in stored.groupBy("source_file").count().collect()} == set(sources.items())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    folders = landed_folders(spark, str(tmp_path / "store")).collect()
+    parts = {r["source_file"]: sorted(pathlib.Path(r["folder"].removeprefix("file:")).glob("part-*")) for r in folders}
+    assert len(parts["big.log"]) > 4
+    for name, n in sources.items():
+        lines = "".join(part.read_text(encoding="utf-8") for part in parts[name]).splitlines()
+        assert lines == [f"{name} line {k}" for k in range(n)]
+
+
+def test_stored_folders_are_found_without_reading_lines(spark, tmp_path):
+    lines = spark.createDataFrame([("2026-03-02", "a"), ("10", "b")], "source_file string, line string")
+    land_lines(lines, str(tmp_path / "store"))
+    folders = landed_folders(spark, str(tmp_path / "store"))
+    assert sorted(r["source_file"] for r in folders.collect()) == ["10", "2026-03-02"]
+    plan = folders._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<path:string>" in plan

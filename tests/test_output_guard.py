@@ -52,16 +52,16 @@ def test_folder_matched_by_a_pattern_is_safe(spark, folder):
 
 
 def test_default_file_system_fills_missing_hosts(spark):
-    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
-    earlier = hadoop.get("fs.defaultFS")
-    hadoop.set("fs.defaultFS", "hdfs://nn:8020")
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    earlier = settings.get("fs.defaultFS")
+    settings.set("fs.defaultFS", "hdfs://nn:8020")
     try:
         for output in ("hdfs:///logs/out", "/logs/out", "hdfs://nn/logs/out"):
             with pytest.raises(OverlappingOutputError):
                 guard.check_output_path(output, ["hdfs://nn:8020/logs"])
         guard.check_output_path("file:/logs/out", ["/logs"])
     finally:
-        hadoop.set("fs.defaultFS", earlier)
+        settings.set("fs.defaultFS", earlier)
 
 
 def test_landing_again_replaces_files_that_became_empty(spark, folder):
