@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.columns import with_text_results
+from linetally.llm.columns import with_results_of_passes, with_text_results
 from linetally.llm.textbytes import ALPHANUMERIC, LOWER, find_words, text_bytes, window_hashes
 
 WINDOW = 10
@@ -148,6 +148,29 @@ def automata(benchmark: DataFrame, window: int = WINDOW) -> Iterator[ItemAutomat
 RESULTS = "n_words long, hit_words array<int>, item_ids array<long>"
 
 
+def _search(automaton, first: bool):
+    """Add the hits of one automaton to those of earlier passes."""
+
+    def compute(block: pa.RecordBatch) -> dict[str, pa.Array]:
+        data, offsets = text_bytes(block["text"])
+        words = find_words(LOWER[data], offsets, ALPHANUMERIC)
+        hits, items = [], []
+        for a, b in zip(words.first[:-1], words.first[1:], strict=True):
+            hit, holders = automaton.value.hits(words.hashes[a:b])
+            hits.append(np.flatnonzero(hit).astype(np.int32))
+            items.append(sorted(holders))
+        if not first:
+            hits = [np.union1d(x, y) for x, y in zip(hits, block["hit_words"].to_pylist(), strict=True)]
+            items = [sorted({*x, *y}) for x, y in zip(items, block["item_ids"].to_pylist(), strict=True)]
+        return {
+            "n_words": pa.array(np.diff(words.first)),
+            "hit_words": pa.array(hits, pa.list_(pa.int32())),
+            "item_ids": pa.array(items, pa.list_(pa.int64())),
+        }
+
+    return compute
+
+
 def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with ``n_words``, the numbers of the ``hit_words`` and the ``item_ids``.
 
@@ -156,48 +179,28 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     item, or of a whole item that is shorter. Null texts have no words, items
     without words or id match nothing, and repeated items count once by their id. Columns
     named like a result are replaced. A large benchmark is taken in parts of
-    bounded size, with one pass over the documents for each.
+    bounded size, with one pass over the documents for each; the hits so far are stored
+    before the next one, so a task holds one automaton.
     """
-    found = docs.drop("n_words", "hit_words", "item_ids")
-    for k, automaton in enumerate(automata(benchmark, window)):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-
-        def compute(block: pa.RecordBatch, shared=shared) -> dict[str, pa.Array]:
-            data, offsets = text_bytes(block["text"])
-            words = find_words(LOWER[data], offsets, ALPHANUMERIC)
-            hits, items = [], []
-            for a, b in zip(words.first[:-1], words.first[1:], strict=True):
-                hit, holders = shared.value.hits(words.hashes[a:b])
-                hits.append(np.flatnonzero(hit).astype(np.int32))
-                items.append(sorted(holders))
-            return {
-                "n_words": pa.array(np.diff(words.first)),
-                "_hit": pa.array(hits, pa.list_(pa.int32())),
-                "_items": pa.array(items, pa.list_(pa.int64())),
-            }
-
-        found = with_text_results(found, "n_words long, _hit array<int>, _items array<long>", compute)
-        if k:
-            found = found.withColumns(
-                {
-                    "hit_words": F.array_sort(F.array_union("hit_words", "_hit")),
-                    "item_ids": F.array_sort(F.array_union("item_ids", "_items")),
-                }
-            )
-        else:
-            found = found.withColumns({"hit_words": F.col("_hit"), "item_ids": F.col("_items")})
-        found = found.drop("_hit", "_items")
-    return found
-
-
-def _without_hits(text: bytes, starts: np.ndarray, ends: np.ndarray, hit: np.ndarray) -> bytes:
-    """A text without its hit words and all that stands between those."""
-    places = np.flatnonzero(hit)
-    kept, at = [], 0
-    for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
-        kept.append(text[at : int(starts[run[0]])])
-        at = int(ends[run[-1]])
-    return b"".join([*kept, text[at:]])
+    share = docs.sparkSession.sparkContext.broadcast
+    passes = (_search(share(automaton), k == 0) for k, automaton in enumerate(automata(benchmark, window)))
+    return with_results_of_passes(docs, RESULTS, passes)
+
+
+def _without_hits(block: pa.RecordBatch) -> dict[str, pa.Array]:
+    """Each text without its hit words and all that stands between those."""
+    texts = block["text"].to_pylist()
+    for i, hit in enumerate(block["hit_words"].to_pylist()):
+        if not hit:
+            continue
+        data, offsets = text_bytes(block["text"].slice(i, 1))
+        words = find_words(LOWER[data], offsets, ALPHANUMERIC)
+        text, places, kept, at = data.tobytes(), np.array(hit), [], 0
+        for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
+            kept.append(text[at : int(words.starts[run[0]])])
+            at = int(words.ends[run[-1]])
+        texts[i] = b"".join([*kept, text[at:]]).decode()
+    return {"text": pa.array(texts, pa.string())}
 
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -207,22 +210,9 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark windows are removed; from others only the passages are cut. The windows
     of all parts of a large benchmark are found in the original text before any is cut.
     """
-    parts = [docs.sparkSession.sparkContext.broadcast(automaton) for automaton in automata(benchmark)]
-
-    def compute(block: pa.RecordBatch) -> dict[str, pa.Array]:
-        data, offsets = text_bytes(block["text"])
-        words = find_words(LOWER[data], offsets, ALPHANUMERIC)
-        texts, little = block["text"].to_pylist(), np.zeros(len(block), bool)
-        for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
-            hit = np.zeros(b - a, bool)
-            for part in parts:
-                hit |= part.value.hits(words.hashes[a:b])[0]
-            if hit.any():
-                start = offsets[i]
-                cut = _without_hits(texts[i].encode(), words.starts[a:b] - start, words.ends[a:b] - start, hit)
-                texts[i] = cut.decode()
-                little[i] = 100 * hit.sum() > MAX_HIT_PERCENT * len(hit)
-        return {"text": pa.array(texts, pa.string()), "_little": pa.array(little)}
-
-    found = with_text_results(docs, "text string, _little boolean", compute)
-    return found.where("NOT _little").select(*docs.columns)
+    others = F.struct(*(name for name in docs.columns if name != "text")).alias("others")
+    found = find_benchmark_words(docs.select("text", others), benchmark)
+    mostly = 100 * F.size("hit_words") > MAX_HIT_PERCENT * F.col("n_words")
+    return with_text_results(found.where(~mostly), "text string", _without_hits).select(
+        *("text" if name == "text" else F.col("others")[name].alias(name) for name in docs.columns)
+    )

@@ -12,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.columns import with_text_results
+from linetally.llm.columns import with_results_of_passes, with_text_results
 from linetally.llm.perfect_hash import PerfectHash, build
 from linetally.llm.textbytes import WHITE_SPACE, text_blocks
 from linetally.plans.workspace import materialize, new_scratch
@@ -24,8 +25,8 @@ from linetally.plans.workspace import materialize, new_scratch
 MIN_CHARACTERS = 20
 MIN_DOCUMENTS = 3
 SHARD_LINES = 100_000
-#: arrays of at most this many lines (about 17 bytes each) are sent to every executor
-BROADCAST_LINES = 2_000_000
+#: shards sent to every executor at once; their arrays hold about 17 bytes a line
+SHARDS_PER_PASS = 20
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -94,7 +95,7 @@ class LineIndex:
     """The shards of the shared lines as sent to the tasks; expanded once per process."""
 
     def __init__(self, rows: list, shards: int):
-        self.rows, self.count, self.shards = rows, shards, None
+        self.rows, self.count, self.shards = rows, shards, None  # ``shards``: of all passes
 
     def __getstate__(self):
         return {"rows": self.rows, "count": self.count, "shards": None}
@@ -151,7 +152,9 @@ def _without_lines(texts: list, is_dropped) -> dict[str, pa.Array]:
 RESULTS = "text string, n_lines long, n_dropped long"
 
 
-def drop_shared_lines(docs: DataFrame, broadcast_lines: int = BROADCAST_LINES) -> DataFrame:
+def drop_shared_lines(
+    docs: DataFrame, shard_lines: int = SHARD_LINES, shards_per_pass: int = SHARDS_PER_PASS
+) -> DataFrame:
     """``docs`` with ``text`` cut to its own lines, ``n_lines`` before and ``n_dropped``.
 
     A line of 20 or more characters (compared without outer white space, A-Z in
@@ -161,54 +164,97 @@ def drop_shared_lines(docs: DataFrame, broadcast_lines: int = BROADCAST_LINES) -
     ``doc_id`` are left as they are, since they can't be told apart. Rows that share a ``doc_id`` are
     one document. Columns named like a result are replaced, all others pass through.
 
-    With more than ``broadcast_lines`` shared lines, the lines each document loses
-    are found by a join instead of the arrays.
+    The shared lines are dealt to shards of about ``shard_lines``. Documents probe
+    ``shards_per_pass`` of them in each pass over the texts, so memory stays bounded
+    however many lines are shared.
     """
     spark = docs.sparkSession
     scratch = new_scratch(spark, "line-dedup")
     shared = materialize(shared_lines(docs), f"{scratch}/shared")
-    total = shared.count()
-    if total <= broadcast_lines:
-        shards = -(-total // SHARD_LINES)
-        number = F.pmod("line", F.lit(max(1, shards)))
-        rows = (
-            shared.withColumn("shard", number.cast("int"))
-            .groupBy("shard")
-            .applyInArrow(
-                _shard,
-                "shard int, sizes array<long>, bits binary, prints binary, keepers binary, counts binary",
-            )
-            .drop("counts")
-            .collect()
-        )
-        index = spark.sparkContext.broadcast(LineIndex([row.asDict() for row in rows], shards))
-
-        def by_index(block: pa.RecordBatch) -> dict[str, pa.Array]:
-            ids = np.array([-1 if x is None else x for x in block["doc_id"].to_pylist()], np.int64)
-            known = np.asarray(block["doc_id"].is_valid())
-
-            def is_dropped(owners, lines, prints):
-                keepers, found = index.value.keepers(lines, prints)
-                return found & known[owners] & (keepers != ids[owners])
-
-            return _without_lines(block["text"].to_pylist(), is_dropped)
-
-        return with_text_results(docs, RESULTS, by_index)
-
-    lost = (
-        docs.select("doc_id", "text")
-        .mapInArrow(_shared_keys, "line long, print long, doc_id long")
-        .join(shared, ["line", "print"])
-        .where("doc_id <> keeper")
-        .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("_lost"))
+    shards = max(1, -(-shared.count() // shard_lines))
+    arrays = materialize(
+        shared.withColumn("shard", F.pmod("line", F.lit(shards)).cast("int"))
+        .groupBy("shard")
+        .applyInArrow(
+            _shard, "shard int, sizes array<long>, bits binary, prints binary, keepers binary, counts binary"
+        ),
+        f"{scratch}/shards",
+    ).drop("counts")
+
+    def passes():
+        for start in range(0, shards, shards_per_pass):
+            rows = arrays.where(F.col("shard").between(start, start + shards_per_pass - 1)).collect()
+            index = spark.sparkContext.broadcast(LineIndex([row.asDict() for row in rows], shards))
+            yield _drop_pass(index, first=start == 0)
+
+    return with_results_of_passes(docs, RESULTS, passes())
+
+
+def _drop_pass(index, first: bool):
+    """Drop the lines that the index knows, in addition to those of earlier passes."""
+
+    def compute(block: pa.RecordBatch) -> dict[str, pa.Array]:
+        ids = np.array([-1 if x is None else x for x in block["doc_id"].to_pylist()], np.int64)
+        known = np.asarray(block["doc_id"].is_valid())
+
+        def is_dropped(owners, lines, prints):
+            keepers, found = index.value.keepers(lines, prints)
+            return found & known[owners] & (keepers != ids[owners])
+
+        found = _without_lines(block["text"].to_pylist(), is_dropped)
+        if not first:
+            found["n_lines"] = block["n_lines"]
+            found["n_dropped"] = pc.add(found["n_dropped"], block["n_dropped"])
+        return found
+
+    return compute
+
+
+def _with_lines_back(block: pa.RecordBatch) -> dict[str, pa.Array]:
+    """Merge the returned lines into what is left of each text, at their old places."""
+    texts = []
+    for text, before, back in zip(*(block[name].to_pylist() for name in ("text", "before", "back")), strict=True):
+        returned = {(half["line"], half["print"]) for half in back}
+        left, merged = text.split("\n") if text else [], []
+        for line in before.split("\n"):
+            if left and line == left[0]:
+                merged.append(left.pop(0))
+            elif (key := line_key(line.encode())) is not None:
+                if tuple(np.frombuffer(xxhash.xxh3_128_digest(key), np.int64).tolist()) in returned:
+                    merged.append(line)
+        texts.append("\n".join(merged))
+    return {"text": pa.array(texts, pa.string())}
+
+
+def return_lost_lines(docs: DataFrame, before: DataFrame) -> DataFrame:
+    """``docs`` with the lines that only removed documents were left to hold.
+
+    ``before(doc_id, text)`` are the documents before ``drop_shared_lines``, ``docs`` those
+    that are left after whole documents were removed from its result. A line that some of
+    ``docs`` had before, and that none has now, goes back to its old place in the one with
+    the largest ``doc_id``. Documents without a ``doc_id``, or with a repeated one, get no line back.
+    """
+    pairs, folder = "line long, print long, doc_id long", new_scratch(docs.sparkSession, "lost-lines")
+    before = before.select("doc_id", "text")
+    once = before.groupBy("doc_id").count().where("count = 1").join(docs, "doc_id", "left_semi").select("doc_id")
+    held = docs.select("doc_id", "text").mapInArrow(_shared_keys, pairs).select("line", "print")
+    lost = materialize(
+        before.mapInArrow(_shared_keys, pairs)
+        .join(once, "doc_id", "left_semi")
+        .join(held, ["line", "print"], "left_anti")
+        .groupBy("line", "print")
+        .agg(F.max("doc_id").alias("doc_id")),
+        f"{folder}/lines",
+    )
+    if lost.isEmpty():
+        return docs
+    back = lost.groupBy("doc_id").agg(F.collect_list(F.struct("line", "print")).alias("back"))
+    parts = back.join(docs.select("doc_id", "text"), "doc_id").join(
+        before.withColumnRenamed("text", "before"), "doc_id"
+    )
+    merged = with_text_results(parts, "text string", _with_lines_back)
+    whole = materialize(merged.select(F.col("doc_id").alias("whole_id"), F.col("text").alias("whole_text")), f"{folder}/texts")
+    text = F.coalesce(whole["whole_text"], docs["text"]).alias("text")
+    return docs.join(whole, docs["doc_id"] == whole["whole_id"], "left").select(
+        *(text if name == "text" else docs[name] for name in docs.columns)
     )
-
-    def by_list(block: pa.RecordBatch) -> dict[str, pa.Array]:
-        lists = [set(x or ()) for x in block["_lost"].to_pylist()]
-        return _without_lines(
-            block["text"].to_pylist(),
-            lambda owners, lines, prints: np.array([x in lists[i] for i, x in zip(owners, lines, strict=True)], bool),
-        )
-
-    return with_text_results(docs.join(lost, "doc_id", "left"), RESULTS, by_list).drop("_lost")

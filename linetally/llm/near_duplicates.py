@@ -103,11 +103,17 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _alike(a: np.ndarray, b: np.ndarray, share: float) -> bool:
+    """Whether two sets have at least this Jaccard similarity, and something in common."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common > 0 and common >= share * (len(a) + len(b) - common)
+
+
 def _confirm(share: float):
-    """Compare each text with the leader's text that stands before it."""
+    """Compare each text with the leader's that stand before it (several if rows share its id)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader, own = None, np.zeros(0, np.uint64)
+        leader, own, compared = None, [], False
         for block in text_blocks(batches):
             a, b = [], []
             rows = zip(
@@ -115,10 +121,12 @@ def _confirm(share: float):
             )
             for group, doc, shingles in rows:
                 if doc == group:
-                    leader, own = group, shingles
+                    if group != leader or compared:
+                        leader, own, compared = group, [], False
+                    own.append(shingles)
                 elif group == leader:
-                    common = len(np.intersect1d(own, shingles, assume_unique=True))
-                    if common and common >= share * (len(own) + len(shingles) - common):
+                    compared = True
+                    if any(_alike(other, shingles, share) for other in own):
                         a.append(group)
                         b.append(doc)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -265,7 +273,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     buckets = materialize(keyed.join(shared.select("key", "leader"), "key"), f"{scratch}/buckets")
 
     tested = buckets.where("leader <> id").select("leader", "id").distinct()
-    links = materialize(confirm_links(tested, docs, similarity), f"{scratch}/links-1")
+    # rows that share a doc_id but not their shingles belong together as well
+    several = filled.groupBy("doc_id").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high")).where("low < high")
+    same_id = (
+        filled.join(several, "doc_id", "left_semi")
+        .join(classes, ["set_a", "set_b", "n_shingles"])
+        .select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
+    )
+    links = materialize(confirm_links(tested, docs, similarity).union(same_id), f"{scratch}/links-1")
     components = connected_components(links)
 
     # buckets that their first member did not unite are tried with their most typical one

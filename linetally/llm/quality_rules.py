@@ -155,13 +155,14 @@ def measure(block: pa.RecordBatch) -> dict[str, pa.Array]:
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """``docs`` with the measures of each whole text, ``base_failed`` and ``kept``.
+    """``docs`` with the measures of each whole text, ``base_failed``, ``marked_up`` and ``kept``.
 
     ``base_failed``: under 50 words, or more than half of the words in repeated
     windows of three. Beyond that a text is rejected when repeated passages of ten
     or more words cover over 20 % of its words, or when one is longer than 100
-    words, or when there are over 20 signs of ``#*$%&|<>`` for 100 words. A null text has no words and fails. Columns of ``docs`` that are named
-    like a result are replaced; all rows stay.
+    words. ``marked_up`` says that there are over 20 signs of ``#*$%&|<>`` for 100 words;
+    it doesn't decide what is kept. A null text has no words and fails. Columns of ``docs``
+    that are named like a result are replaced; all rows stay.
     """
     base = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_WINDOW_PERCENT * F.col("n_words")
@@ -169,9 +170,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     repetitive = (100 * F.col("n_covered_words") > MAX_COVERED_PERCENT * F.col("n_words")) | (
         F.col("longest_repeat") > MAX_PASSAGE_WORDS
     )
-    marked_up = 100 * F.col("n_symbols") > MAX_SYMBOLS_PERCENT * F.col("n_words")
     return (
         with_text_results(docs, RESULTS, measure)
         .withColumn("base_failed", base)
-        .withColumn("kept", ~(base | repetitive | marked_up))
+        .withColumn("marked_up", 100 * F.col("n_symbols") > MAX_SYMBOLS_PERCENT * F.col("n_words"))
+        .withColumn("kept", ~(base | repetitive))
     )

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ ANCHORS_PER_BUCKET = 1_000_000
 HELD = 1_000_000
 SORTED = 100_000
 TEXT_PER_ANCHOR = 13
+#: bits of a place in a text, and how many tags tell apart the texts of rows that share an id
+PLACE_BITS, TAGS = 31, 1 << 30
 
 
 def _slide(function, values: np.ndarray, width: int) -> np.ndarray:
@@ -100,7 +103,22 @@ def _unpack(packed: bytes) -> np.ndarray:
     return entries
 
 
-def _deal_anchors(buckets: int):
+def _tags(texts: pa.Array, tagged: bool) -> np.ndarray:
+    """What the places of each text start from: a hash of the text if ids alone can't tell texts apart."""
+    if not tagged:
+        return np.zeros(len(texts), np.int64)
+    hashes = [xxhash.xxh3_64_intdigest((text or "").encode()) for text in texts.to_pylist()]
+    return np.array([(value % TAGS) << PLACE_BITS for value in hashes], np.int64)
+
+
+def _own(marks: list[int] | None, tag: int) -> list[int]:
+    """The marks (twice a place, plus a flag) that belong to the text with this tag, without it."""
+    if not tag:
+        return marks or []
+    return [mark - 2 * tag for mark in marks or () if mark >> (PLACE_BITS + 1) == tag >> PLACE_BITS]
+
+
+def _deal_anchors(buckets: int, tagged: bool):
     """Anchors of all texts, packed by the bucket of their lead."""
 
     def rows(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -121,7 +139,8 @@ def _deal_anchors(buckets: int):
             place, text, lead, around = anchors(data, offsets)
             entries = np.zeros(len(place), ENTRY)
             entries["lead"], entries["around"] = lead, around
-            entries["doc"], entries["place"] = np.asarray(block["doc_id"])[text], place - offsets[text]
+            entries["doc"] = np.asarray(block["doc_id"])[text]
+            entries["place"] = place - offsets[text] + _tags(block["text"], tagged)[text]
             held.append(entries)
             size += len(entries)
             if size >= HELD:
@@ -166,25 +185,28 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield compared(parts)
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suffixes(tagged: bool):
     """The text from each open anchor on, and before it backwards."""
-    for block in text_blocks(batches):
-        ids, places, after, before = [], [], [], []
-        for doc, text, marks in zip(
-            block["doc_id"].to_pylist(), block["text"].to_pylist(), block["marks"].to_pylist(), strict=True
-        ):
-            raw = text.encode() if text and marks else b""
-            for mark in sorted(set(marks or ())):
-                if mark & 1:
-                    place = mark >> 1
-                    ids.append(doc)
-                    places.append(place)
-                    after.append(raw[place : place + PASSAGE])
-                    before.append(raw[max(0, place - REACH) : place][::-1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(places, pa.int64()), pa.array(after, pa.binary()), pa.array(before, pa.binary())],
-            ["doc_id", "place", "after", "before"],
-        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            ids, places, after, before = [], [], [], []
+            rows = zip(*(block[name].to_pylist() for name in ("doc_id", "text", "marks")), _tags(block["text"], tagged).tolist(), strict=True)
+            for doc, text, marks, tag in rows:
+                raw = text.encode() if text and marks else b""
+                for mark in sorted(set(_own(marks, tag))):
+                    if mark & 1:
+                        place = mark >> 1
+                        ids.append(doc)
+                        places.append(place + tag)
+                        after.append(raw[place : place + PASSAGE])
+                        before.append(raw[max(0, place - REACH) : place][::-1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(places, pa.int64()), pa.array(after, pa.binary()), pa.array(before, pa.binary())],
+                ["doc_id", "place", "after", "before"],
+            )
+
+    return run
 
 
 def multikey_order(keys: np.ndarray) -> np.ndarray:
@@ -258,14 +280,14 @@ def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield _equal_passages(pa.Table.from_batches(held))
 
 
-def _removed(size: int, marks: list[int] | None, places: list[dict] | None) -> np.ndarray:
+def _removed(size: int, marks: list[int], places: list[dict]) -> np.ndarray:
     """Which bytes of a text of ``size`` bytes go."""
     change = np.zeros(size + 1, np.int64)
-    whole = np.array([mark >> 1 for mark in marks or () if not mark & 1], np.int64)
+    whole = np.array([mark >> 1 for mark in marks if not mark & 1], np.int64)
     start, stop = surroundings(whole, 0, size)
     np.add.at(change, start, 1)
     np.add.at(change, stop, -1)
-    for row in places or ():
+    for row in places:
         for distance in range(REACH + 1):
             if row["distances"] >> distance & 1:
                 change[row["place"] - distance] += 1
@@ -273,20 +295,29 @@ def _removed(size: int, marks: list[int] | None, places: list[dict] | None) -> n
     return np.cumsum(change[:size]) > 0
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        sizes, removed, spans, kept = [], [], [], []
-        for text, marks, places in zip(*(block[name].to_pylist() for name in ("text", "marks", "places")), strict=True):
-            raw = (text or "").encode()
-            gone = _removed(len(raw), marks, places) if marks or places else np.zeros(len(raw), bool)
-            sizes.append(len(raw))
-            removed.append(int(gone.sum()))
-            spans.append(int(np.count_nonzero(np.diff(gone, prepend=False) & gone)))
-            kept.append(np.frombuffer(raw, np.uint8)[~gone].tobytes() if removed[-1] else raw)
-        yield pa.RecordBatch.from_arrays(
-            [block["doc_id"], *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"],
-        )
+def _cut(tagged: bool):
+    """Each text without the passages that earlier documents have."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            sizes, removed, spans, kept = [], [], [], []
+            rows = zip(*(block[name].to_pylist() for name in ("text", "marks", "places")), _tags(block["text"], tagged).tolist(), strict=True)
+            for text, marks, places, tag in rows:
+                raw = (text or "").encode()
+                marks, places = _own(marks, tag), places or []
+                if tag:
+                    places = [row | {"place": row["place"] - tag} for row in places if row["place"] >> PLACE_BITS == tag >> PLACE_BITS]
+                gone = _removed(len(raw), marks, places) if marks or places else np.zeros(len(raw), bool)
+                sizes.append(len(raw))
+                removed.append(int(gone.sum()))
+                spans.append(int(np.count_nonzero(np.diff(gone, prepend=False) & gone)))
+                kept.append(np.frombuffer(raw, np.uint8)[~gone].tobytes() if removed[-1] else raw)
+            yield pa.RecordBatch.from_arrays(
+                [block["doc_id"], *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"],
+            )
+
+    return run
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -295,15 +326,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     A byte goes when it lies in 50 bytes of its text (UTF-8) that also occur in a
     document with a smaller ``doc_id``; texts are judged as given, not as cut. What
     is left can end within a character, so it is binary. A null text is empty. A row
-    without ``doc_id`` stays whole and removes nothing elsewhere. A ``doc_id`` may be
-    repeated with the same text only. Other columns are ignored.
+    without ``doc_id`` stays whole and removes nothing elsewhere. Rows that share a
+    ``doc_id`` remove nothing from each other. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // (TEXT_PER_ANCHOR * ANCHORS_PER_BUCKET)
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    tagged = not repeated.isEmpty()
     marks = (
         docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-        .mapInArrow(_deal_anchors(buckets), "bucket long, packed binary")
+        .mapInArrow(_deal_anchors(buckets, tagged), "bucket long, packed binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_meet, "doc_id long, mark long")
@@ -313,7 +346,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     # both uses below read this join's shuffled texts: a filter on one would shuffle them again
     marked = docs.join(marks, "doc_id", "left")
     places = (
-        marked.mapInArrow(_suffixes, "doc_id long, place long, after binary, before binary")
+        marked.mapInArrow(_suffixes(tagged), "doc_id long, place long, after binary, before binary")
         .withColumn("lead", F.substring("after", 1, LEAD))
         .repartitionByRange("lead")
         .sortWithinPartitions("lead")
@@ -322,5 +355,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("place", "distances")).alias("places"))
     )
     return marked.join(places, "doc_id", "left").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary"
+        _cut(tagged), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary"
     )
