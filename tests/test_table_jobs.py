@@ -11,6 +11,8 @@ from linetally.plans import count_reports as C
 from linetally.plans import landing as L
 from linetally.plans import log_table as T
 from linetally.plans import notes as N
+from linetally.plans import traffic_patterns as P
+from linetally.plans import uri_paths
 from linetally.plans import user_traffic as U
 from tests.conftest import assert_same_rows, duck_for
 
@@ -44,6 +46,9 @@ JOBS = [
     (T.log_coverage_gaps, T.LOG_COVERAGE_GAPS_SQL),
     (U.uri_call_flow, U.URI_CALL_FLOW_SQL),
     (U.user_peak_rates, U.USER_PEAK_RATES_SQL),
+    (P.requests_before_timeouts, P.REQUESTS_BEFORE_TIMEOUTS_SQL),
+    (P.traffic_changes, P.TRAFFIC_CHANGES_SQL),
+    (uri_paths.frequent_uri_paths, uri_paths.FREQUENT_URI_PATHS_SQL),
     (N.lines_with_first_field, N.LINES_WITH_FIRST_FIELD_SQL),
     (N.first_fields, N.FIRST_FIELDS_SQL),
     (N.tokenize_lines, N.TOKENIZED_LINES_SQL),
