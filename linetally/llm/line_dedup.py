@@ -241,9 +241,10 @@ def return_lost_lines(docs: DataFrame, before: DataFrame) -> DataFrame:
     lost = materialize(
         before.mapInArrow(_shared_keys, pairs)
         .join(once, "doc_id", "left_semi")
-        .join(held, ["line", "print"], "left_anti")
         .groupBy("line", "print")
-        .agg(F.max("doc_id").alias("doc_id")),
+        .agg(F.max("doc_id").alias("doc_id"))
+        .join(held.distinct(), ["line", "print"], "left_anti")
+        .select("line", "print", "doc_id"),
         f"{folder}/lines",
     )
     if lost.isEmpty():
