@@ -180,6 +180,52 @@ def doc_key_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     )
 
 
+def token_collocations(spark: SparkSession, tables_dir: str, min_score: float = 10.83) -> DataFrame:
+    """Pairs of tokens that follow each other more often than chance explains:
+    ``(first_token, second_token, cnt, score)``.
+
+    ``score`` is the log-likelihood ratio of the pair's two-by-two table: the pairs with or
+    without this first and this second token. Chance alone reaches 10.83 in one of 1,000
+    cases. Pairs are counted once; the counts of their first and second tokens are sums
+    over them.
+    """
+    arr = tokens("line")
+    n_pairs = F.greatest(F.size(arr) - 1, F.lit(0))
+    neighbours = F.arrays_zip(
+        F.slice(arr, 1, n_pairs).alias("first_token"), F.slice(arr, 2, n_pairs).alias("second_token")
+    )
+    pairs = materialize(
+        _lines(spark, tables_dir)
+        .select(F.inline(neighbours))
+        .toDF("first_token", "second_token")
+        .groupBy("first_token", "second_token")
+        .agg(F.count(F.lit(1)).alias("cnt")),
+        f"{new_scratch(spark, 'token_collocations')}/pairs",
+    )
+    n = float(pairs.agg(F.sum("cnt")).first()[0] or 0)
+    firsts = pairs.groupBy("first_token").agg(F.sum("cnt").cast("double").alias("row"))
+    seconds = pairs.groupBy("second_token").agg(F.sum("cnt").cast("double").alias("column"))
+
+    def cell(observed, row, column):
+        """One cell's share of the score; an empty one has none."""
+        return F.when(observed > 0, observed * F.log(observed / (row * column / n))).otherwise(0.0)
+
+    both, row, column = F.col("cnt").cast("double"), F.col("row"), F.col("column")
+    score = 2 * (
+        cell(both, row, column)
+        + cell(row - both, row, n - column)
+        + cell(column - both, n - row, column)
+        + cell(n - row - column + both, n - row, n - column)
+    )
+    return (
+        pairs.join(firsts, "first_token")
+        .join(seconds, "second_token")
+        .where(both * n > row * column)
+        .select("first_token", "second_token", "cnt", score.alias("score"))
+        .where(F.col("score") >= min_score)
+    )
+
+
 def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row ``n_tokens``: a HyperLogLog estimate of the number of distinct tokens."""
     notes = note_lines(spark, tables_dir).where(F.col("line").isNotNull())
@@ -253,3 +299,29 @@ SELECT doc_name, rank::INTEGER AS rank, token, cnt, score FROM (
     ) AS rank FROM scored
 ) WHERE rank <= 10
 """
+TOKEN_COLLOCATIONS_SQL = f"""
+WITH tokens AS (
+    SELECT regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS t
+    FROM (SELECT DISTINCT doc_name, line_no, line FROM note_lines) WHERE line IS NOT NULL
+),
+pairs AS (
+    SELECT first_token, second_token, count(*)::DOUBLE AS k FROM (
+        SELECT unnest(t[:-2]) AS first_token, unnest(t[2:]) AS second_token FROM tokens WHERE len(t) > 1)
+    GROUP BY ALL
+),
+cells AS (
+    SELECT *, sum(k) OVER (PARTITION BY first_token) AS r, sum(k) OVER (PARTITION BY second_token) AS c,
+           sum(k) OVER () AS n
+    FROM pairs
+),
+scored AS (
+    SELECT first_token, second_token, k, r * c / n AS e, 2 * (
+        k * ln(k / (r * c / n))
+        + CASE WHEN r > k THEN (r - k) * ln((r - k) / (r * (n - c) / n)) ELSE 0 END
+        + CASE WHEN c > k THEN (c - k) * ln((c - k) / ((n - r) * c / n)) ELSE 0 END
+        + CASE WHEN n - r - c + k > 0 THEN (n - r - c + k) * ln((n - r - c + k) / ((n - r) * (n - c) / n)) ELSE 0 END
+    ) AS score
+    FROM cells
+)
+SELECT first_token, second_token, k::BIGINT AS cnt, score FROM scored WHERE k > e AND score >= 10.83
+"""

@@ -11,6 +11,7 @@ from linetally.plans import count_reports as C
 from linetally.plans import landing as L
 from linetally.plans import log_table as T
 from linetally.plans import notes as N
+from linetally.plans import log_messages
 from linetally.plans import traffic_patterns as P
 from linetally.plans import uri_paths
 from linetally.plans import user_traffic as U
@@ -58,6 +59,8 @@ JOBS = [
     (N.token_vocabulary, N.TOKEN_VOCABULARY_SQL),
     (N.word_count_per_doc, N.WORD_COUNT_PER_DOC_SQL),
     (N.doc_key_terms, N.DOC_KEY_TERMS_SQL),
+    (N.token_collocations, N.TOKEN_COLLOCATIONS_SQL),
+    (log_messages.line_templates, log_messages.LINE_TEMPLATES_SQL),
     (C.read_count_reports, C.VALID_REPORT_LINES_SQL),
     (C.report_line_quarantine, C.INVALID_REPORT_LINES_SQL),
     (C.merge_count_reports, C.MERGED_REPORT_COUNTS_SQL),
