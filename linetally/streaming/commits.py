@@ -18,24 +18,45 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.streaming.sinks import has_batches
-
 SEQ = "seq"
 COMMIT_SCHEMA = "query string, batch bigint"
 # Sums are stored whole with every 20th commit. State folders rely on this number.
 SUMS_EVERY = 20
 
 
+def _is_committed(spark: SparkSession, state: str, seq: int) -> bool:
+    """Whether the commit ``seq`` was written to its end; this opens no file."""
+    try:
+        return bool(spark.read.schema(COMMIT_SCHEMA).parquet(f"{state}/commits/{SEQ}={seq}").inputFiles())
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def newest_commit(spark: SparkSession, state: str) -> Row | None:
-    """The newest commit ``(query, batch, seq)`` under ``state``, if there is one."""
-    path = f"{state}/commits"
-    if not has_batches(spark, path):
+    """The newest commit ``(query, batch, seq)`` under ``state``, if there is one.
+
+    Commits are numbered without gaps, so doubling and then halving the distance finds
+    the newest among a million by looking at about forty of them.
+    """
+    if not _is_committed(spark, state, 0):
         return None
-    commits = spark.read.schema(f"{COMMIT_SCHEMA}, {SEQ} bigint").parquet(path)
-    return commits.orderBy(F.desc(SEQ)).first()
+    newest, missing = 0, 1
+    while _is_committed(spark, state, missing):
+        newest, missing = missing, 2 * missing
+    while missing - newest > 1:
+        middle = (newest + missing) // 2
+        if _is_committed(spark, state, middle):
+            newest = middle
+        else:
+            missing = middle
+    commit = spark.read.schema(COMMIT_SCHEMA).parquet(f"{state}/commits/{SEQ}={newest}").first()
+    return Row(query=commit["query"], batch=commit["batch"], seq=newest)
 
 
 def apply_once(
@@ -69,14 +90,8 @@ class AppendedRows:
         newest = newest_commit(spark, state)
         if newest is None:
             return spark.createDataFrame([], self.schema)
-        return self.before(spark, state, newest[SEQ] + 1)
-
-    def before(self, spark: SparkSession, state: str, seq: int) -> DataFrame:
-        """The rows of the commits before ``seq``."""
-        if seq == 0:
-            return spark.createDataFrame([], self.schema)
         stored = spark.read.schema(f"{self.schema}, {SEQ} bigint").parquet(f"{state}/{self.name}")
-        return stored.where(F.col(SEQ) < seq).drop(SEQ)
+        return stored.where(F.col(SEQ) <= newest[SEQ]).drop(SEQ)
 
 
 @dataclass(frozen=True)

@@ -7,11 +7,8 @@ Restarting a job with the same checkpoint folder resumes after the last
 completed micro-batch and neither loses nor double-counts rows. The streams of
 access-log lines are in ``linetally.streaming.log_streams``.
 
-Word counts and report merges remove re-delivered rows (same place) with
-streaming ``dropDuplicates``; these rows carry no time, so the state holds one
-entry per place seen. For large state use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), which keeps it on local
-disk and checkpoints it incrementally.
+Word counts and report merges know a line by its place and apply each place once,
+by a ledger of the places seen (``linetally.streaming.ledger``).
 """
 
 from __future__ import annotations
@@ -25,12 +22,17 @@ from linetally.operators.lines import tokenize
 from linetally.plans.tables import NOTE_PLACE, REPORT_PLACE
 from linetally.sources.file_table import file_lines
 from linetally.sources.paths import qualified_path
-from linetally.streaming.commits import AppendedRows, apply_once
-from linetally.streaming.sinks import UpdateLog
+from linetally.streaming.commits import AppendedRows, SummedCounts, apply_once
+from linetally.streaming.ledger import Ledger, apply_new, hash_part
 
 DEFAULT_TRIGGER = {"availableNow": True}
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-FIRST_SEEN_TOKENS = AppendedRows("tokens", "key string, cnt bigint")
+FIRST_SEEN_TOKENS = Ledger("tokens", "key string", hash_part("key"))
+NOTE_LEDGER = Ledger("ledger", "doc_name string, line_no bigint", hash_part("doc_name"))
+REPORT_LEDGER = Ledger("ledger", "report_file string, line_no bigint", hash_part("report_file"))
+WORDS = SummedCounts("words", ["key"], "cnt", "key string, cnt bigint")
+REPORT_TOTALS = SummedCounts("totals", ["key"], "cnt", "key string, cnt bigint")
+REJECTED_LINES = AppendedRows("rejected", "report_file string, line_no bigint, line string")
 
 
 def start_query(stream, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -42,22 +44,6 @@ def start_query(stream, checkpoint: str, trigger: dict | None, name: str) -> Str
     )
 
 
-def counts_log(output: str) -> UpdateLog:
-    """The update log of a running ``(key, cnt)`` table."""
-    return UpdateLog(output, ["key"], ["cnt"], "key string, cnt bigint")
-
-
-def _start_update_log(
-    counts: DataFrame, log: UpdateLog, checkpoint: str, trigger: dict | None, name: str
-) -> StreamingQuery:
-    return start_query(
-        counts.writeStream.outputMode("update").foreachBatch(log.write_batch),
-        checkpoint,
-        trigger,
-        name,
-    )
-
-
 def read_table_stream(
     spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -71,65 +57,55 @@ def read_table_stream(
 # ---------------------------------------------------------------- running counts
 
 
+def _store_words(lines: DataFrame, state: str, seq: int) -> None:
+    tokens = tokenize(lines, "line").groupBy(F.col("token").alias("key"))
+    WORDS.add(tokens.agg(F.count(F.lit(1)).alias("cnt")), state, seq)
+
+
 def stream_word_count(
-    notes: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+    notes: DataFrame, state: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep occurrences per token up to date; read them with ``word_totals``."""
     lines = notes.select(*NOTE_PLACE, "line").where(F.col("line").isNotNull())
-    first_seen = lines.dropDuplicates(list(NOTE_PLACE))
-    counts = (
-        tokenize(first_seen, "line")
-        .groupBy(F.col("token").alias("key"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
+    writer = lines.writeStream.foreachBatch(
+        lambda batch, batch_id: apply_new(batch, batch_id, NOTE_LEDGER, state, _store_words)
     )
-    return _start_update_log(counts, counts_log(output), checkpoint, trigger, "word_count")
+    return start_query(writer, checkpoint, trigger, "word_count")
+
+
+def word_totals(spark: SparkSession, state: str) -> DataFrame:
+    """The running token counts as of the last committed batch: ``(key, cnt)``."""
+    return WORDS.read(spark, state)
 
 
-def word_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The running token counts as of the last completed batch: ``(key, cnt)``."""
-    return counts_log(output).read(spark)
+def _store_report_lines(lines: DataFrame, state: str, seq: int) -> None:
+    parsed = lines.withColumn("p", parse_report_line("line"))
+    totals = parsed.where("p.valid").groupBy(F.col("p.key").alias("key"))
+    REPORT_TOTALS.add(totals.agg(F.sum("p.cnt").alias("cnt")), state, seq)
+    REJECTED_LINES.add(parsed.where(~F.col("p.valid")).drop("p"), state, seq)
 
 
 def stream_report_merge(
-    reports: DataFrame,
-    output: str,
-    quarantine: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Fold valid report lines into running totals per key; append invalid
-    lines, with their file and line number, to a quarantine table.
-
-    Returns the totals query and the quarantine query; read the totals with
-    ``report_totals``.
+    reports: DataFrame, state: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Fold valid report lines into running totals per key and set invalid ones aside.
+
+    Read them with ``report_totals`` and ``rejected_report_lines``.
     """
-    parsed = reports.select(*REPORT_PLACE, "line", parse_report_line("line").alias("p"))
-    first_seen = parsed.dropDuplicates(list(REPORT_PLACE))
-    totals = (
-        first_seen.where(F.col("p.valid"))
-        .groupBy(F.col("p.key").alias("key"))
-        .agg(F.sum("p.cnt").alias("cnt"))
-    )
-    totals_query = _start_update_log(
-        totals, counts_log(output), f"{checkpoint}/totals", trigger, "report_merge"
+    writer = reports.select(*REPORT_PLACE, "line").writeStream.foreachBatch(
+        lambda batch, batch_id: apply_new(batch, batch_id, REPORT_LEDGER, state, _store_report_lines)
     )
-    rejected = (
-        parsed.where(~F.col("p.valid"))
-        .select(*REPORT_PLACE, "line")
-        .dropDuplicates(list(REPORT_PLACE))
-    )
-    quarantine_query = start_query(
-        rejected.writeStream.format("parquet").outputMode("append").option("path", quarantine),
-        f"{checkpoint}/quarantine",
-        trigger,
-        "report_quarantine",
-    )
-    return totals_query, quarantine_query
+    return start_query(writer, checkpoint, trigger, "report_merge")
+
+
+def report_totals(spark: SparkSession, state: str) -> DataFrame:
+    """The running report totals as of the last committed batch: ``(key, cnt)``."""
+    return REPORT_TOTALS.read(spark, state)
 
 
-def report_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The running report totals as of the last completed batch: ``(key, cnt)``."""
-    return counts_log(output).read(spark)
+def rejected_report_lines(spark: SparkSession, state: str) -> DataFrame:
+    """The invalid lines of all committed batches, with their file and line number."""
+    return REJECTED_LINES.read(spark, state)
 
 
 # ---------------------------------------------------------------- exactly-once ingestion
@@ -139,9 +115,7 @@ def _store_new_tokens(notes: DataFrame, state: str, seq: int) -> None:
     """Add the tokens of a batch that no earlier batch holds."""
     # Distinct first: a frequent token leaves each task once.
     tokens = tokenize(notes, "line").select(F.col("token").alias("key")).distinct()
-    known = FIRST_SEEN_TOKENS.before(notes.sparkSession, state, seq)
-    new = tokens.join(known, "key", "left_anti")
-    FIRST_SEEN_TOKENS.add(new.withColumn("cnt", F.lit(1).cast("bigint")), state, seq)
+    FIRST_SEEN_TOKENS.add(FIRST_SEEN_TOKENS.new_rows(tokens, state, seq), state, seq)
 
 
 def stream_distinct_tokens(
@@ -162,7 +136,7 @@ def stream_distinct_tokens(
 
 def first_seen_tokens(spark: SparkSession, state: str) -> DataFrame:
     """The tokens of all committed batches: ``(key, cnt=1)``."""
-    return FIRST_SEEN_TOKENS.read(spark, state)
+    return FIRST_SEEN_TOKENS.read(spark, state).withColumn("cnt", F.lit(1).cast("bigint"))
 
 
 def read_landing_stream(

@@ -1,11 +1,9 @@
 """Streams over access-log lines: running URI counts, per-minute counts and a
 clean line table, each line applied exactly once.
 
-A line is known by its place ``(log_file, byte_offset)``. Each micro-batch
-drops the lines whose places are already in the *ledger* and adds the others
-to it. So a copy adds nothing however late it comes, and a first arrival counts
-however late it comes: no watermark drops a row. The ledger is partitioned by
-the date in the log file's name, and a batch reads only the dates it holds.
+A line is known by its place ``(log_file, byte_offset)``; the places applied so far are
+in a ledger (``linetally.streaming.ledger``). It is partitioned by the date in the log
+file's name, and a batch reads only the dates it holds.
 
 All jobs take a streaming DataFrame with the columns of the log table, a
 ``state`` folder for results and ledger, and a checkpoint folder, and return
@@ -16,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,14 +22,20 @@ from linetally.functions.time import floor_to_hour, floor_to_minute
 from linetally.operators.parse import uri_rows, well_formed_fields
 from linetally.plans.access_logs import WELL_FORMED_LOG_LINES_SQL, log_file_date
 from linetally.plans.tables import LOG_PLACE
-from linetally.streaming.commits import SEQ, AppendedRows, SummedCounts, apply_once
+from linetally.streaming.commits import AppendedRows, SummedCounts
 from linetally.streaming.jobs import start_query
+from linetally.streaming.ledger import Ledger, apply_new
 
-LOG_DATE = "log_date"
 UNDATED = "undated"
 MAX_DELAY_MINUTES = 60
 
-LEDGER = AppendedRows("ledger", f"log_file string, byte_offset bigint, {LOG_DATE} string")
+
+def _log_date() -> Column:
+    day = log_file_date()
+    return F.when(day != "", day).otherwise(F.lit(UNDATED))
+
+
+LEDGER = Ledger("ledger", "log_file string, byte_offset bigint", _log_date)
 LINES = AppendedRows(
     "lines", "log_file string, byte_offset bigint, line string, ingested_at timestamp_ntz"
 )
@@ -52,39 +56,11 @@ ARRIVALS = SummedCounts(
 )
 
 
-def _new_lines(batch: DataFrame, state: str, seq: int) -> DataFrame:
-    """The lines of a batch that no earlier batch has applied, each once."""
-    day = log_file_date()
-    lines = batch.dropDuplicates(list(LOG_PLACE)).withColumn(
-        LOG_DATE, F.when(day != "", day).otherwise(F.lit(UNDATED))
-    )
-    if seq == 0:
-        return lines
-    # One short string per log-file date in the batch.
-    dates = [r[0] for r in batch.select(log_file_date()).distinct().collect()]
-    applied = LEDGER.before(batch.sparkSession, state, seq).where(
-        F.col(LOG_DATE).isin([d or UNDATED for d in dates])
-    )
-    same_place = [lines[c].eqNullSafe(applied[c]) for c in LOG_PLACE]
-    return lines.join(applied, same_place, "left_anti")
-
-
 def apply_lines(
     batch: DataFrame, batch_id: int, state: str, store: Callable[[DataFrame, str, int], None]
 ) -> None:
     """Give ``store(lines, state, seq)`` the new lines of a micro-batch, and commit."""
-
-    def store_new(rows: DataFrame, seq: int) -> None:
-        lines = _new_lines(rows, state, seq).persist()
-        try:
-            lines.select(*LOG_PLACE, LOG_DATE).write.mode("overwrite").partitionBy(
-                LOG_DATE
-            ).parquet(f"{state}/{LEDGER.name}/{SEQ}={seq}")
-            store(lines, state, seq)
-        finally:
-            lines.unpersist()
-
-    apply_once(batch, batch_id, state, store_new)
+    apply_new(batch, batch_id, LEDGER, state, store)
 
 
 def _start(
@@ -194,7 +170,7 @@ def late_line_counts(spark: SparkSession, state: str) -> DataFrame:
 
 def store_lines(lines: DataFrame, state: str, seq: int) -> None:
     """Append new lines, null ones included, to the line table."""
-    LINES.add(lines.drop(LOG_DATE), state, seq)
+    LINES.add(lines, state, seq)
 
 
 def stream_log_ingest(

@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linetally.streaming import jobs, log_streams
+from linetally.streaming.commits import SUMS_EVERY, apply_once, newest_commit
+from linetally.streaming.ledger import Ledger, apply_new, hash_part
 
 LOG_SCHEMA = "log_file string, byte_offset bigint, line string, ingested_at timestamp_ntz"
 NOTE_SCHEMA = "doc_name string, line_no bigint, line string"
@@ -170,8 +172,6 @@ def test_minute_windows_leave_out_late_lines(spark, folder):
 
 
 def test_sums_and_later_additions_are_read_together(spark, folder):
-    from linetally.streaming.commits import SUMS_EVERY, apply_once
-
     batch = spark.createDataFrame([("a", 1)], "key string, cnt bigint")
     for n in range(SUMS_EVERY + 2):
         apply_once(
@@ -219,11 +219,11 @@ def test_report_merge_and_quarantine(spark, folder):
         REPORTS,
         REPORT_SCHEMA,
         folder,
-        lambda s: jobs.stream_report_merge(s, f"{folder}/tot", f"{folder}/q", f"{folder}/ck"),
+        lambda s: [jobs.stream_report_merge(s, f"{folder}/tot", f"{folder}/ck")],
     )
     got = sorted(map(tuple, jobs.report_totals(spark, f"{folder}/tot").collect()))
     assert got == [("app/a", 6), ("app/b", 7)]
-    bad = spark.read.parquet(f"{folder}/q").orderBy("report_file").collect()
+    bad = jobs.rejected_report_lines(spark, f"{folder}/tot").orderBy("report_file").collect()
     assert [(r["report_file"], r["line_no"]) for r in bad] == [("r1", 2), ("r2", 2)]
 
 
@@ -262,25 +262,34 @@ def test_readers_of_an_empty_stream_give_no_rows(spark, folder):
     assert jobs.word_totals(spark, f"{folder}/never-written").count() == 0
 
 
-def test_update_log_snapshots_and_replays(spark, folder):
-    from linetally.streaming.sinks import UpdateLog
+def test_ledger_stays_in_few_folders(spark, folder):
+    ledger = Ledger("places", "doc string, line bigint", hash_part("doc"), merge_every=3)
+    new = []
+    # Made-up places: each batch brings a new line and all earlier ones again, and is replayed.
+    for n in range(11):
+        places = [(f"d{k % 4}", k) for k in range(n + 1)]
+        batch = spark.createDataFrame(places * 2, "doc string, line bigint")
+        for _ in range(2):
+            apply_new(batch, n, ledger, folder, lambda rows, state, seq: new.extend(rows.collect()))
+    assert [tuple(row) for row in new] == places
+    assert sorted(map(tuple, ledger.read(spark, folder).collect())) == sorted(places)
+    folders = [path.split("/places/")[1] for path in ledger.folders(folder, 11)]
+    assert folders == ["commits=1/upto=11", "commits=1/upto=10", "commits=9/upto=9"]
+
 
-    log = UpdateLog(f"{folder}/log", ["key"], ["cnt"], "key string, cnt bigint", snapshot_every=2)
-    # Made-up running counts: each batch carries the keys it changed.
-    batches = [
-        [("a", 1), ("b", 1)],
-        [("a", 2)],
-        [("c", 5)],
-        [("b", 7), ("a", 3)],
-        [("d", 1)],
-    ]
-    expected = {}
-    for batch_id, rows in enumerate(batches):
-        df = spark.createDataFrame(rows, "key string, cnt bigint")
-        log.write_batch(df, batch_id)
-        if batch_id == 3:
-            log.write_batch(df, batch_id)  # a replayed batch that is due a snapshot
-        expected.update(dict(rows))
-        assert dict(map(tuple, log.read(spark).collect())) == expected
-    assert dict(map(tuple, log.read(spark, upto=1).collect())) == {"a": 2, "b": 1}
-    assert os.path.isdir(f"{folder}/log/snapshots/batch_id=3")
+def test_a_long_stream_is_looked_up_in_few_folders():
+    for seq in (1, 399, 8_000, 123_456):
+        folders = log_streams.LEDGER.folders("state", seq)
+        sizes = [int(path.split("commits=")[1].split("/")[0]) for path in folders]
+        assert sum(sizes) == seq
+        assert len(folders) < 20 * len(set(sizes)) <= 80
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 9])
+def test_newest_commit_is_found_without_a_listing(spark, folder, n):
+    batch = spark.createDataFrame([("a", 1)], "key string, cnt bigint")
+    for k in range(n):
+        apply_once(batch, k, folder, lambda rows, seq: None)
+    os.makedirs(f"{folder}/commits/seq={n}/_temporary/0")  # a commit that was cut off
+    newest = newest_commit(spark, folder)
+    assert (newest["seq"], newest["batch"]) == (n - 1, n - 1)
