@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from linetally.streaming.commits import apply_once, newest_commit
 
 PART = "part"
-HASH_PARTS = 64
+HASH_PARTS = 16
 
 
 def hash_part(column: str) -> Callable[[], Column]:
-    """One of 64 parts by the hash of a column."""
+    """One of 16 parts by the hash of a column."""
     return lambda: F.pmod(F.xxhash64(column), F.lit(HASH_PARTS)).cast("string")
 
 
@@ -67,7 +67,8 @@ class Ledger:
         """Store the keys of new rows as those of commit ``seq``; merge folders when due."""
 
         def write(keys: DataFrame, size: int) -> None:
-            keys.write.mode("overwrite").partitionBy(PART).parquet(self._folder(state, size, seq + 1))
+            # Rebalanced, a part is one file unless it is large; else every task writes one for each part.
+            keys.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(self._folder(state, size, seq + 1))
 
         write(rows.select(*self.columns, PART), 1)
         size = 1
