@@ -3,7 +3,8 @@
 Archives are written by Spark's text writer, one record per row: a record's closing
 blank lines are the line separator. Equal payloads are stored once; later pages
 with the same payload become revisit records. Reading them back gives a sorted run
-of captures per archive; runs are merged by URL key and time within key ranges.
+of captures per archive. The runs are stored, cut into key ranges of bounded size and
+merged by URL key and time within each range.
 """
 
 from __future__ import annotations
@@ -17,9 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.plans.workspace import materialize, new_scratch
+
 #: payloads under this size are always stored
 MIN_REVISIT_BYTES = 100
-RECORDS_PER_ARCHIVE = 5_000
+#: payloads in one archive come to this at most, unless one alone is larger
+ARCHIVE_BYTES = 1 << 28
+#: pages up to each size share archives, so few large pages don't make all archives short
+PAGE_SIZES = (1 << 16, 1 << 22, 1 << 31)
+#: captures that one task merges, about
+CAPTURES_PER_RANGE = 200_000
 #: used where a page has no time of capture
 UNKNOWN_TIME = "1970-01-01T00:00:00Z"
 
@@ -76,23 +84,31 @@ def write_archives(pages: DataFrame, folder: str, time_column: str | None = None
         F.coalesce(time, F.lit(UNKNOWN_TIME)).alias("time"),
         F.sha2(html, 256).alias("digest"),
     )
-    first = (
-        rows.where(F.octet_length("html") >= MIN_REVISIT_BYTES)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
-        .where("first < last")
-        .select("digest", "first")
-    )
-    placed = rows.join(first, "digest", "left").withColumn(
-        "refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first"))
-    )
-    (
-        placed.select(_record(F.col("html"), F.octet_length("html")).alias("value"))
-        .write.option("lineSep", "\r\n\r\n")
-        .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE)
-        .option("compression", "gzip" if compress else "none")
-        .text(folder)
+    size = F.octet_length("html")
+    payloads = rows.groupBy("digest").agg(
+        F.min("page_id").alias("first"), F.max("page_id").alias("last"), F.max(size).alias("size")
     )
+    payloads = materialize(payloads, f"{new_scratch(pages.sparkSession, 'archives')}/payloads")
+    first = payloads.where((F.col("size") >= MIN_REVISIT_BYTES) & F.expr("first < last")).select("digest", "first")
+    largest = payloads.agg(F.max("size")).first()[0] or 0
+    above = -1
+    for limit in PAGE_SIZES:
+        if above >= largest:
+            break
+        placed = (
+            rows.where((size > above) & (size <= limit))
+            .join(first, "digest", "left")
+            .withColumn("refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first")))
+        )
+        (
+            placed.select(_record(F.col("html"), size).alias("value"))
+            .write.mode("errorifexists" if above < 0 else "append")
+            .option("lineSep", "\r\n\r\n")
+            .option("maxRecordsPerFile", max(1, ARCHIVE_BYTES // limit))
+            .option("compression", "gzip" if compress else "none")
+            .text(folder)
+        )
+        above = limit
 
 
 def records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
@@ -121,6 +137,7 @@ CAPTURE = (
     "url_key string, time string, page_id long, record_type string, refers_to long,"
     " payload_digest string, payload_bytes long, archive string, record_offset long"
 )
+ORDER = ("url_key", "time", "page_id")
 
 
 def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,32 +204,31 @@ def merge_runs(runs: list[list]) -> Iterator[tuple[int, int]]:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs that share a key range, merged into one."""
-    held = list(batches)
+    """The parts of all runs that lie in one key range, merged into one."""
+    held = [batch for batch in batches if batch.num_rows]
     if not held:
         return
     table = pa.Table.from_batches(held).combine_chunks()
-    keys = list(zip(*(table[name].to_pylist() for name in ("url_key", "time", "page_id")), strict=True))
-    archive = np.asarray(table["archive"].combine_chunks().dictionary_encode().indices) if len(keys) else np.zeros(0, int)
-    runs = []
-    for k in range(int(archive.max(initial=-1)) + 1):
-        own = np.flatnonzero(archive == k).tolist()
-        own.sort(key=keys.__getitem__)  # a shuffle may have cut the run; this restores it
-        runs.append(own)
-    order = [runs[run][at] for run, at in merge_runs([[keys[i] for i in own] for own in runs])]
+    keys = list(zip(*(table[name].to_pylist() for name in (*ORDER, "record_offset")), strict=True))
+    named = table["archive"].combine_chunks().dictionary_encode()
+    archive = np.argsort(np.argsort(named.dictionary.to_pylist()))[np.asarray(named.indices)]
+    grouped = np.argsort(archive, kind="stable")
+    runs = [own.tolist() for own in np.split(grouped, np.flatnonzero(np.diff(archive[grouped])) + 1)]
+    for own in runs:  # in order already, which takes one look at each, unless a shuffle swapped blocks
+        own.sort(key=keys.__getitem__)
+    order = [runs[run][at] for run, at in merge_runs([[keys[i][:3] for i in own] for own in runs])]
     yield from table.take(pa.array(order, pa.int64())).combine_chunks().to_batches()
 
 
 def capture_index(spark: SparkSession, folder: str) -> DataFrame:
     """All captures in the archives under ``folder``, ordered by URL key, time and page.
 
-    Spark samples the keys to cut them into ranges of about equal size; a URL with
-    very many captures is cut by time and page. Partitions follow each other in
-    order. An empty folder gives no rows.
+    Each archive is read once, and its sorted run stored. Spark samples the stored keys
+    to cut them into ranges of about equal size; a URL with very many captures is cut by
+    time and page. The number of ranges grows with the captures, so a task merges about
+    as many at any size. Partitions follow each other in order. An empty folder gives no rows.
     """
     archives = spark.read.format("binaryFile").load(folder).select("path", "content")
-    return (
-        archives.mapInArrow(_captures, CAPTURE)
-        .repartitionByRange("url_key", "time", "page_id")
-        .mapInArrow(_merge, CAPTURE)
-    )
+    runs = materialize(archives.mapInArrow(_captures, CAPTURE), f"{new_scratch(spark, 'captures')}/runs")
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), runs.count() // CAPTURES_PER_RANGE + 1)
+    return runs.repartitionByRange(ranges, *ORDER, "archive", "record_offset").mapInArrow(_merge, CAPTURE)
