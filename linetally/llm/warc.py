@@ -88,9 +88,12 @@ def write_archives(pages: DataFrame, folder: str, time_column: str | None = None
     payloads = rows.groupBy("digest").agg(
         F.min("page_id").alias("first"), F.max("page_id").alias("last"), F.max(size).alias("size")
     )
-    payloads = materialize(payloads, f"{new_scratch(pages.sparkSession, 'archives')}/payloads")
-    first = payloads.where((F.col("size") >= MIN_REVISIT_BYTES) & F.expr("first < last")).select("digest", "first")
+    scratch = new_scratch(pages.sparkSession, "archives")
+    payloads = materialize(payloads, f"{scratch}/payloads")
     largest = payloads.agg(F.max("size")).first()[0] or 0
+    first = payloads.where((F.col("size") >= MIN_REVISIT_BYTES) & F.expr("first < last")).select("digest", "first")
+    # Stored alone, its true size is known when the join is planned, and pages only move if it is large.
+    first = materialize(first, f"{scratch}/repeated")
     above = -1
     for limit in PAGE_SIZES:
         if above >= largest:
