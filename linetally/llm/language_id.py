@@ -26,10 +26,10 @@ BITS = np.uint64(16)
 TASK_RUNS = 1_000_000
 #: runs whose probabilities are worked out at once
 STEP_RUNS = 100_000
-#: labelled texts on which the limit for rejection is calibrated
-CALIBRATION_DOCUMENTS = 2_000
 #: the share of texts in a known language that the limit may reject
 REJECTED_SHARE = 0.005
+#: entropies are rounded up to parts of this size before they are counted for the limit
+ENTROPY_STEPS = 10_000
 #: characters beyond these add no certainty to a score
 SCORE_CHARACTERS = 30
 UNKNOWN = "und"
@@ -192,17 +192,21 @@ def train_language_models(docs: DataFrame) -> tuple[Model, float]:
 
 
 def _limit(model: Model, rows: DataFrame) -> float:
-    """The entropy that all but a few of an even sample of the texts stay below."""
-    # first the hashes alone, so that no task gathers the texts of the sample
-    smallest = rows.select(F.xxhash64("text").alias("hash")).orderBy("hash").limit(CALIBRATION_DOCUMENTS)
-    sample = rows.where(F.xxhash64("text") <= smallest.agg(F.max("hash")).first()[0])
-    shared = sample.sparkSession.sparkContext.broadcast(model)
+    """The entropy that all but a few of the texts stay below, to 0.0001.
 
-    def best(block: pa.RecordBatch) -> dict[str, pa.Array]:
-        return {"entropy": pa.array(shared.value.entropies(block["text"].to_pylist())[0].min(axis=1))}
+    Every text is scored. Equal rounded entropies are counted first, so the percentile
+    is taken over few values however many texts there are.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            lowest = shared.value.entropies(block["text"].to_pylist())[0].min(axis=1)
+            steps = np.ceil(lowest * ENTROPY_STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(steps)], ["step"])
 
-    found = with_text_results(sample.select("text"), "entropy double", best)
-    return found.select(F.percentile("entropy", 1 - REJECTED_SHARE)).first()[0]
+    steps = rows.select("text").mapInArrow(best, "step long").groupBy("step").count()
+    return steps.select(F.percentile("step", 1 - REJECTED_SHARE, F.col("count"))).first()[0] / ENTROPY_STEPS
 
 
 def identify_language(docs: DataFrame, model: Model, limit: float) -> DataFrame:

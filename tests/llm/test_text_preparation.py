@@ -208,6 +208,14 @@ def test_languages(spark):
     assert [r["lang_pred"] for r in sorted(found)] == ["en", "de", "und", "und", "und"]
 
 
+def test_every_text_counts_for_the_entropy_limit(spark):
+    rng = random.Random(8)  # made-up words in texts of very different entropy
+    texts = ["".join(rng.choices("abcdefgh ", range(1, 10), k=rng.randint(5, 60))) for _ in range(5000)]
+    model, limit = train_language_models(spark.createDataFrame([(text, "en") for text in texts], "text string, lang string"))
+    lowest = model.entropies(texts)[0].min(axis=1)
+    assert 0 <= limit - np.percentile(lowest, 99.5) <= 1.01e-4
+
+
 def test_a_large_language_leaves_a_small_one_its_runs(spark):
     # made-up texts: over a million different runs, each seen twice, beside one short text
     letters = np.random.default_rng(3).integers(0x4E00, 0x9000, (12, 100_000)).astype("<u4")
