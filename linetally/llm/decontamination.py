@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.columns import with_results_of_passes, with_text_results
+from linetally.llm.columns import with_results_of_passes
 from linetally.llm.textbytes import ALPHANUMERIC, LOWER, find_words, text_bytes, window_hashes
 
 WINDOW = 10
@@ -132,17 +132,17 @@ def item_words(texts: pa.Array) -> list[list[int]]:
     return [words.hashes[a:b].tolist() for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
 
 
-def automata(benchmark: DataFrame, window: int = WINDOW) -> Iterator[ItemAutomaton]:
-    """Automata that hold all items of ``benchmark(item_id, text)`` between them."""
+def automata(benchmark: DataFrame, window: int = WINDOW) -> Iterator[tuple[ItemAutomaton, bool]]:
+    """Automata that hold all items of ``benchmark(item_id, text)`` between them, and whether it is the last."""
     items, size = [], 0
     for row in benchmark.select("item_id", "text").where("text IS NOT NULL AND item_id IS NOT NULL").toLocalIterator():
         words = item_words(pa.array([row["text"]]))[0]
         if items and size + len(words) > AUTOMATON_WORDS:
-            yield ItemAutomaton(items, window)
+            yield ItemAutomaton(items, window), False
             items, size = [], 0
         items.append((row["item_id"], words))
         size += len(words)
-    yield ItemAutomaton(items, window)
+    yield ItemAutomaton(items, window), True
 
 
 RESULTS = "n_words long, hit_words array<int>, item_ids array<long>"
@@ -183,24 +183,35 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     before the next one, so a task holds one automaton.
     """
     share = docs.sparkSession.sparkContext.broadcast
-    passes = (_search(share(automaton), k == 0) for k, automaton in enumerate(automata(benchmark, window)))
+    passes = (_search(share(automaton), k == 0) for k, (automaton, _) in enumerate(automata(benchmark, window)))
     return with_results_of_passes(docs, RESULTS, passes)
 
 
-def _without_hits(block: pa.RecordBatch) -> dict[str, pa.Array]:
+def _without_hits(column: pa.Array, hits: pa.Array) -> pa.Array:
     """Each text without its hit words and all that stands between those."""
-    texts = block["text"].to_pylist()
-    for i, hit in enumerate(block["hit_words"].to_pylist()):
+    texts = column.to_pylist()
+    for i, hit in enumerate(hits.to_pylist()):
         if not hit:
             continue
-        data, offsets = text_bytes(block["text"].slice(i, 1))
+        data, offsets = text_bytes(column.slice(i, 1))
         words = find_words(LOWER[data], offsets, ALPHANUMERIC)
         text, places, kept, at = data.tobytes(), np.array(hit), [], 0
         for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
             kept.append(text[at : int(words.starts[run[0]])])
             at = int(words.ends[run[-1]])
         texts[i] = b"".join([*kept, text[at:]]).decode()
-    return {"text": pa.array(texts, pa.string())}
+    return pa.array(texts, pa.string())
+
+
+def _search_and_cut(automaton, first: bool, last: bool):
+    """Like ``_search``; the last pass also cuts the hits of all passes from the texts."""
+    search = _search(automaton, first)
+
+    def compute(block: pa.RecordBatch) -> dict[str, pa.Array]:
+        found = search(block)
+        return found | {"text": _without_hits(block["text"], found["hit_words"]) if last else block["text"]}
+
+    return compute
 
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -209,10 +220,15 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     The columns are those of ``docs``. Documents with over 80 % of their words in
     benchmark windows are removed; from others only the passages are cut. The windows
     of all parts of a large benchmark are found in the original text before any is cut.
+    Texts are searched and cut in the same Python process, so a task needs only one.
     """
+    share = docs.sparkSession.sparkContext.broadcast
     others = F.struct(*(name for name in docs.columns if name != "text")).alias("others")
-    found = find_benchmark_words(docs.select("text", others), benchmark)
+    passes = (
+        _search_and_cut(share(automaton), k == 0, last) for k, (automaton, last) in enumerate(automata(benchmark))
+    )
+    found = with_results_of_passes(docs.select("text", others), f"{RESULTS}, text string", passes)
     mostly = 100 * F.size("hit_words") > MAX_HIT_PERCENT * F.col("n_words")
-    return with_text_results(found.where(~mostly), "text string", _without_hits).select(
+    return found.where(~mostly).select(
         *("text" if name == "text" else F.col("others")[name].alias(name) for name in docs.columns)
     )

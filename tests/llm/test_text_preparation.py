@@ -132,6 +132,13 @@ def test_benchmark_parts_are_cut_together(spark, monkeypatch):
         assert left == [(1, f"{words('x', 30)} {words('y', 30)}".split())]
 
 
+def test_benchmark_text_is_found_and_cut_by_one_python_process(docs, spark, capsys):
+    # each further one in a task is kept by the executor, with its memory
+    benchmark = spark.createDataFrame([(1, "one made-up item")], "item_id long, text string")
+    remove_benchmark_text(docs, benchmark).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_repeated_passages_equal_all_windows(docs, texts):
     first = {}
     raw = {doc: (text or "").encode() for doc, text in sorted(texts.items())}
