@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,20 +105,25 @@ def store_minute_hits(lines: DataFrame, state: str, seq: int) -> None:
     ).withColumnRenamed("uri", "key")
     deadline = F.col("event_time") + F.expr(f"INTERVAL {MAX_DELAY_MINUTES} MINUTES")
     is_late = F.coalesce(F.col("ingested_at") > deadline, F.lit(False))
-    late = timed.where(is_late)
-    hits = timed.where(~is_late).groupBy(floor_to_minute("event_time").alias("window_start"), "key")
-    MINUTE_HITS.add(hits.agg(F.count(F.lit(1)).alias("cnt")), state, seq)
-    LATE_LINES.add(late, state, seq)
-    arrivals = lines.select("ingested_at", F.lit(0).cast("bigint").alias("late")).unionByName(
-        late.select("ingested_at", F.lit(1).cast("bigint").alias("late"))
-    )
-    ARRIVALS.add(
-        arrivals.where(F.col("ingested_at").isNotNull())
-        .groupBy(floor_to_minute("ingested_at").alias("arrived_at"))
-        .agg(F.sum("late").alias("late_lines")),
-        state,
-        seq,
-    )
+    # All three tables need the parsed lines. Kept on disk, these take no memory from the tasks.
+    timed = timed.persist(StorageLevel.DISK_ONLY)
+    try:
+        late = timed.where(is_late)
+        hits = timed.where(~is_late).groupBy(floor_to_minute("event_time").alias("window_start"), "key")
+        MINUTE_HITS.add(hits.agg(F.count(F.lit(1)).alias("cnt")), state, seq)
+        LATE_LINES.add(late, state, seq)
+        arrivals = lines.select("ingested_at", F.lit(0).cast("bigint").alias("late")).unionByName(
+            late.select("ingested_at", F.lit(1).cast("bigint").alias("late"))
+        )
+        ARRIVALS.add(
+            arrivals.where(F.col("ingested_at").isNotNull())
+            .groupBy(floor_to_minute("ingested_at").alias("arrived_at"))
+            .agg(F.sum("late").alias("late_lines")),
+            state,
+            seq,
+        )
+    finally:
+        timed.unpersist()
 
 
 def stream_uri_hits_per_minute(

@@ -171,6 +171,43 @@ def test_minute_windows_leave_out_late_lines(spark, folder):
     assert sorted(map(tuple, final.collect())) == got[:2]
 
 
+def test_minute_hits_parse_each_line_once(spark, folder, monkeypatch):
+    """Every table of a batch is written from the same parsed lines, which are released after it."""
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(day):
+        parsed.add(1)
+        return day
+
+    count = F.udf(counted, "timestamp_ntz").asNondeterministic()
+    parse = log_streams.well_formed_fields
+    monkeypatch.setattr(
+        log_streams,
+        "well_formed_fields",
+        lambda *args, **kwargs: parse(*args, **kwargs).withColumn("event_time", count("event_time")),
+    )
+    # Made-up rows: null, blank and odd lines, no arrival time, no place, a copy, and a late line.
+    rows = [
+        *ARRIVALS[0],
+        *ARRIVALS[2],
+        ("f3", 0, _line(0, "1", ""), None),
+        (None, None, _line(1, "1", "app/a"), T0),
+    ]
+    batch = spark.createDataFrame(rows, LOG_SCHEMA)
+    kept = len(spark.sparkContext._jsc.getPersistentRDDs())
+    log_streams.apply_lines(batch, 0, folder, log_streams.store_minute_hits)
+    assert parsed.value == 7
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == kept
+    got = {(r["window_start"], r["key"]): r["cnt"] for r in log_streams.minute_hits(spark, folder).collect()}
+    minutes = {k: T0 + datetime.timedelta(minutes=k) for k in (1, 70, 140)}
+    assert got == {
+        (T0, "app/a"): 2, (T0, ""): 1, (minutes[1], "app/a"): 1, (minutes[70], "app/b"): 1, (minutes[140], "app/c"): 1
+    }
+    hourly = sorted(map(tuple, log_streams.late_line_counts(spark, folder).collect()))
+    hour = datetime.timedelta(hours=1)
+    assert hourly == [(T0, 0), (T0 + hour, 0), (T0 + 2 * hour, 1)]
+
+
 def test_sums_and_later_additions_are_read_together(spark, folder):
     batch = spark.createDataFrame([("a", 1)], "key string, cnt bigint")
     for n in range(SUMS_EVERY + 2):
