stream_uri_hits_per_minute: look up applied lines without a second shuffle

Symptom: each batch after the first was shuffled and sorted twice, to drop copies and again to leave out lines applied before.
Evidence: the null-safe join with the ledger could not use the partitioning by place. Over 3 million lines it dealt 104 MB out again, and its stages took 28 CPU seconds in a local run with an event log.
Fix: the lookup is a plain join on the same columns; only a batch with nulls in its keys still gets the null-safe one. All streams with a ledger gain from it. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1514 -> 1196 s, shuffle 3.98 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 23.23 -> 17.74 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6972 -> 5391 s, shuffle 23.19 -> 15.53 GB, spill 1.00 -> 1.00 GB, read 133.75 -> 103.12 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1436 -> 1338 s, shuffle 3.98 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 23.23 -> 17.74 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,10 +84,14 @@ class Ledger:
         rows = batch.dropDuplicates(self.columns).withColumn(PART, self.part())
         if seq == 0:
             return rows
-        # One short string per part in the batch.
-        parts = [r[0] for r in batch.select(self.part()).distinct().collect()]
+        # One or two short rows per part in the batch.
+        has_null = reduce(or_, (F.col(c).isNull() for c in self.columns))
+        held = batch.select(self.part(), has_null).distinct().collect()
+        parts = list({part for part, _ in held})
         applied = self._open(batch.sparkSession, state, self.folders(state, seq)).where(F.col(PART).isin(parts))
-        return rows.join(applied, [rows[c].eqNullSafe(applied[c]) for c in self.columns], "left_anti")
+        # The shuffle that dropped copies serves a plain join too. A null-safe one deals all rows out again.
+        same = Column.eqNullSafe if any(null for _, null in held) else Column.__eq__
+        return rows.join(applied, [same(rows[c], applied[c]) for c in self.columns], "left_anti")
 
     def read(self, spark: SparkSession, state: str) -> DataFrame:
         """The keys of all committed batches."""

@@ -314,6 +314,23 @@ def test_ledger_stays_in_few_folders(spark, folder):
     assert folders == ["commits=1/upto=11", "commits=1/upto=10", "commits=9/upto=9"]
 
 
+@pytest.mark.parametrize(("extra", "shuffles"), [([], 2), ([(None, 1), (None, None), ("d9", None)], 3)])
+def test_ledger_lookup_shuffles_a_batch_once(spark, folder, extra, shuffles):
+    """Only keys with nulls need a second shuffle; they too are applied once."""
+    ledger = Ledger("places", "doc string, line bigint", hash_part("doc"))
+    applied = [("d1", 1), ("d1", 2), *extra[:2]]
+    apply_new(spark.createDataFrame(applied, "doc string, line bigint"), 0, ledger, folder, lambda *_: None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        batch = spark.createDataFrame([*applied, *extra, ("d1", 3), ("d1", 3)], "doc string, line bigint")
+        new = ledger.new_rows(batch, folder, 1)
+        assert new._jdf.queryExecution().executedPlan().toString().count("Exchange ") == shuffles
+        assert {(r["doc"], r["line"]) for r in new.collect()} == {("d1", 3), *extra[2:]}
+        assert new.count() == len({("d1", 3), *extra[2:]})
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_long_stream_is_looked_up_in_few_folders():
     for seq in (1, 399, 8_000, 123_456):
         folders = log_streams.LEDGER.folders("state", seq)
