frequent_uri_paths: read and shuffle the log lines once for sessions

Symptom: finding sessions read and parsed the log twice and shuffled all its lines twice to drop copies.
Evidence: the two inputs of a join came from the same lines, but Spark put a null filter into only one of them, so it could not reuse the shuffle.
Fix: both inputs have the filter. No null stretch ever reached the result, so results are unchanged.
Effect: at 1 GB of input CPU 1488 -> 1140 s, shuffle 7.13 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.37 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6741 -> 5337 s, shuffle 44.18 -> 36.61 GB, spill 0.00 -> 0.00 GB, read 13.30 -> 9.38 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1481 -> 1154 s, shuffle 7.13 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.37 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -24,7 +24,9 @@ def session_calls(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     stretch = F.window("event_time", f"{int(gap_minutes)} minutes").start
-    timed = lines.withColumn("stretch", stretch)
+    # The join below would put this filter into one of its inputs only. With it in both, they are
+    # equal up to the shuffle that drops copies, and Spark reads and shuffles the lines once.
+    timed = lines.withColumn("stretch", stretch).where("stretch IS NOT NULL")
     stretches = timed.groupBy("user_id", "stretch").agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")
     )

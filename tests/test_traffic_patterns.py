@@ -20,7 +20,7 @@ from linetally.plans.traffic_patterns import (
     uri_tree_hot_spots,
     users_on_both_days,
 )
-from linetally.plans.uri_paths import frequent_uri_paths
+from linetally.plans.uri_paths import frequent_uri_paths, session_calls
 
 D = datetime.date
 
@@ -160,3 +160,17 @@ def test_long_runs_across_half_hours_are_one_session(spark, store):
     expected = Counter(path for s in sessions for path in {s[i:j] for i in range(25) for j in range(i + 2, 26)})
     found = {"".join(r["path"]): r["sessions"] for r in frequent_uri_paths(spark, store(lines), min_share=0.3).collect()}
     assert found == {path: n for path, n in expected.items() if n >= 3.6}
+
+
+def test_sessions_read_and_shuffle_the_lines_once(spark, store):
+    lines = well_formed_lines(log_lines(spark, store([call("2026-03-02 08:00:00,000", 1, "a"), None]))).where("user_id <> ''")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        plan = session_calls(lines).where("size > 1")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert plan.count("FileScan") == 1
+    assert plan.count("ReusedExchange") == 1
